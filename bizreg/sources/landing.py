@@ -10,13 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizreg.layout import ESTABLISHMENT_COLUMNS, LANDING_DELIMITER, LANDING_ENCODING
+from bizreg.sources import records
 from bizreg.sources.records import META_COLUMNS, expand_file
 
+# The per-file helper travels with the task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(records)
+
 # Records per Arrow batch handed back to Spark by the expansion.
 EXPAND_BATCH_ROWS = 20_000
 
@@ -62,7 +67,8 @@ def expanded_schema(names: Sequence[str] = ESTABLISHMENT_COLUMNS) -> T.StructTyp
 
 def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMNS,
                    encoding: str = LANDING_ENCODING, kinds: Sequence[str] = ("zip", "csv"),
-                   spread: bool = True, batch_rows: int = EXPAND_BATCH_ROWS) -> DataFrame:
+                   spread: bool = True, batch_rows: int = EXPAND_BATCH_ROWS,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Every CSV record of every landed '.csv' file and of every member of every '.zip'.
 
     Output: ``path``, ``member``, ``record_no`` (1-based within the member or
@@ -70,8 +76,9 @@ def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMN
     on the one row emitted for an archive that cannot be opened), then the
     layout columns as text; empty fields are NULL, nothing is trimmed.
 
-    Only ``path`` and ``content`` are read. With ``spread`` the listing is
-    hash-partitioned by path first, so files are expanded by many tasks even
+    Only ``path``, ``content`` and the ``carry`` columns (copied from the file's
+    listing row onto each of its records) are read. With ``spread`` the listing
+    is hash-partitioned by path first, so files are expanded by many tasks even
     when the listing arrives in one partition; each file is still read whole by
     one task, since an archive cannot be split.
     """
@@ -80,17 +87,25 @@ def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMN
     for k in kinds:
         term = p.endswith("." + k)
         wanted = term if wanted is None else wanted | term
-    listing = files.where(wanted).select("path", "content")
+    carry = [c for c in carry if c not in ("path", "content")]
+    listing = files.where(wanted).select("path", "content", *carry)
     if spread:
         listing = listing.repartition(p)
     names = list(names)
+    schema = expanded_schema(names)
+    for c in carry:
+        schema = schema.add(listing.schema[c])
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                yield from expand_file(path, bytes(content), names, encoding, batch_rows)
-
-    return listing.mapInPandas(expand, expanded_schema(names))
+            for i in range(len(pdf)):
+                path, content = pdf["path"].iat[i], pdf["content"].iat[i]
+                for out in expand_file(path, bytes(content), names, encoding, batch_rows):
+                    for c in carry:
+                        out[c] = pdf[c].iat[i]
+                    yield out
+
+    return listing.mapInPandas(expand, schema)
 
 
 def landed_records(expanded: DataFrame) -> DataFrame:
