@@ -1,0 +1,39 @@
+"""Per-partition frequent-item summaries, run inside tasks.
+
+A Misra-Gries summary with ``k`` counters undercounts any item by at most
+``n / (k + 1)`` over the ``n`` values it saw; summaries of disjoint parts can be
+added and still undercount by at most the total over ``k + 1``. Batches are
+counted with pandas and folded in with the standard reduction: when more than
+``k`` items remain, the (k+1)-th largest count is subtracted from all and
+non-positive counters are dropped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def fold(summary: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
+    merged = summary.add(batch_counts, fill_value=0)
+    if len(merged) > k:
+        cut = merged.nlargest(k + 1).iloc[-1]
+        merged = merged - cut
+        merged = merged[merged > 0]
+    return merged
+
+
+def summarize(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
+    """One partition's summary: (item, count) rows, plus a row with item NULL carrying the values seen."""
+    summary = pd.Series(dtype="int64")
+    seen = 0
+    for pdf in batches:
+        values = pdf[column].dropna()
+        seen += len(values)
+        if len(values):
+            summary = fold(summary, values.value_counts(), k)
+    out = pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64"),
+                        "seen": 0})
+    out = pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "seen": [seen]})], ignore_index=True)
+    yield out

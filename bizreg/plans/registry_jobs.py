@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.layout import DEFAULT_AS_OF
-from bizreg.operators import audits, lookups, profile, reports
+from bizreg.operators import audits, linkage, lookups, profile, reports, similarity, sketches
 from bizreg.operators.clean import quarantine as quarantine_rows
 from bizreg.plans.tables import clean_rows, establishments, gold, table
 from bizreg.session import work_path
@@ -225,3 +225,26 @@ def activity_report_with_descriptions(spark: SparkSession, base_dir: str) -> Dat
 def counts_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.counts_by_municipality(clean_rows(spark, base_dir), table(spark, base_dir, "municipalities"))
 
+
+
+# --- approximate aggregates and linkage ------------------------------------------------------
+
+
+def approx_distinct_companies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct(clean_rows(spark, base_dir), "CNPJ_BASICO", name="distinct_companies")
+
+
+def approx_age_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_age_quartiles(clean_rows(spark, base_dir), AS_OF)
+
+
+def approx_top_activities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(clean_rows(spark, base_dir), "CNAE_FISCAL_PRINCIPAL")
+
+
+def contact_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return linkage.contact_clusters(clean_rows(spark, base_dir))
+
+
+def near_duplicate_trade_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity.near_duplicate_names(clean_rows(spark, base_dir))
