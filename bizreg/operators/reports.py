@@ -242,3 +242,13 @@ def summary_report(df: DataFrame, as_of: _dt.date | str | None = DEFAULT_AS_OF,
         )
     )
     return head.unionByName(top_list).unionByName(peak).orderBy("ord").select("estatistica", "valor")
+
+
+def branches_per_company(df: DataFrame) -> DataFrame:
+    """Per company base: distinct establishment numbers, distinct branch numbers and distinct states."""
+    order = F.col("CNPJ_ORDEM")
+    return df.groupBy("CNPJ_BASICO").agg(
+        F.count_distinct(order).alias("establishments"),
+        F.count_distinct(F.when(F.col("IDENTIFICADOR_MATRIZ_FILIAL") == F.lit("2"), order)).alias("branches"),
+        F.count_distinct("UF").alias("states"),
+    )

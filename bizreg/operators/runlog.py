@@ -61,7 +61,11 @@ def latest_by_run(events: DataFrame, stages=STAGES, keys=METRIC_KEYS) -> DataFra
 
 def run_stage_table(events: DataFrame, stages=STAGES) -> DataFrame:
     """Every run x every stage: push count and the nine typed metric values (NULL when missing)."""
-    wide = latest_by_run(events, stages)
+    return stage_rows(latest_by_run(events, stages), stages)
+
+
+def stage_rows(wide: DataFrame, stages=STAGES) -> DataFrame:
+    """Expands the per-run aggregate of :func:`latest_by_run` into one typed row per stage."""
     rows = []
     for t in stages:
         fields = [F.lit(t).alias("task"), F.col(f"`{_slot(t, '__pushes')}`").alias("pushes")]

@@ -248,3 +248,7 @@ def contact_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_trade_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity.near_duplicate_names(clean_rows(spark, base_dir))
+
+
+def branches_per_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.branches_per_company(clean_rows(spark, base_dir))
