@@ -48,7 +48,7 @@ def _printed_width(field: T.StructField) -> Column:
         w = (F.lit(19) + F.length(F.year(c).cast("string")) + F.length(F.month(c).cast("string"))
              + F.length(F.dayofmonth(c).cast("string")))
     elif isinstance(dt, T.BooleanType):
-        w = F.when(c, F.lit(4)).otherwise(F.lit(5))
+        w = F.when(c, F.lit(4)).when(~c, F.lit(5))
     else:
         w = F.length(c.cast("string"))
     return F.coalesce(w, F.lit(4))

@@ -69,17 +69,18 @@ def publish_layers(spark: SparkSession, base_dir: str) -> DataFrame:
 def partitioned_gold_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes gold with one folder per state value; returns it read back.
 
-    Folder names cannot carry every text exactly (an empty state shares the
-    default-partition folder with NULL), so the exact state text also stays in
-    the files and is restored on read; filters on ``UF`` still prune folders.
+    The layer is read back with a declared schema, so folder values stay text
+    (no type inference turns a code into a number). An empty state is written
+    to the default-partition folder and reads back as NULL; clean rows never
+    have a NULL state, so NULL is mapped back to the empty text. That mapping
+    only involves the partition column, so filters on ``UF`` still prune folders.
     """
     root = _layers_root(spark, "partitioned_gold")
     gold = enrich(clean(establishments(spark, base_dir)), AS_OF)
-    write_layer(gold.withColumn("UF_TEXT", F.col("UF")), root, "gold_by_state", partition_by=["UF"])
-    back = spark.read.option("basePath", layer_path(root, "gold_by_state")).parquet(
-        layer_path(root, "gold_by_state")
-    )
-    return back.withColumn("UF", F.col("UF_TEXT")).select(*GOLD_COLUMNS)
+    path = layer_path(root, "gold_by_state")
+    write_layer(gold, root, "gold_by_state", partition_by=["UF"])
+    back = spark.read.schema(gold.schema).parquet(path)
+    return back.withColumn("UF", F.coalesce(F.col("UF"), F.lit(""))).select(*GOLD_COLUMNS)
 
 
 def current_establishment_state(spark: SparkSession, base_dir: str) -> DataFrame:
