@@ -129,24 +129,38 @@ def postcode_class(c: str | Column = "CEP") -> Column:
     )
 
 
-def _mod11_digit(digits: list[Column], weights: tuple[int, ...]) -> Column:
-    s = None
+def _weighted_sum(digits: list[Column], weights: tuple[int, ...]) -> Column:
+    total = None
     for d, w in zip(digits, weights):
         term = d * F.lit(w)
-        s = term if s is None else s + term
-    r = F.pmod(s, F.lit(11))
-    return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
+        total = term if total is None else total + term
+    return total
+
+
+def _mod11(s: Column) -> Column:
+    """0 when s mod 11 is below 2, else 11 minus it; written so ``s`` appears once."""
+    return F.pmod(F.lit(11) - F.pmod(s, F.lit(11)), F.lit(11)) % F.lit(10)
 
 
 def expected_check_digits(base: str = "CNPJ_BASICO", order: str = "CNPJ_ORDEM") -> Column:
     """The two modulo-11 check digits of an 8-digit base and 4-digit order, as text.
 
-    NULL unless base and order are exactly 8 and 4 ASCII digits.
+    NULL unless base and order are exactly 8 and 4 ASCII digits. Digits are read
+    straight from the two columns and each sum appears once in the expression,
+    so the whole computation stays small generated arithmetic.
     """
     b, o = F.col(base), F.col(order)
-    digits12 = F.concat(b, o)
-    ds = [F.substring(digits12, i + 1, 1).cast("int") for i in range(12)]
-    first = _mod11_digit(ds, CHECK_WEIGHTS_FIRST)
-    second = _mod11_digit(ds + [first], CHECK_WEIGHTS_SECOND)
     ok = b.rlike(r"^[0-9]{8}$") & o.rlike(r"^[0-9]{4}$")
-    return F.when(ok, F.concat(first.cast("string"), second.cast("string")))
+    # A digit's value is its character code minus that of '0'.
+    digits = [F.ascii(F.substring(b, i + 1, 1)) - F.lit(48) for i in range(8)]
+    digits += [F.ascii(F.substring(o, i + 1, 1)) - F.lit(48) for i in range(4)]
+    first = _mod11(_weighted_sum(digits, CHECK_WEIGHTS_FIRST))
+    second = _mod11(_weighted_sum(digits + [first], CHECK_WEIGHTS_SECOND))
+    # concat is NULL when any part is NULL: the guard rides along as a last, empty part, so the
+    # digit arithmetic is not nested in a conditional branch and shared terms are computed once.
+    return F.concat(first.cast("string"), second.cast("string"), F.when(ok, F.lit("")))
+
+
+def with_expected_check_digits(df, base: str = "CNPJ_BASICO", order: str = "CNPJ_ORDEM",
+                               name: str = "expected_dv"):
+    return df.withColumn(name, expected_check_digits(base, order))

@@ -1,6 +1,6 @@
 """Approximate aggregates in one bounded-memory pass.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles the
 Greenwald-Khanna summaries behind ``percentile_approx``; both merge partial
 states map-side, so memory is fixed by the accuracy, not by the data. Heavy
 hitters use mergeable Misra-Gries summaries built per partition.
@@ -22,9 +22,14 @@ from bizreg.operators.reports import with_age
 cloudpickle.register_pickle_by_value(sketch_helpers)
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.005, name: str = "distinct") -> DataFrame:
-    """Estimated distinct non-NULL values; ``rsd`` is the relative standard deviation."""
-    return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
+def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 16, name: str = "distinct") -> DataFrame:
+    """Estimated distinct non-NULL values with a HyperLogLog sketch of 2^lg_config_k buckets.
+
+    The sketch is one compact binary buffer per task, merged map-side; at the
+    default size its relative standard error is about 0.4%.
+    """
+    sketch = F.hll_sketch_agg(F.col(column), lg_config_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def approx_quartiles(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFrame:

@@ -82,7 +82,7 @@ def test_check_digits_match_plain_python(spark):
     rows = [(f"{rng.randrange(10**8):08d}", f"{rng.randrange(1, 10**4):04d}") for _ in range(300)]
     rows += [("11222333", "0001"), ("1122233", "0001"), ("1122233x", "0001"), (None, "0001")]
     df = spark.createDataFrame(rows, "CNPJ_BASICO string, CNPJ_ORDEM string")
-    got = [r[0] for r in df.select(R.expected_check_digits()).collect()]
+    got = [r["expected_dv"] for r in R.with_expected_check_digits(df).collect()]
     for (base, order), value in zip(rows, got):
         ok = base is not None and len(base) == 8 and base.isdigit() and order.isdigit()
         assert value == (python_check_digits(base, order) if ok else None)
