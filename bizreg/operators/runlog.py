@@ -5,14 +5,17 @@ repeated, late, lost or unreadable. For each (run, task, key) the push with the
 latest ``pushed_at`` counts, ties going to the greatest value text with NULL
 lowest — exactly ``max(struct(pushed_at, value))``.
 
-The run log is built with a single aggregate grouped by ``run_id`` holding one
-such max per (stage, key), pre-aggregated map-side, then expanded to one row
-per stage with ``inline``. One shuffle yields all six rows of every run, and a
-run with a huge number of repeated pushes is collapsed before it moves.
+In batch, the winner per (run, task, key) is one map-side-combined aggregate;
+a second aggregate by ``run_id`` pivots the typed winners (fixed-width values,
+so a generated hash aggregate) and ``inline`` expands each run to its six
+stage rows. Repeated pushes collapse in every task before they move. The
+streaming run log keeps the same result with a single stateful aggregate
+(:func:`latest_by_run`), since a stream allows one aggregation.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,22 +62,54 @@ def latest_by_run(events: DataFrame, stages=STAGES, keys=METRIC_KEYS) -> DataFra
     return events.groupBy("run_id").agg(*aggs)
 
 
-def run_stage_table(events: DataFrame, stages=STAGES) -> DataFrame:
-    """Every run x every stage: push count and the nine typed metric values (NULL when missing)."""
-    return stage_rows(latest_by_run(events, stages), stages)
+def latest_pushes(events: DataFrame) -> DataFrame:
+    """One row per (run, task, key): the winning value and how many pushes there were."""
+    return events.groupBy("run_id", "task", "key").agg(
+        F.max(F.struct(F.col("pushed_at"), F.col("value")))["value"].alias("value"),
+        F.count(F.lit(1)).alias("n"),
+    )
 
 
-def stage_rows(wide: DataFrame, stages=STAGES) -> DataFrame:
-    """Expands the per-run aggregate of :func:`latest_by_run` into one typed row per stage."""
+def typed_runs(latest: DataFrame, stages=STAGES, keys=METRIC_KEYS) -> DataFrame:
+    """One row per run: push count per stage and each (stage, key) value, already typed.
+
+    The values are fixed-width (timestamps, numbers), so this pivot is a plain
+    generated hash aggregate; it reads at most one row per (stage, key) of a run.
+    """
+    task, key = F.col("task"), F.col("key")
+    aggs = []
+    for t in stages:
+        aggs.append(F.coalesce(F.sum(F.when(task == F.lit(t), F.col("n"))), F.lit(0)).alias(_slot(t, "__pushes")))
+        for k in keys:
+            aggs.append(F.max(F.when((task == F.lit(t)) & (key == F.lit(k)), _typed(k, F.col("value"))))
+                        .alias(_slot(t, k)))
+    return latest.groupBy("run_id").agg(*aggs)
+
+
+def _expand(wide: DataFrame, stages, value) -> DataFrame:
     rows = []
     for t in stages:
-        fields = [F.lit(t).alias("task"), F.col(f"`{_slot(t, '__pushes')}`").alias("pushes")]
+        fields = [F.lit(t).alias("task"), F.col(f"`{_slot(t, '__pushes')}`").cast("bigint").alias("pushes")]
         for name, k in RUN_LOG_FIELDS:
-            fields.append(_typed(k, F.col(f"`{_slot(t, k)}`")["value"]).alias(name))
+            fields.append(value(k, F.col(f"`{_slot(t, k)}`")).alias(name))
         rows.append(F.struct(*fields))
     return wide.select("run_id", F.inline(F.array(*rows)))
 
 
+def run_stage_table(events: DataFrame, stages=STAGES) -> DataFrame:
+    """Every run x every stage: push count and the nine typed metric values (NULL when missing).
+
+    Two map-side-combined aggregates: the latest push per (run, task, key), then a
+    per-run pivot of the typed winners, expanded to one row per stage.
+    """
+    return _expand(typed_runs(latest_pushes(events), stages), stages, lambda k, c: c)
+
+
+def stage_rows(wide: DataFrame, stages=STAGES) -> DataFrame:
+    """Expands the per-run aggregate of :func:`latest_by_run` into one typed row per stage."""
+    return _expand(wide, stages, lambda k, c: _typed(k, c["value"]))
+
+
 def run_log(events: DataFrame) -> DataFrame:
     """The ten-column run log, one row per run and expected stage."""
     return run_stage_table(events).select(*RUN_LOG_COLUMNS)
@@ -140,9 +175,9 @@ def compact_run_log(events: DataFrame) -> DataFrame:
 
 def run_completeness(events: DataFrame, stages=STAGES) -> DataFrame:
     """Per run: stages that pushed anything, the last such stage, and whether all six ended."""
-    wide = latest_by_run(events, stages, keys=("end_time",))
+    wide = typed_runs(latest_pushes(events), stages, keys=("end_time",))
     pushed = [F.col(f"`{_slot(t, '__pushes')}`") > 0 for t in stages]
-    ended = [read_timestamp(F.col(f"`{_slot(t, 'end_time')}`")["value"]).isNotNull() for t in stages]
+    ended = [F.col(f"`{_slot(t, 'end_time')}`").isNotNull() for t in stages]
     reported = sum((F.when(p, 1).otherwise(0) for p in pushed), F.lit(0))
     last = F.lit(None).cast("string")
     for t, p in zip(stages, pushed):
@@ -223,8 +258,12 @@ def exact_lower_quantile(df: DataFrame, group: str, value: str, q: float, accura
 
 
 def slow_stage_runs(events: DataFrame, factor: float = 3.0) -> DataFrame:
-    """Run-stage rows whose duration exceeds ``factor`` times the stage's lower median."""
-    log = run_log(events).where(F.col("duracao_seg").isNotNull())
+    """Run-stage rows whose duration exceeds ``factor`` times the stage's lower median.
+
+    The run log (one row per run and stage) is read three times — bracket, rank,
+    compare — so it is persisted rather than rebuilt from the pushes each time.
+    """
+    log = run_log(events).where(F.col("duracao_seg").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     med = exact_lower_quantile(log, "task", "duracao_seg", 0.5).withColumnRenamed("quantile", "median_seg")
     return log.join(med, "task").where(F.col("duracao_seg") > F.lit(factor) * F.col("median_seg")).select(
         "run_id", "task", "duracao_seg", "median_seg"
