@@ -8,8 +8,11 @@ graph:
 
     key label    = min(label of its members)          (aggregate by key)
     member label = min(label of its keys)              (aggregate by member)
+    member label = min(label, label of the label)      (pointer jumping)
 
-repeated until no label falls. Both steps are map-side-combined aggregates,
+repeated until no label falls. Pointer jumping makes a long chain converge in
+a number of rounds that grows with the logarithm of its length rather than
+with the length itself. The first two steps are map-side-combined aggregates,
 so a key shared by a third of all members is reduced in every task before it
 is shuffled, and no pair of members is ever materialised: the work per round
 is linear in the pairs. The key-to-member join carries one label row per key
@@ -49,9 +52,17 @@ def connected_components(pairs: DataFrame, member: str = "member", key: str = "k
             .groupBy("m")
             .agg(F.min("klabel").alias("label"))
         )
-        step = fresh.join(labels.withColumnRenamed("label", "old"), "m").select(
-            "m", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("fell")
-        ).checkpoint()
+        merged = fresh.join(labels.withColumnRenamed("label", "old"), "m").select(
+            "m", F.least("label", "old").alias("label"), "old"
+        )
+        # Pointer jumping: a member's label is a smaller member of the same component, so the
+        # label's own label is too; taking it halves the remaining distance along a chain.
+        parents = merged.select(F.col("m").alias("label"), F.col("label").alias("grand"))
+        step = merged.join(parents, "label", "left").select(
+            "m",
+            F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+            "old",
+        ).withColumn("fell", F.col("label") < F.col("old")).checkpoint()
         changed = step.where(F.col("fell")).limit(1).count()
         labels = step.select("m", "label")
         if changed == 0:

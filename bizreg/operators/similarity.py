@@ -35,14 +35,17 @@ def trigrams(name: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(padded, i, 3)))
 
 
-def _seeded_hash(seed: int):
-    # A one-argument function: Spark reads a two-argument one as (element, index).
-    return lambda s: F.xxhash64(s, F.lit(seed))
+def minhash_signatures(names: DataFrame, name: str, num_hashes: int) -> DataFrame:
+    """(name, sig): per name, the minimum of each of ``num_hashes`` seeded hashes over its trigrams.
 
-
-def minhash(shingles: Column, num_hashes: int) -> Column:
-    """One minimum per seeded hash function over the shingles."""
-    return F.array(*[F.array_min(F.transform(shingles, _seeded_hash(j))) for j in range(num_hashes)])
+    Trigrams are exploded to rows and hashed with generated code, and the
+    minima are a hash aggregate by name. When ``names`` is already partitioned
+    by name (it comes out of a grouping on it), that aggregate needs no shuffle.
+    """
+    grams = names.select(name, F.explode(trigrams(F.col(name))).alias("_g"))
+    mins = grams.groupBy(name).agg(*[F.min(F.xxhash64(F.col("_g"), F.lit(j))).alias(f"_h{j}")
+                                     for j in range(num_hashes)])
+    return mins.select(name, F.array(*[F.col(f"_h{j}") for j in range(num_hashes)]).alias("sig"))
 
 
 def near_duplicate_names(df: DataFrame, column: str = "NOME_FANTASIA", num_hashes: int = 32, bands: int = 8,
@@ -60,7 +63,7 @@ def near_duplicate_names(df: DataFrame, column: str = "NOME_FANTASIA", num_hashe
         .groupBy("trade_name")
         .agg(F.count(F.lit(1)).alias("establishments"))
     )
-    signed = names.withColumn("sig", minhash(trigrams(F.col("trade_name")), num_hashes)).checkpoint()
+    signed = minhash_signatures(names, "trade_name", num_hashes).checkpoint()
     banded = signed.select(
         "trade_name", "sig",
         F.posexplode(

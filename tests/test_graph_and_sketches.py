@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from bizreg.operators.graph import component_sizes, connected_components
+from bizreg.operators.similarity import near_duplicate_names
 from bizreg.operators.sketches import approx_distinct, heavy_hitters
 
 
@@ -64,6 +65,18 @@ def test_heavy_hitters_bounds_on_skewed_column(spark):
         assert abs(est - exact[code]) <= 0.005 * n
 
 
+def test_near_duplicate_names_group_near_copies_only(spark):
+    # Invented trade names: two families of near copies and unrelated names.
+    names = ["PADARIA SAO JOAO", "Padaria  São João", "PADARIA SAO JOAQ", "MERCADINHO BOA VISTA",
+             "MERCADINHO BOA VISTAS", "FARMACIA CENTRAL", "OFICINA DO ZE", "LOJA X", None]
+    df = spark.createDataFrame([(n,) for n in names], "NOME_FANTASIA string")
+    got = {r["trade_name"]: r["group_id"] for r in near_duplicate_names(df).collect()}
+    assert got["PADARIA SAO JOAO"] == got["PADARIA SAO JOAQ"]
+    assert got["MERCADINHO BOA VISTA"] == got["MERCADINHO BOA VISTAS"]
+    assert got["PADARIA SAO JOAO"] != got["MERCADINHO BOA VISTA"]
+    assert "FARMACIA CENTRAL" not in got and "OFICINA DO ZE" not in got and "LOJA X" not in got
+
+
 def test_approx_distinct_within_two_percent(spark):
     df = spark.range(0, 50_000).select((F.col("id") % 20_000).cast("string").alias("v"))
     est = approx_distinct(df, "v").first()[0]
