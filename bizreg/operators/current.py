@@ -51,9 +51,55 @@ def merge_into_gold(gold: DataFrame, new_records: DataFrame, as_of: _dt.date | s
     unchanged, repeats included; each new identity contributes its one winner.
     Merging the same records again yields the same table.
     """
+    upserts = upsert_rows(new_records, as_of, order_columns)
+    kept = gold.join(upserts.select("CNPJ_COMPLETO"), "CNPJ_COMPLETO", "left_anti").select(*GOLD_COLUMNS)
+    return kept.unionByName(upserts)
+
+
+def upsert_rows(new_records: DataFrame, as_of: _dt.date | str | None = DEFAULT_AS_OF,
+                order_columns: Sequence[str] = ("modificationTime", "path", "member", "record_no")) -> DataFrame:
+    """The one winning gold row per identity among newly landed records."""
     fresh = drop_missing(new_records).withColumn("_id", full_identifier())
     order = [parse_compact_date("DATA_SITUACAO_CADASTRAL")] + [F.col(c) for c in order_columns]
     winners = _latest_by(fresh, F.col("_id"), order, ESTABLISHMENT_COLUMNS)
-    upserts = enrich(clean(winners), as_of).select(*GOLD_COLUMNS)
-    kept = gold.join(upserts.select("CNPJ_COMPLETO"), "CNPJ_COMPLETO", "left_anti").select(*GOLD_COLUMNS)
-    return kept.unionByName(upserts)
+    return enrich(clean(winners), as_of).select(*GOLD_COLUMNS)
+
+
+BUCKET_COLUMN = "id_bucket"
+
+
+def identity_bucket(buckets: int) -> Column:
+    """The gold layer's storage bucket of an identity: a stable hash of CNPJ_COMPLETO."""
+    return F.pmod(F.xxhash64(F.col("CNPJ_COMPLETO")), F.lit(buckets)).cast("int")
+
+
+def write_bucketed_gold(gold: DataFrame, path: str, buckets: int) -> None:
+    """Writes gold with one folder per identity bucket, replacing the whole layer."""
+    (gold.withColumn(BUCKET_COLUMN, identity_bucket(buckets)).write.mode("overwrite")
+     .partitionBy(BUCKET_COLUMN).parquet(path))
+
+
+def upsert_bucketed_gold(spark, path: str, new_records: DataFrame, buckets: int,
+                         as_of: _dt.date | str | None = DEFAULT_AS_OF) -> list[int]:
+    """Upserts landed records into a bucketed gold layer, rewriting only the buckets they touch.
+
+    The touched buckets (at most ``buckets`` numbers) are the only list brought
+    to the driver; the old rows of those buckets are read through partition
+    pruning, merged, checkpointed to the shared checkpoint folder (so the write
+    never overwrites files its plan still reads) and written back with dynamic
+    partition overwrite. Every other bucket is neither read nor rewritten.
+    Returns the touched buckets. Running it again with the same records
+    rewrites the same buckets with the same rows.
+    """
+    upserts = upsert_rows(new_records, as_of).withColumn(BUCKET_COLUMN, identity_bucket(buckets))
+    upserts = upserts.checkpoint()
+    touched = sorted(r[0] for r in upserts.select(BUCKET_COLUMN).distinct().collect())
+    if not touched:
+        return touched
+    old = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
+    kept = old.join(upserts.select("CNPJ_COMPLETO"), "CNPJ_COMPLETO", "left_anti")
+    merged = kept.select(*GOLD_COLUMNS, BUCKET_COLUMN).unionByName(upserts.select(*GOLD_COLUMNS, BUCKET_COLUMN))
+    merged = merged.checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN).parquet(path))
+    return touched

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bizreg.layout import DEFAULT_AS_OF, ESTABLISHMENT_COLUMNS, GOLD_COLUMNS, STAGES
 from bizreg.operators.clean import clean
-from bizreg.operators.current import current_state, merge_into_gold
+from bizreg.operators.current import current_state, upsert_bucketed_gold, write_bucketed_gold
 from bizreg.operators.enrich import enrich
 from bizreg.plans import refresh
 from bizreg.plans.tables import establishments, table
@@ -20,6 +20,8 @@ from bizreg.sources import landing
 from bizreg.sources.layers import layer_path, publish_tables, write_layer
 
 AS_OF = DEFAULT_AS_OF
+# Identity buckets of the upsertable gold layer: a landing touches only the buckets of its identities.
+GOLD_BUCKETS = 64
 
 
 def _layers_root(spark: SparkSession, job: str) -> str:
@@ -141,15 +143,14 @@ def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_landing_into_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Builds gold from the extract, then upserts the landed records into it in place.
 
-    The merged table is checkpointed to the shared checkpoint folder before it
-    replaces gold, so the write never overwrites files its own plan still reads.
+    Gold is stored in identity buckets, so the upsert reads and rewrites only the
+    buckets the landed identities fall in (see ``upsert_bucketed_gold``).
     """
     root = _layers_root(spark, "merge_gold")
     gold_path = layer_path(root, refresh.LAYER_GOLD)
-    write_layer(enrich(clean(establishments(spark, base_dir)), AS_OF), root, refresh.LAYER_GOLD)
+    write_bucketed_gold(enrich(clean(establishments(spark, base_dir)), AS_OF), gold_path, GOLD_BUCKETS)
     records = landing.landed_records(
         landing.expand_landing(landing_files(spark, base_dir), carry=("modificationTime",))
     )
-    merged = merge_into_gold(spark.read.parquet(gold_path), records, AS_OF).checkpoint(eager=True)
-    write_layer(merged, root, refresh.LAYER_GOLD)
-    return spark.read.parquet(gold_path)
+    upsert_bucketed_gold(spark, gold_path, records, GOLD_BUCKETS, AS_OF)
+    return spark.read.parquet(gold_path).select(*GOLD_COLUMNS)

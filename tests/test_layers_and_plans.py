@@ -126,6 +126,29 @@ def test_merge_is_idempotent(spark):
     assert rows_of(twice) == rows_of(once)
 
 
+def test_bucketed_upsert_equals_plain_merge_and_touches_few_buckets(spark, sf001, tmp_path):
+    from bizreg.layout import GOLD_COLUMNS
+    from bizreg.operators.current import upsert_bucketed_gold, write_bucketed_gold
+    from bizreg.sources import landing
+
+    gold = enrich(clean(spark.read.parquet(f"{sf001}/establishments.parquet")))
+    files = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    records = landing.landed_records(landing.expand_landing(files, carry=("modificationTime",))).cache()
+    path = str(tmp_path / "gold")
+    write_bucketed_gold(gold, path, 64)
+    folders = sorted(p for p in os.listdir(path) if p.startswith("id_bucket="))
+    before = {p: os.path.getmtime(os.path.join(path, p)) for p in folders}
+    touched = upsert_bucketed_gold(spark, path, records, 64)
+    assert 0 < len(touched) < 64
+    after = {p: os.path.getmtime(os.path.join(path, p)) for p in folders}
+    untouched = [p for p in folders if int(p.split("=")[1]) not in touched]
+    assert untouched and all(before[p] == after[p] for p in untouched)
+    once = rows_of(spark.read.parquet(path).select(*GOLD_COLUMNS))
+    assert once == rows_of(merge_into_gold(gold, records))
+    upsert_bucketed_gold(spark, path, records, 64)
+    assert rows_of(spark.read.parquet(path).select(*GOLD_COLUMNS)) == once
+
+
 def test_refresh_all_runs_every_stage(spark, sf001):
     log = layer_jobs.refresh_all(spark, sf001).collect()
     assert [r["task"] for r in log] == ["extract_bronze", "analisar_qualidade", "limpar_dados", "transformar_dados",
