@@ -22,6 +22,8 @@ from bizreg.sources.layers import layer_path, publish_tables, write_layer
 AS_OF = DEFAULT_AS_OF
 # Identity buckets of the upsertable gold layer: a landing touches only the buckets of its identities.
 GOLD_BUCKETS = 64
+# The landed-file table packs many files into one row group; spreading by path gives each archive a task.
+LISTING_SPREAD = True
 
 
 def _layers_root(spark: SparkSession, job: str) -> str:
@@ -107,7 +109,7 @@ def landing_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of every openable landed archive; unopenable archives are written to their own list."""
     root = _layers_root(spark, "extract_archives")
-    expanded = landing.expand_landing(landing_files(spark, base_dir), kinds=("zip",))
+    expanded = landing.expand_landing(landing_files(spark, base_dir), kinds=("zip",), spread=LISTING_SPREAD)
     write_layer(expanded, root, "expanded")
     back = spark.read.parquet(layer_path(root, "expanded"))
     write_layer(landing.unreadable_archives(back), root, "unreadable_archives")
@@ -115,25 +117,25 @@ def extract_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return landing.malformed_lines(landing.expand_landing(landing_files(spark, base_dir)))
+    return landing.malformed_lines(landing.expand_landing(landing_files(spark, base_dir), spread=LISTING_SPREAD))
 
 
 def ingest_silver_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed CSV files and archive members into the silver raw layer; returns it read back."""
     root = _layers_root(spark, "ingest_silver_raw")
-    refresh.extract_bronze(landing_files(spark, base_dir), root)
+    refresh.extract_bronze(landing_files(spark, base_dir), root, spread=LISTING_SPREAD)
     refresh.to_silver_raw(refresh.bronze_records(spark, root), root)
     return spark.read.parquet(layer_path(root, refresh.LAYER_SILVER_RAW))
 
 
 def bronze_inferred_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return landing.bronze_inferred_table(landing_files(spark, base_dir))
+    return landing.bronze_inferred_table(landing_files(spark, base_dir), spread=LISTING_SPREAD)
 
 
 def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full daily refresh from landed files; returns the six-stage run log."""
     root = _layers_root(spark, "refresh_all")
-    result = refresh.run_pipeline(spark, landing_files(spark, base_dir), root, AS_OF)
+    result = refresh.run_pipeline(spark, landing_files(spark, base_dir), root, AS_OF, spread=LISTING_SPREAD)
     order = F.array_position(F.array(*[F.lit(t) for t in STAGES]), F.col("task"))
     return result.run_log.orderBy(order).select(
         "task", "registros_processados", "inicio", "fim", "duracao_seg", "throughput_reg_s"
@@ -150,7 +152,7 @@ def merge_landing_into_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     gold_path = layer_path(root, refresh.LAYER_GOLD)
     write_bucketed_gold(enrich(clean(establishments(spark, base_dir)), AS_OF), gold_path, GOLD_BUCKETS)
     records = landing.landed_records(
-        landing.expand_landing(landing_files(spark, base_dir), carry=("modificationTime",))
+        landing.expand_landing(landing_files(spark, base_dir), carry=("modificationTime",), spread=LISTING_SPREAD)
     )
     upsert_bucketed_gold(spark, gold_path, records, GOLD_BUCKETS, AS_OF)
     return spark.read.parquet(gold_path).select(*GOLD_COLUMNS)

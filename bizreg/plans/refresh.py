@@ -40,13 +40,14 @@ class ExtractStats:
     unreadable: list[str] = field(default_factory=list)
 
 
-def extract_bronze(files: DataFrame, root: str) -> ExtractStats:
+def extract_bronze(files: DataFrame, root: str, spread: bool = False) -> ExtractStats:
     """Expands every landed CSV file and archive member into the bronze record layer.
 
     The layer keeps each record's origin, its true field count and one row per
     archive that could not be opened, all counted while the layer is written.
+    ``spread`` is passed to :func:`expand_landing`.
     """
-    expanded = expand_landing(files)
+    expanded = expand_landing(files, spread=spread)
     obs = Observation("extract_bronze")
     is_rec = F.col("error").isNull()
     observed = expanded.observe(
@@ -137,13 +138,13 @@ def _timed(fn: Callable[[], int]) -> tuple[_dt.datetime, _dt.datetime, int]:
 
 def run_pipeline(spark: SparkSession, files: DataFrame, root: str,
                  as_of: _dt.date | str | None = DEFAULT_AS_OF, database: str | None = None,
-                 jdbc_url: str | None = None) -> RefreshResult:
+                 jdbc_url: str | None = None, spread: bool = False) -> RefreshResult:
     """Full refresh: extract, raw, clean, gold, profile, publish; returns the stage log."""
     timings: list[tuple[str, _dt.datetime, _dt.datetime, int]] = []
     extracted: dict[str, ExtractStats] = {}
 
     def extract() -> int:
-        extracted["s"] = extract_bronze(files, root)
+        extracted["s"] = extract_bronze(files, root, spread)
         return extracted["s"].sources
 
     clean_rows: dict[str, int] = {}

@@ -67,7 +67,7 @@ def expanded_schema(names: Sequence[str] = ESTABLISHMENT_COLUMNS) -> T.StructTyp
 
 def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMNS,
                    encoding: str = LANDING_ENCODING, kinds: Sequence[str] = ("zip", "csv"),
-                   spread: bool = True, batch_rows: int = EXPAND_BATCH_ROWS,
+                   spread: bool = False, batch_rows: int = EXPAND_BATCH_ROWS,
                    carry: Sequence[str] = ()) -> DataFrame:
     """Every CSV record of every landed '.csv' file and of every member of every '.zip'.
 
@@ -77,10 +77,11 @@ def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMN
     layout columns as text; empty fields are NULL, nothing is trimmed.
 
     Only ``path``, ``content`` and the ``carry`` columns (copied from the file's
-    listing row onto each of its records) are read. With ``spread`` the listing
-    is hash-partitioned by path first, so files are expanded by many tasks even
-    when the listing arrives in one partition; each file is still read whole by
-    one task, since an archive cannot be split.
+    listing row onto each of its records) are read. Each file is read whole by
+    one task, since an archive cannot be split. A binary-file scan already puts
+    large files in splits of their own, so by default nothing is shuffled; with
+    ``spread`` the listing is hash-partitioned by path first, for listings that
+    arrive packed into few partitions (a table of many files per row group).
     """
     p = F.col("path")
     wanted = None
@@ -175,13 +176,14 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def bronze_inferred_table(files: DataFrame, width: int = len(ESTABLISHMENT_COLUMNS)) -> DataFrame:
+def bronze_inferred_table(files: DataFrame, width: int = len(ESTABLISHMENT_COLUMNS),
+                          spread: bool = False) -> DataFrame:
     """The landed records as a positional table (_c0, _c1, ...) with inferred column types.
 
     Leading zeros of codes are lost wherever a column reads as numbers, as in any
     type-inferring CSV reader; the named silver layers keep them as text.
     """
-    expanded = landed_records(expand_landing(files))
+    expanded = landed_records(expand_landing(files, spread=spread))
     positional = expanded.select(*[F.col(n).alias(f"_c{i}") for i, n in enumerate(ESTABLISHMENT_COLUMNS[:width])])
     return infer_column_types(positional)
 
