@@ -11,8 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,11 +62,13 @@ def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.015, count
         return sketch_helpers.summarize(batches, column, counters)
 
     parts = df.select(column).mapInPandas(summarize, schema)
-    merged = parts.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
-    # The merged summaries are bounded by counters x partitions rows; the total rides along in one window.
-    total = F.sum("seen").over(Window.partitionBy(F.lit(1)))
-    return (
-        merged.withColumn("n", total)
-        .where(F.col("item").isNotNull() & (F.col("count") > F.lit(report_share) * F.col("n")))
-        .select(F.col("item").alias(column), F.col("count").cast("bigint").alias("approx_count"))
+    # The merged summaries stay distributed; only the total number of values, one
+    # number carried by the NULL-item row, comes to the driver.
+    merged = parts.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    total_row = merged.where(F.col("item").isNull()).select("seen").first()
+    n = int(total_row["seen"]) if total_row and total_row["seen"] is not None else 0
+    return merged.where(F.col("item").isNotNull() & (F.col("count") > F.lit(report_share * n))).select(
+        F.col("item").alias(column), F.col("count").cast("bigint").alias("approx_count")
     )

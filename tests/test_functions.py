@@ -43,6 +43,7 @@ def test_status_flag_is_exact(spark):
 
 
 def test_email_normalisation(spark):
+    # Made-up addresses for the test.
     values = ["  Joao@Mail.COM ", "sem email", "a@b@c", "@x.com", "x@", None, "ok@dominio.com.br", "a b@c.com"]
     got = [r[0] for r in one_col(spark, values).select(R.normalized_email("v")).collect()]
     assert got == ["joao@mail.com", None, None, None, None, None, "ok@dominio.com.br", None]

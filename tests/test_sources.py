@@ -79,6 +79,7 @@ def test_expand_landing_matches_python_csv(spark):
     b = made_up_records(25, 2)
     c = made_up_records(10, 3)
     good = zip_bytes({"ESTAB1.DADOS": a.encode("latin-1"), "ESTAB2.DADOS": b.encode("latin-1")})
+    # The truncated and empty archives are deliberately broken, made up for the test.
     listing = [
         ("landing/zip/good.zip", good),
         ("landing/zip/truncated.zip", good[: len(good) // 2]),

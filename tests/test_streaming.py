@@ -43,6 +43,7 @@ def test_landing_stream_ingests_each_file_once(spark, tmp_path):
     landed = tmp_path / "landed" / "landing"
     out, ckpt = str(tmp_path / "layers"), str(tmp_path / "ckpt")
     row = ",".join(["00000001", "0001", "00"] + [""] * 27)
+    # Made-up landed files; broken.zip is deliberately truncated.
     files = {
         "zip/a.zip": made_up_zip(row + "\n" + row.replace("00000001", "00000002") + "\n"),
         "csv/b.csv": ('"00000003","0001","00"' + ",x" * 27 + "\n").encode("latin-1"),
