@@ -256,3 +256,20 @@ def branches_per_company(df: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("IDENTIFICADOR_MATRIZ_FILIAL") == F.lit("2"), order)).alias("branches"),
         F.count_distinct("UF").alias("states"),
     )
+
+
+def cohort_survival(df: DataFrame) -> DataFrame:
+    """Per opening year: establishments opened, still active, closed, and the closed share.
+
+    Rows without a readable opening date are left out; a NULL status counts as
+    opened only.
+    """
+    df = with_age(df)
+    closed = F.col("SITUACAO_CADASTRAL") == F.lit(CLOSED_STATUS)
+    out = (
+        df.where(F.col("DATA_ABERTURA").isNotNull())
+        .groupBy(F.year("DATA_ABERTURA").cast("int").alias("year"))
+        .agg(F.count(F.lit(1)).alias("opened"), F.count_if(status_flag()).alias("active"),
+             F.count_if(closed).alias("closed"))
+    )
+    return out.withColumn("closed_share", F.col("closed") / F.col("opened"))

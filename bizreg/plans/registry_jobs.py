@@ -252,3 +252,11 @@ def near_duplicate_trade_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def branches_per_company(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.branches_per_company(clean_rows(spark, base_dir))
+
+
+def cohort_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.cohort_survival(clean_rows(spark, base_dir))
+
+
+def matrix_flag_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.matrix_flag_consistency(clean_rows(spark, base_dir))
