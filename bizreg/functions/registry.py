@@ -84,6 +84,11 @@ def iso_timestamp(ts: str | Column) -> Column:
     return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
+def iso_from_epoch_seconds(seconds: str | Column) -> Column:
+    """ISO-8601 text of a time given as (possibly fractional) epoch seconds; NULL stays NULL."""
+    return iso_timestamp(F.timestamp_seconds(_col(seconds)))
+
+
 def normalized_email(c: str | Column = "CORREIO_ELETRONICO") -> Column:
     """Trimmed, lower-cased email when it is valid, else NULL.
 

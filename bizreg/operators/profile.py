@@ -38,6 +38,17 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
+def schema_profile(df: DataFrame) -> DataFrame:
+    """Column count aside, each column's position and type name; built from the schema, no scan."""
+    rows = [(f.name, i, str(f.dataType)) for i, f in enumerate(df.schema.fields, start=1)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, position int, data_type string")
+
+
+def profile(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table profile (rows, columns, printed MiB) and the per-column profile, one scan each."""
+    return profile_table(df), profile_columns(df)
+
+
 def _printed_width(field: T.StructField) -> Column:
     """Characters of one value as Python prints it inside a Row."""
     c = F.col(field.name)

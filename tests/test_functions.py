@@ -103,6 +103,12 @@ def test_metric_value_reading(spark):
     assert got[6][2] == 3.5 and got[7][2] == 1e-05 and got[8][2] is None and got[9] == (None, None, None)
 
 
+def test_iso_texts(spark):
+    df = spark.createDataFrame([(1764350645.5,), (None,)], "s double")
+    got = [r[0] for r in df.select(R.iso_from_epoch_seconds("s")).collect()]
+    assert got == ["2025-11-28T17:24:05.500000", None]
+
+
 def test_shortest_double_text_round_trips(spark):
     values = [27.170501677852348, 27.0, 0.1, 1 / 3, -1.5, 12.406113537117903, 1e-05, 123456789.125, None]
     got = [r[0] for r in one_col(spark, values, "double").select(shortest_double_text(F.col("v"))).collect()]
