@@ -32,8 +32,26 @@ def read_push_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 
 def start_run_log_stream(pushes: DataFrame, table_path: str, checkpoint_location: str,
-                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Starts maintaining the run log table at ``table_path`` from a streaming push DataFrame."""
+                         available_now: bool = True, processing_time: str | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Starts maintaining the run log table at ``table_path`` from a streaming push DataFrame.
+
+    ``state_partitions`` sets how many partitions hold the aggregation state
+    (the session's shuffle partitions otherwise). It is fixed when a checkpoint
+    is first created; later restarts keep the recorded value.
+    """
+    spark = pushes.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _start(pushes, table_path, checkpoint_location, available_now, processing_time)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start(pushes: DataFrame, table_path: str, checkpoint_location: str, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
     state = latest_by_run(pushes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
