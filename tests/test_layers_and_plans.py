@@ -160,6 +160,24 @@ def test_refresh_all_runs_every_stage(spark, sf001):
     assert [r["registros_processados"] for r in again] == counts
 
 
+def test_refresh_from_a_landing_folder(spark, sf001, tmp_path):
+    from bizreg.plans.refresh import run_pipeline
+    from bizreg.sources import landing
+
+    listing = spark.read.parquet(f"{sf001}/landing_files.parquet").collect()
+    for r in listing:
+        target = tmp_path / "landed" / r["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(r["content"]))
+    files = landing.read_landing_files(spark, str(tmp_path / "landed"))
+    assert files.count() == len(listing)
+    result = run_pipeline(spark, files, str(tmp_path / "layers"), database=None)
+    rows = {r["task"]: r["registros_processados"] for r in result.run_log.collect()}
+    batch = layer_jobs.ingest_silver_raw(spark, sf001).count()
+    assert rows["analisar_qualidade"] == batch
+    assert [p.rsplit("/", 1)[-1] for p in result.unreadable] == ["Estabelecimentos_p00_parcial.zip", "vazio_p00.zip"]
+
+
 def test_stage_observation_counts(spark, sf001):
     got = {r["task"]: (r["rows"], r["columns"]) for r in layer_jobs.stage_observation(spark, sf001).collect()}
     assert got["analisar_qualidade"] == (1400, 30) and got["transformar_dados"][1] == 34
