@@ -171,14 +171,16 @@ def counts_by_state_and_status(df: DataFrame) -> DataFrame:
 def shortest_double_text(x: Column) -> Column:
     """The shortest decimal text that reads back as the same double (NULL stays NULL).
 
-    Tries 1 to 17 significant digits and keeps the first that round-trips.
+    Tries 1 to 17 significant digits and keeps the first that round-trips; a
+    whole number keeps one decimal, as in ``27.0``.
     """
     tries = [F.when(F.format_string(f"%.{p}g", x).cast("double") == x, F.format_string(f"%.{p}g", x))
              for p in range(1, 18)]
     text = F.coalesce(*tries)
     # %g keeps trailing zeros after the point; drop them, and a bare point.
     plain = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+($|e)", "$1$2"), r"\.($|e)", "$1")
-    return F.when(x.isNotNull(), plain)
+    whole = F.when(plain.rlike(r"^-?[0-9]+$"), F.concat(plain, F.lit(".0"))).otherwise(plain)
+    return F.when(x.isNotNull(), whole)
 
 
 def _line(order: int, name: str, value: Column) -> Column:

@@ -45,6 +45,8 @@ def extract_bronze(files: DataFrame, root: str, spread: bool = False) -> Extract
 
     The layer keeps each record's origin, its true field count and one row per
     archive that could not be opened, all counted while the layer is written.
+    The unreadable archives and a one-row report (records, files and members,
+    malformed records, unreadable archives) are written beside it.
     ``spread`` is passed to :func:`expand_landing`.
     """
     expanded = expand_landing(files, spread=spread)
@@ -59,12 +61,22 @@ def extract_bronze(files: DataFrame, root: str, spread: bool = False) -> Extract
     )
     observed.write.mode("overwrite").parquet(layer_path(root, LAYER_BRONZE))
     got = obs.get
-    return ExtractStats(
+    stats = ExtractStats(
         records=int(got.get("records") or 0),
         sources=int(got.get("sources") or 0),
         malformed=int(got.get("malformed") or 0),
         unreadable=sorted(got.get("unreadable") or []),
     )
+    spark = files.sparkSession
+    bronze = spark.read.parquet(layer_path(root, LAYER_BRONZE))
+    bronze.where(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite").parquet(
+        layer_path(root, "unreadable_archives")
+    )
+    spark.createDataFrame(
+        [(stats.records, stats.sources, stats.malformed, len(stats.unreadable))],
+        "records bigint, sources bigint, malformed_records bigint, unreadable_archives bigint",
+    ).write.mode("overwrite").parquet(layer_path(root, "extract_report"))
+    return stats
 
 
 def bronze_records(spark: SparkSession, root: str) -> DataFrame:

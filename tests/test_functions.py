@@ -117,7 +117,8 @@ def test_shortest_double_text_round_trips(spark):
             assert text is None
         else:
             assert float(text) == v
-            assert len(text.replace(".0", "")) <= len(repr(v))
+            assert len(text) <= len(repr(v))
+    assert got[1] == "27.0" and got[2] == "0.1" and got[3] == repr(1 / 3)
 
 
 def test_printed_row_length_matches_python_row_text(spark):
