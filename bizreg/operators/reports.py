@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizreg.functions.registry import age_years, normalized_text, parse_compact_date, status_flag
 from bizreg.layout import CLOSED_STATUS, DEFAULT_AS_OF
+from bizreg.session import materialize
 
 
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
@@ -192,9 +192,10 @@ def summary_report(df: DataFrame, as_of: _dt.date | str | None = DEFAULT_AS_OF,
 
     One grouping-sets aggregate computes the totals, the per-code counts and the
     per-year counts in a single scan and shuffle. Its result holds one row per
-    distinct code and year, not per establishment, and is persisted so the three
-    parts read it instead of scanning the table three times (each part prunes
-    different columns, which would otherwise defeat exchange reuse).
+    distinct code and year, not per establishment, and is materialized (computed
+    now, into the checkpoint folder) so the three parts read it instead of
+    scanning the table three times (each part prunes different columns, which
+    would otherwise defeat exchange reuse).
     """
     base = with_age(df, as_of).select(
         "CNAE_FISCAL_PRINCIPAL",
@@ -210,7 +211,8 @@ def summary_report(df: DataFrame, as_of: _dt.date | str | None = DEFAULT_AS_OF,
         F.count_if(F.col("ativo")).alias("active"),
         F.count_if(~F.col("ativo")).alias("inactive"),
         F.avg("IDADE_EM_ANOS").cast("double").alias("mean_age"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    sets = materialize(sets)
     # grouping_id bits: CNAE is the high bit, year the low bit; 1 = aggregated away.
     totals = sets.where(F.col("gid") == 3)
     by_code = sets.where((F.col("gid") == 1) & F.col("CNAE_FISCAL_PRINCIPAL").isNotNull())

@@ -15,7 +15,6 @@ streaming run log keeps the same result with a single stateful aggregate
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from bizreg.functions.metrics import (
 )
 from bizreg.layout import METRIC_KEYS, RUN_LOG_FIELDS, STAGES
 from bizreg.operators.profile import numeric_profile
+from bizreg.session import materialize
 
 RUN_LOG_COLUMNS = ("run_id", "task") + tuple(name for name, _ in RUN_LOG_FIELDS)
 NUMERIC_RUN_LOG_COLUMNS = (
@@ -261,9 +261,9 @@ def slow_stage_runs(events: DataFrame, factor: float = 3.0) -> DataFrame:
     """Run-stage rows whose duration exceeds ``factor`` times the stage's lower median.
 
     The run log (one row per run and stage) is read three times — bracket, rank,
-    compare — so it is persisted rather than rebuilt from the pushes each time.
+    compare — so it is materialized once rather than rebuilt from the pushes each time.
     """
-    log = run_log(events).where(F.col("duracao_seg").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    log = materialize(run_log(events).where(F.col("duracao_seg").isNotNull()))
     med = exact_lower_quantile(log, "task", "duracao_seg", 0.5).withColumnRenamed("quantile", "median_seg")
     return log.join(med, "task").where(F.col("duracao_seg") > F.lit(factor) * F.col("median_seg")).select(
         "run_id", "task", "duracao_seg", "median_seg"

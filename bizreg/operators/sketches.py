@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizreg.operators import sketch_helpers
 from bizreg.operators.reports import with_age
+from bizreg.session import materialize
 
 cloudpickle.register_pickle_by_value(sketch_helpers)
 
@@ -64,9 +65,7 @@ def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.015, count
     parts = df.select(column).mapInPandas(summarize, schema)
     # The merged summaries stay distributed; only the total number of values, one
     # number carried by the NULL-item row, comes to the driver.
-    merged = parts.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    merged = materialize(parts.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")))
     total_row = merged.where(F.col("item").isNull()).select("seen").first()
     n = int(total_row["seen"]) if total_row and total_row["seen"] is not None else 0
     return merged.where(F.col("item").isNotNull() & (F.col("count") > F.lit(report_share * n))).select(

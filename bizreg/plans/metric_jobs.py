@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bizreg.functions.registry import iso_timestamp
 from bizreg.operators import runlog
 from bizreg.plans.tables import table
-from bizreg.session import work_path
+from bizreg.session import materialize, work_path
 from bizreg.sources.layers import write_layer, write_report_csv
 
 
@@ -21,15 +21,20 @@ def _with_iso_times(df: DataFrame) -> DataFrame:
 
 
 def run_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten-column run log; also written as one CSV with ISO-8601 times to the microsecond."""
-    result = runlog.run_log(metric_events(spark, base_dir))
+    """The ten-column run log; also written as one CSV with ISO-8601 times to the microsecond.
+
+    The log (six rows per run) is materialized once, so the file and the
+    returned rows come from one pass over the pushes.
+    """
+    result = materialize(runlog.run_log(metric_events(spark, base_dir)))
     ordered = result.orderBy("run_id", F.array_position(F.array(*[F.lit(t) for t in runlog.STAGES]), F.col("task")))
     write_report_csv(_with_iso_times(ordered), work_path(spark, "reports", "run_log"))
     return result
 
 
 def compact_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    result = runlog.compact_run_log(metric_events(spark, base_dir))
+    """The five-column log; also written as one CSV (one pass over the pushes)."""
+    result = materialize(runlog.compact_run_log(metric_events(spark, base_dir)))
     write_report_csv(_with_iso_times(result.orderBy("run_id", "task")), work_path(spark, "reports", "compact_run_log"))
     return result
 

@@ -14,7 +14,7 @@ from bizreg.layout import DEFAULT_AS_OF
 from bizreg.operators import audits, linkage, lookups, profile, reports, similarity, sketches
 from bizreg.operators.clean import quarantine as quarantine_rows
 from bizreg.plans.tables import clean_rows, establishments, gold, table
-from bizreg.session import work_path
+from bizreg.session import materialize, work_path
 from bizreg.sources.layers import write_layer, write_report_csv, write_report_json
 
 AS_OF = DEFAULT_AS_OF
@@ -24,15 +24,19 @@ AS_OF = DEFAULT_AS_OF
 
 
 def state_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Establishments per state, largest first; also written as one CSV with header UF,count."""
-    result = reports.state_report(clean_rows(spark, base_dir))
+    """Establishments per state, largest first; also written as one CSV with header UF,count.
+
+    The report has one row per state, so it is materialized once and both the
+    file and the returned rows read that copy.
+    """
+    result = materialize(reports.state_report(clean_rows(spark, base_dir)))
     write_report_csv(result, work_path(spark, "reports", "state_report"))
     return result
 
 
 def summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The seven-line registry summary; also written as one CSV and as JSON."""
-    result = reports.summary_report(clean_rows(spark, base_dir), AS_OF)
+    """The seven-line registry summary; also written as one CSV and as JSON (one computation)."""
+    result = materialize(reports.summary_report(clean_rows(spark, base_dir), AS_OF))
     write_report_csv(result, work_path(spark, "reports", "summary_report_csv"))
     write_report_json(result, work_path(spark, "reports", "summary_report_json"))
     return result

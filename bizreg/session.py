@@ -48,6 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Computes ``df`` once into the session's reliable checkpoint folder and returns it.
+
+    Used for small results read more than once (report files plus the returned
+    rows, the parts of a summary): later reads come from the checkpoint files,
+    which survive a lost executor and cannot go stale the way a cached plan over
+    changing input files can.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 

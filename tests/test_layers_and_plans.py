@@ -69,8 +69,8 @@ def test_summary_report_scans_once(spark, sf001):
         "total_empresas", "empresas_ativas", "empresas_inativas", "idade_media_empresas", "top_10_cnae",
         "ano_com_mais_aberturas", "quantidade_aberturas_no_top_ano"]
     text = df._jdf.queryExecution().executedPlan().toString()
-    # The three parts read one cached grouping-sets aggregate.
-    assert "InMemoryRelation" in text and "Expand" in text
+    # The grouping-sets aggregate was computed once, from one scan; the three parts read its checkpoint.
+    assert "FileScan parquet" not in text and "ExistingRDD" in text
 
 
 def test_publishing_twice_replaces_tables(spark, sf001):
