@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -31,6 +32,20 @@ def test_compact_dates_lenient(spark):
     assert got == [dt.date(2012, 2, 29)] + [None] * 9
 
 
+def test_compact_dates_strict_fails_on_bad_text(spark):
+    with pytest.raises(Exception, match="CANNOT_PARSE|30"):
+        one_col(spark, ["20120229", "20230230"]).select(R.parse_compact_date("v", strict=True)).collect()
+
+
+def test_numeric_profile_edges(spark):
+    from bizreg.operators.profile import numeric_profile
+
+    df = spark.createDataFrame([(None, 5), (None, None)], "a bigint, b bigint")
+    got = {r["column_name"]: r for r in numeric_profile(df).collect()}
+    assert (got["a"]["n"], got["a"]["mean"], got["a"]["stddev"], got["a"]["min"]) == (0, None, None, None)
+    assert (got["b"]["n"], got["b"]["mean"], got["b"]["stddev"], got["b"]["max"]) == (1, 5.0, None, 5.0)
+
+
 def test_age_years_uses_whole_365_day_years(spark):
     dates = [dt.date(2012, 11, 30), dt.date(2024, 11, 28), dt.date(2024, 11, 29), dt.date(2025, 11, 29), None]
     got = [r[0] for r in one_col(spark, dates, "date").select(R.age_years("v", AS_OF)).collect()]
