@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from bizreg.functions.registry import capital_value, full_identifier
 from bizreg.layout import HEAD_OFFICE_ORDER
 
-# Lookups up to this many rows are broadcast to every task.
-LOOKUP_BROADCAST_MAX_ROWS = 2_000_000
+# Lookups up to this many rows (a few MiB of codes and names) are broadcast to every task.
+LOOKUP_BROADCAST_MAX_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:

@@ -159,14 +159,11 @@ def run_pipeline(spark: SparkSession, files: DataFrame, root: str,
         extracted["s"] = extract_bronze(files, root, spread)
         return extracted["s"].sources
 
-    clean_rows: dict[str, int] = {}
-
     def raw() -> int:
         return to_silver_raw(bronze_records(spark, root), root).rows
 
     def cleaned() -> int:
-        clean_rows["n"] = to_silver_clean(spark, root).rows
-        return clean_rows["n"]
+        return to_silver_clean(spark, root).rows
 
     def gold() -> int:
         return to_gold(spark, root, as_of).rows
