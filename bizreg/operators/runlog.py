@@ -225,6 +225,17 @@ def stage_duration_percentiles(events: DataFrame, accuracy: int = 10_000) -> Dat
     ).select("task", "runs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
+def stage_duration_by_month(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per stage and calendar month of the stage start: runs, and the approximate median and
+    95th percentile duration. Each (stage, month) keeps a bounded quantile summary, so a
+    trend over years of runs needs no window over a stage's whole history."""
+    log = run_log(events).where(F.col("duracao_seg").isNotNull() & F.col("inicio").isNotNull())
+    return log.groupBy(F.date_trunc("month", "inicio").cast("date").alias("month"), "task").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.percentile_approx("duracao_seg", [0.5, 0.95], accuracy).alias("q"),
+    ).select("month", "task", "runs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
 def exact_lower_quantile(df: DataFrame, group: str, value: str, q: float, accuracy: int = 10_000,
                          margin: float = 0.002) -> DataFrame:
     """Per group, the value at position ceil(q * n) in ascending order, exactly.

@@ -84,3 +84,7 @@ def run_log_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_metric_pushes(spark: SparkSession, base_dir: str) -> DataFrame:
     return runlog.late_metric_pushes(metric_events(spark, base_dir))
+
+
+def stage_duration_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return runlog.stage_duration_by_month(metric_events(spark, base_dir))

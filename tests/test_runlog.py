@@ -149,6 +149,19 @@ def test_exact_lower_median(spark):
         assert got[t] == xs[math.ceil(len(xs) / 2) - 1]
 
 
+def test_monthly_duration_quantiles_match_ranks(pushes):
+    rows, df = pushes
+    log = [r for r in python_run_log(rows) if r[4] is not None and r[2] is not None]
+    got = runlog.stage_duration_by_month(df).collect()
+    assert sum(r["runs"] for r in got) == len(log)
+    for r in got:
+        xs = sorted(x[4] for x in log if x[1] == r["task"] and x[2].date().replace(day=1) == r["month"])
+        assert len(xs) == r["runs"]
+        for q, v in ((0.5, r["p50"]), (0.95, r["p95"])):
+            k = math.ceil(q * len(xs))
+            assert xs[max(k - 1, 0)] == v or abs(xs.index(v) + 1 - k) <= max(1, 0.01 * len(xs))
+
+
 def test_validation_reasons(spark):
     rows = [(1, "limpar_dados", "duration", "NaN", T0), (1, "x", "duration", "1", T0),
             (1, "limpar_dados", "k", "1", T0), (1, "limpar_dados", "registros", " 3", T0),
