@@ -156,8 +156,12 @@ def test_refresh_all_runs_every_stage(spark, sf001):
     counts = [r["registros_processados"] for r in log]
     assert counts[2] == counts[3] == counts[4] == counts[5] and counts[1] >= counts[2]
     assert all(r["duracao_seg"] >= 0 for r in log)
+    gold_path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "bizreg", "layers", "refresh_all", "gold")
+    first_gold = rows_of(spark.read.parquet(gold_path))
     again = layer_jobs.refresh_all(spark, sf001).collect()
     assert [r["registros_processados"] for r in again] == counts
+    assert rows_of(spark.read.parquet(gold_path)) == first_gold
+    assert spark.table("gold").count() == len(first_gold)
 
 
 def test_refresh_from_a_landing_folder(spark, sf001, tmp_path):
