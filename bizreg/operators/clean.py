@@ -1,8 +1,8 @@
 """Cleaning: name the positional columns, drop unplaceable rows, fill defaults.
 
-Only NULL counts as missing: empty and blank strings are kept, as the
-registry's own cleaning keeps them. The drop is written with ``isNotNull`` so
-that it is pushed down to the Parquet scan.
+Only NULL counts as missing: empty and blank strings are data and are kept
+unchanged. The drop is written with ``isNotNull`` so that it is pushed down to
+the Parquet scan.
 """
 
 from __future__ import annotations
