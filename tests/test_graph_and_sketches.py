@@ -47,6 +47,37 @@ def test_components_match_union_find(spark):
     assert sizes["c000"] == 61 and sizes["h000"] == 200 and sizes["solo"] == 1
 
 
+def test_contact_clusters_on_odd_tables_match_union_find(spark, odd):
+    import re
+
+    import duckdb
+
+    from bizreg.plans import registry_jobs
+
+    rows = duckdb.sql(
+        f"""SELECT concat_ws('', CNPJ_BASICO, CNPJ_ORDEM, CNPJ_DV) AS id, lower(trim(CORREIO_ELETRONICO)) AS email,
+                   DDD_1, TELEFONE_1
+            FROM read_parquet('{odd}/establishments.parquet')
+            WHERE CNPJ_BASICO IS NOT NULL AND UF IS NOT NULL AND MUNICIPIO IS NOT NULL"""
+    ).fetchall()
+    pairs = []
+    for ident, email, ddd, tel in rows:
+        if len(ident) != 14:
+            continue
+        if email is not None and re.fullmatch(r"[^@\s]+@[^@\s]+", email):
+            pairs.append((ident, "e:" + email))
+        if ddd and tel and ddd.isascii() and tel.isascii() and ddd.isdigit() and tel.isdigit():
+            pairs.append((ident, "p:" + ddd + tel))
+    labels = union_find(pairs)
+    sizes = {}
+    for m, c in labels.items():
+        sizes[c] = sizes.get(c, 0) + 1
+    expected = {m: (c, sizes[c]) for m, c in labels.items() if sizes[c] >= 2}
+    got = {r["CNPJ_COMPLETO"]: (r["cluster_id"], r["cluster_size"])
+           for r in registry_jobs.contact_clusters(spark, odd).collect()}
+    assert got == expected
+
+
 def test_heavy_hitters_bounds_on_skewed_column(spark):
     rng = random.Random(2)
     values = ["hot"] * 3000 + ["warm"] * 400 + ["edge"] * 150 + [f"v{rng.randrange(4000)}" for _ in range(6000)]
@@ -77,6 +108,35 @@ def test_near_duplicate_names_group_near_copies_only(spark):
     assert "FARMACIA CENTRAL" not in got and "OFICINA DO ZE" not in got and "LOJA X" not in got
 
 
+def test_approximate_jobs_on_odd_tables(spark, odd):
+    import math
+
+    import duckdb
+
+    from bizreg.plans import registry_jobs
+
+    clean = (f"FROM read_parquet('{odd}/establishments.parquet') "
+             "WHERE CNPJ_BASICO IS NOT NULL AND UF IS NOT NULL AND MUNICIPIO IS NOT NULL")
+    exact = dict(duckdb.sql(f"SELECT CNAE_FISCAL_PRINCIPAL, count(*) {clean} AND CNAE_FISCAL_PRINCIPAL IS NOT NULL "
+                            "GROUP BY 1").fetchall())
+    n = sum(exact.values())
+    got = {r[0]: r[1] for r in registry_jobs.approx_top_activities(spark, odd).collect()}
+    assert all(c in got for c, f in exact.items() if f > 0.02 * n)
+    assert all(exact[c] >= 0.01 * n and abs(v - exact[c]) <= 0.005 * n for c, v in got.items())
+    distinct = duckdb.sql(f"SELECT count(DISTINCT CNPJ_BASICO) {clean}").fetchall()[0][0]
+    est = registry_jobs.approx_distinct_companies(spark, odd).first()[0]
+    assert abs(est - distinct) / distinct < 0.02
+    ages = sorted(a for (a,) in duckdb.sql(
+        f"SELECT CAST(floor(date_diff('day', CAST(try_strptime(DATA_INICIO_ATIVIDADE, '%Y%m%d') AS DATE), "
+        f"DATE '2025-11-28') / 365.0) AS BIGINT) AS a {clean} AND regexp_full_match(DATA_INICIO_ATIVIDADE, '[0-9]{{8}}')"
+    ).fetchall() if a is not None)
+    q = registry_jobs.approx_age_quartiles(spark, odd).first()
+    for p, v in zip((0.25, 0.5, 0.75), q):
+        k = math.ceil(p * len(ages))
+        first, last = ages.index(v) + 1, len(ages) - ages[::-1].index(v)
+        assert first - 0.01 * len(ages) <= k <= last + 0.01 * len(ages)
+
+
 def test_approx_distinct_within_two_percent(spark):
     df = spark.range(0, 50_000).select((F.col("id") % 20_000).cast("string").alias("v"))
     est = approx_distinct(df, "v").first()[0]
