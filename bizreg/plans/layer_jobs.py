@@ -61,12 +61,17 @@ def stage_observation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_layers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publishes silver_raw, silver_clean and gold as SQL tables; returns their row counts."""
+    """Publishes silver_raw, silver_clean and gold as SQL tables; returns their row counts.
+
+    The tables' files live under the shared work folder, so any later session can
+    replace them even when its catalog has never seen them.
+    """
     raw = establishments(spark, base_dir)
     cleaned = clean(raw)
     return publish_tables(
         spark,
         {"silver_raw": raw, "silver_clean": cleaned, "gold": enrich(cleaned, AS_OF)},
+        location=_layers_root(spark, "published_tables"),
     )
 
 

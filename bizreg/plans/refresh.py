@@ -122,7 +122,7 @@ def publish(spark: SparkSession, root: str, with_bronze: bool = True, database:
         layers["bronze"] = infer_column_types(positional)
     for name in (LAYER_SILVER_RAW, LAYER_SILVER_CLEAN, LAYER_GOLD):
         layers[name] = spark.read.parquet(layer_path(root, name))
-    return publish_tables(spark, layers, database=database, jdbc_url=jdbc_url)
+    return publish_tables(spark, layers, database=database, jdbc_url=jdbc_url, location=layer_path(root, "tables"))
 
 
 RUN_LOG_SCHEMA = T.StructType([

@@ -78,11 +78,15 @@ def write_report_json(df: DataFrame, path: str) -> None:
 
 
 def publish_tables(spark: SparkSession, layers: Mapping[str, DataFrame], database: str | None = None,
-                   jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None) -> DataFrame:
+                   jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None,
+                   location: str | None = None) -> DataFrame:
     """Replaces one SQL table per layer and reports each table's row count as read back.
 
     Tables go to the session catalog (optionally a database), or over JDBC when
-    a URL is given. Each write overwrites, so publishing twice never doubles rows.
+    a URL is given. With ``location`` each table's files live in
+    ``location/<table>`` (an external table), so a later session whose catalog
+    does not know the table can still replace it. Each write overwrites, so
+    publishing twice never doubles rows.
     """
     names = []
     for name, df in layers.items():
@@ -90,7 +94,10 @@ def publish_tables(spark: SparkSession, layers: Mapping[str, DataFrame], databas
             df.write.jdbc(jdbc_url, name, mode="overwrite", properties=dict(jdbc_properties or {}))
         else:
             full = f"{database}.{name}" if database else name
-            df.write.mode("overwrite").format("parquet").saveAsTable(full)
+            writer = df.write.mode("overwrite").format("parquet")
+            if location:
+                writer = writer.option("path", layer_path(location, name))
+            writer.saveAsTable(full)
         names.append(name)
     counts = None
     for name in names:

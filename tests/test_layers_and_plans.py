@@ -80,6 +80,14 @@ def test_publishing_twice_replaces_tables(spark, sf001):
     assert first["silver_clean"] == first["gold"] and first["silver_raw"] == 1400
 
 
+def test_publishing_again_after_the_catalog_forgot_the_tables(spark, sf001):
+    layer_jobs.publish_layers(spark, sf001).collect()
+    for name in ("silver_raw", "silver_clean", "gold"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    got = {r["table_name"]: r["row_count"] for r in layer_jobs.publish_layers(spark, sf001).collect()}
+    assert got == {"silver_raw": 1400, "silver_clean": got["gold"], "gold": got["silver_clean"]}
+
+
 def test_publish_tables_reports_counts(spark):
     df = spark.range(5).withColumnRenamed("id", "x")
     got = publish_tables(spark, {"tiny_table": df}).collect()
