@@ -16,8 +16,11 @@ with the length itself. The first two steps are map-side-combined aggregates,
 so a key shared by a third of all members is reduced in every task before it
 is shuffled, and no pair of members is ever materialised: the work per round
 is linear in the pairs. The key-to-member join carries one label row per key
-against all of that key's pairs, the shape Spark's adaptive skew-join handling
-splits across tasks. Labels are checkpointed each round to the session's
+against all of that key's pairs: keys holding a large share of the pairs are
+found once (they are provably few) and their labels are broadcast to their
+pairs where those pairs already sit, so a hot key is never shuffled whole into
+one task; other keys join by shuffle, where adaptive execution can still split
+a skewed partition. Labels are checkpointed each round to the session's
 reliable checkpoint folder, which bounds the lineage and lets a lost executor
 cost one round, not the whole job.
 """
@@ -30,10 +33,27 @@ from pyspark.sql import functions as F
 from bizreg.session import checkpoint_root
 
 
+def hot_keys(p: DataFrame, hot_share: float, hot_min: int) -> DataFrame:
+    """Keys holding more than ``hot_share`` of all pairs (and over ``hot_min`` of them).
+
+    There can be at most ``1 / hot_share`` such keys, which bounds the table that
+    is broadcast for them.
+    """
+    total = p.count()
+    limit = max(int(total * hot_share), hot_min)
+    degrees = p.groupBy("k").agg(F.count(F.lit(1)).alias("_d"))
+    return degrees.where(F.col("_d") > limit).select("k").checkpoint()
+
+
 def connected_components(pairs: DataFrame, member: str = "member", key: str = "key",
-                         max_rounds: int | None = None) -> DataFrame:
+                         max_rounds: int | None = None, hot_share: float = 1e-4,
+                         hot_min: int = 10_000) -> DataFrame:
     """(member, component) for every member of ``pairs``; component is the smallest member.
 
+    Keys shared by more than ``hot_share`` of all pairs are split off once: their
+    pairs take each round's key labels through a broadcast of the (provably few)
+    hot keys' labels, so no task receives a hot key's pairs whole through a
+    shuffle; every other key uses an ordinary shuffle join.
     ``max_rounds`` only guards against runaway jobs: reaching it raises rather
     than returning labels that have not converged.
     """
@@ -41,17 +61,23 @@ def connected_components(pairs: DataFrame, member: str = "member", key: str = "k
     p = pairs.select(F.col(member).alias("m"), F.col(key).alias("k")).where(
         F.col("m").isNotNull() & F.col("k").isNotNull()
     ).distinct().checkpoint()
+    hot = hot_keys(p, hot_share, hot_min)
+    split = hot.limit(1).count() > 0
+    if split:
+        p_hot = p.join(F.broadcast(hot), "k", "left_semi").checkpoint()
+        p_cold = p.join(F.broadcast(hot), "k", "left_anti").checkpoint()
     labels = p.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
     rounds = 0
     while True:
         rounds += 1
         with_label = p.join(labels, "m")
         key_label = with_label.groupBy("k").agg(F.min("label").alias("klabel"))
-        fresh = (
-            p.join(key_label, "k")
-            .groupBy("m")
-            .agg(F.min("klabel").alias("label"))
-        )
+        if split:
+            hot_labels = key_label.join(F.broadcast(hot), "k", "left_semi")
+            labelled = p_cold.join(key_label, "k").unionByName(p_hot.join(F.broadcast(hot_labels), "k"))
+        else:
+            labelled = p.join(key_label, "k")
+        fresh = labelled.groupBy("m").agg(F.min("klabel").alias("label"))
         merged = fresh.join(labels.withColumnRenamed("label", "old"), "m").select(
             "m", F.least("label", "old").alias("label"), "old"
         )

@@ -41,8 +41,12 @@ def test_components_match_union_find(spark):
     pairs += [(f"h{i:03d}", "hot") for i in range(200)]
     pairs += [("solo", "alone")]
     df = spark.createDataFrame(pairs, "member string, key string")
+    expected = union_find(pairs)
     got = {r["member"]: r["component"] for r in connected_components(df).collect()}
-    assert got == union_find(pairs)
+    assert got == expected
+    # The same with the hot key split off and joined by broadcast.
+    split = {r["member"]: r["component"] for r in connected_components(df, hot_share=0.1, hot_min=1).collect()}
+    assert split == expected
     sizes = {r["member"]: r["component_size"] for r in component_sizes(connected_components(df)).collect()}
     assert sizes["c000"] == 61 and sizes["h000"] == 200 and sizes["solo"] == 1
 
