@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizreg.layout import ESTABLISHMENT_COLUMNS, LANDING_DELIMITER, LANDING_ENCODING
+from bizreg.session import materialize
 from bizreg.sources import records
 from bizreg.sources.records import META_COLUMNS, expand_file
 
@@ -181,11 +182,13 @@ def bronze_inferred_table(files: DataFrame, width: int = len(ESTABLISHMENT_COLUM
     """The landed records as a positional table (_c0, _c1, ...) with inferred column types.
 
     Leading zeros of codes are lost wherever a column reads as numbers, as in any
-    type-inferring CSV reader; the named silver layers keep them as text.
+    type-inferring CSV reader; the named silver layers keep them as text. The
+    records are materialized once, so inference and output do not both expand
+    the archives.
     """
     expanded = landed_records(expand_landing(files, spread=spread))
     positional = expanded.select(*[F.col(n).alias(f"_c{i}") for i, n in enumerate(ESTABLISHMENT_COLUMNS[:width])])
-    return infer_column_types(positional)
+    return infer_column_types(materialize(positional))
 
 
 __all__ = [
