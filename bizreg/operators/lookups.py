@@ -105,6 +105,26 @@ def legal_nature_by_activity(clean_rows: DataFrame, companies: DataFrame, activi
     return joined.groupBy("NATUREZA_JURIDICA", "section").agg(F.sum("n").cast("bigint").alias("establishments"))
 
 
+def company_footprint(clean_rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per company base used by clean rows: its legal name, size and capital (NULL without a
+    company row) with its distinct establishments, branches and states.
+
+    The establishment side is reduced to one row per base before the join, so a
+    chain with thousands of branches reaches the join as one row.
+    """
+    order = F.col("CNPJ_ORDEM")
+    per_base = clean_rows.groupBy("CNPJ_BASICO").agg(
+        F.count_distinct(order).alias("establishments"),
+        F.count_distinct(F.when(F.col("IDENTIFICADOR_MATRIZ_FILIAL") == F.lit("2"), order)).alias("branches"),
+        F.count_distinct("UF").alias("states"),
+    )
+    comp = distinct_companies(companies, "RAZAO_SOCIAL", "PORTE_EMPRESA", "CAPITAL_SOCIAL")
+    return per_base.join(comp, "CNPJ_BASICO", "left").select(
+        "CNPJ_BASICO", "RAZAO_SOCIAL", "PORTE_EMPRESA", capital_value("CAPITAL_SOCIAL").alias("capital"),
+        "establishments", "branches", "states",
+    )
+
+
 def unknown_activity_codes(clean_rows: DataFrame, activity_codes: DataFrame) -> DataFrame:
     counts = (
         clean_rows.where(F.col("CNAE_FISCAL_PRINCIPAL").isNotNull())
