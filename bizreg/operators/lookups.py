@@ -15,7 +15,7 @@ Design for scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizreg.functions.registry import capital_value, full_identifier
@@ -125,6 +125,24 @@ def company_footprint(clean_rows: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def activity_mix_by_municipality(clean_rows: DataFrame, activity_codes: DataFrame) -> DataFrame:
+    """Per (state, municipality, activity section): establishments and the section's share of
+    the municipality. Codes the lookup does not know form a NULL section.
+
+    Rows are counted per (state, municipality, section) first; the share's window
+    then spans one municipality's sections (a few dozen rows), never its establishments.
+    """
+    sections = bounded_broadcast(activity_codes.select(F.col("code").alias("CNAE_FISCAL_PRINCIPAL"), "section"))
+    counts = (
+        clean_rows.select("UF", "MUNICIPIO", "CNAE_FISCAL_PRINCIPAL")
+        .join(sections, "CNAE_FISCAL_PRINCIPAL", "left")
+        .groupBy("UF", "MUNICIPIO", "section")
+        .agg(F.count(F.lit(1)).alias("establishments"))
+    )
+    total = F.sum("establishments").over(Window.partitionBy("UF", "MUNICIPIO"))
+    return counts.withColumn("share", F.col("establishments") / total)
+
+
 def unknown_activity_codes(clean_rows: DataFrame, activity_codes: DataFrame) -> DataFrame:
     counts = (
         clean_rows.where(F.col("CNAE_FISCAL_PRINCIPAL").isNotNull())

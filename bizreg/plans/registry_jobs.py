@@ -230,6 +230,10 @@ def counts_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.counts_by_municipality(clean_rows(spark, base_dir), table(spark, base_dir, "municipalities"))
 
 
+def activity_mix_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.activity_mix_by_municipality(clean_rows(spark, base_dir), table(spark, base_dir, "activity_codes"))
+
+
 def company_footprint(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.company_footprint(clean_rows(spark, base_dir), table(spark, base_dir, "companies"))
 
