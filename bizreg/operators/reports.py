@@ -262,6 +262,26 @@ def branches_per_company(df: DataFrame) -> DataFrame:
     )
 
 
+def cohort_time_to_closure(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per opening year: closed establishments with a readable closure date, and the approximate
+    median and quartiles of the years (days / 365) from opening to closure.
+
+    Quantiles come from bounded per-year summaries, so a large cohort is never
+    sorted whole in one task; negative spans (closure before opening) are kept.
+    """
+    df = with_age(df)
+    closed_on = parse_compact_date("DATA_SITUACAO_CADASTRAL")
+    years = F.datediff(closed_on, F.col("DATA_ABERTURA")) / F.lit(365.0)
+    rows = df.where((F.col("SITUACAO_CADASTRAL") == F.lit(CLOSED_STATUS)) & F.col("DATA_ABERTURA").isNotNull()).select(
+        F.year("DATA_ABERTURA").cast("int").alias("year"), years.alias("years")
+    ).where(F.col("years").isNotNull())
+    q = F.percentile_approx("years", [0.25, 0.5, 0.75], accuracy)
+    return rows.groupBy("year").agg(F.count(F.lit(1)).alias("closed"), q.alias("q")).select(
+        "year", "closed", F.col("q")[0].alias("q25_years"), F.col("q")[1].alias("median_years"),
+        F.col("q")[2].alias("q75_years"),
+    )
+
+
 def cohort_survival(df: DataFrame) -> DataFrame:
     """Per opening year: establishments opened, still active, closed, and the closed share.
 

@@ -230,6 +230,10 @@ def counts_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.counts_by_municipality(clean_rows(spark, base_dir), table(spark, base_dir, "municipalities"))
 
 
+def cohort_time_to_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.cohort_time_to_closure(clean_rows(spark, base_dir))
+
+
 def activity_mix_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.activity_mix_by_municipality(clean_rows(spark, base_dir), table(spark, base_dir, "activity_codes"))
 

@@ -141,6 +141,35 @@ def test_approximate_jobs_on_odd_tables(spark, odd):
         assert first - 0.01 * len(ages) <= k <= last + 0.01 * len(ages)
 
 
+def test_cohort_time_to_closure_matches_exact_ranks(spark, odd):
+    import math
+
+    import duckdb
+
+    from bizreg.plans import registry_jobs
+
+    rows = duckdb.sql(
+        f"""WITH c AS (SELECT * FROM read_parquet('{odd}/establishments.parquet')
+                      WHERE CNPJ_BASICO IS NOT NULL AND UF IS NOT NULL AND MUNICIPIO IS NOT NULL
+                        AND SITUACAO_CADASTRAL = '08'
+                        AND regexp_full_match(DATA_INICIO_ATIVIDADE, '[0-9]{{8}}')
+                        AND regexp_full_match(DATA_SITUACAO_CADASTRAL, '[0-9]{{8}}')),
+               d AS (SELECT CAST(try_strptime(DATA_INICIO_ATIVIDADE, '%Y%m%d') AS DATE) AS o,
+                            CAST(try_strptime(DATA_SITUACAO_CADASTRAL, '%Y%m%d') AS DATE) AS e FROM c)
+            SELECT year(o), date_diff('day', o, e) / 365.0 FROM d WHERE o IS NOT NULL AND e IS NOT NULL"""
+    ).fetchall()
+    by_year = {}
+    for y, v in rows:
+        by_year.setdefault(y, []).append(v)
+    got = registry_jobs.cohort_time_to_closure(spark, odd).collect()
+    assert {r["year"]: r["closed"] for r in got} == {y: len(v) for y, v in by_year.items()}
+    for r in got:
+        xs = sorted(by_year[r["year"]])
+        k = math.ceil(0.5 * len(xs))
+        pos = [i + 1 for i, x in enumerate(xs) if abs(x - r["median_years"]) < 1e-9]
+        assert pos and min(abs(p - k) for p in pos) <= max(1, 0.01 * len(xs))
+
+
 def test_approx_distinct_within_two_percent(spark):
     df = spark.range(0, 50_000).select((F.col("id") % 20_000).cast("string").alias("v"))
     est = approx_distinct(df, "v").first()[0]
