@@ -53,6 +53,38 @@ def test_duration_throughput_and_resource_helpers(spark):
     assert out[0]["cpu_percent"] == 2.5 and out[1]["cpu_percent"] == -2.0
 
 
+def _single_file(folder, suffix):
+    import os
+
+    names = [n for n in os.listdir(folder) if n.endswith(suffix)]
+    assert len(names) == 1, names
+    return os.path.join(folder, names[0])
+
+
+def test_report_files_have_their_headers_and_order(spark, sf001):
+    import json
+    import os
+
+    from bizreg.plans import metric_jobs, registry_jobs
+
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), "bizreg", "reports")
+    states = registry_jobs.state_report(spark, sf001).collect()
+    lines = open(_single_file(os.path.join(root, "state_report"), ".csv"), encoding="utf-8").read().splitlines()
+    assert lines[0] == "UF,count" and len(lines) == len(states) + 1
+    counts = [int(line.rsplit(",", 1)[1]) for line in lines[1:]]
+    assert counts == sorted(counts, reverse=True)
+    summary = registry_jobs.summary_report(spark, sf001).collect()
+    lines = open(_single_file(os.path.join(root, "summary_report_csv"), ".csv"), encoding="utf-8").read().splitlines()
+    assert lines[0] == "estatistica,valor" and [line.split(",", 1)[0] for line in lines[1:]] == [
+        r["estatistica"] for r in summary]
+    records = [json.loads(x) for x in open(_single_file(os.path.join(root, "summary_report_json"), ".json"))]
+    assert [r["estatistica"] for r in records] == [r["estatistica"] for r in summary]
+    metric_jobs.run_log(spark, sf001).collect()
+    lines = open(_single_file(os.path.join(root, "run_log"), ".csv"), encoding="utf-8").read().splitlines()
+    assert lines[0].startswith("run_id,task,inicio,fim,")
+    assert any("T" in line.split(",")[2] and len(line.split(",")[2]) == 26 for line in lines[1:])
+
+
 def test_landing_inventory_ignores_other_files(spark):
     rows = [("landing/zip/a.zip", dt.datetime(2025, 12, 1), 10, bytearray(b"x")),
             ("landing/csv/b.csv", dt.datetime(2025, 12, 2), 20, bytearray(b"y")),
