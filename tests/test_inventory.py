@@ -85,6 +85,25 @@ def test_report_files_have_their_headers_and_order(spark, sf001):
     assert any("T" in line.split(",")[2] and len(line.split(",")[2]) == 26 for line in lines[1:])
 
 
+def test_jobs_leave_their_side_outputs(spark, sf001):
+    import os
+
+    from bizreg.plans import layer_jobs, metric_jobs, registry_jobs
+
+    layers = os.path.join(spark.conf.get("spark.checkpoint.dir"), "bizreg", "layers")
+    quarantined = registry_jobs.quarantine_dropped_rows(spark, sf001).count()
+    assert spark.read.parquet(os.path.join(layers, "quarantine")).count() == quarantined > 0
+    bad = metric_jobs.metric_value_validation(spark, sf001).count()
+    assert spark.read.parquet(os.path.join(layers, "metric_quarantine")).count() == bad
+    layer_jobs.extract_archives(spark, sf001).collect()
+    unreadable = spark.read.parquet(os.path.join(layers, "extract_archives", "unreadable_archives")).collect()
+    assert sorted(r["path"].rsplit("/", 1)[-1] for r in unreadable) == ["Estabelecimentos_p00_parcial.zip",
+                                                                        "vazio_p00.zip"]
+    layer_jobs.ingest_silver_raw(spark, sf001).collect()
+    report = spark.read.parquet(os.path.join(layers, "ingest_silver_raw", "extract_report")).first()
+    assert report["unreadable_archives"] == 2 and report["records"] == 60 and report["malformed_records"] >= 1
+
+
 def test_landing_inventory_ignores_other_files(spark):
     rows = [("landing/zip/a.zip", dt.datetime(2025, 12, 1), 10, bytearray(b"x")),
             ("landing/csv/b.csv", dt.datetime(2025, 12, 2), 20, bytearray(b"y")),
