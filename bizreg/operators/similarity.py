@@ -5,10 +5,10 @@ and reduced to distinct values, so exact copies collapse first. Each distinct
 name gets a MinHash signature over its character trigrams, computed with
 built-in hash and array functions (no Python). Signatures are cut into bands;
 names sharing a band value land in the same bucket. Within a bucket every name
-is compared with the bucket's smallest name only — a star, never all pairs — and
-linked to it when their signatures agree on at least ``threshold`` of their
-positions (an estimate of trigram Jaccard similarity). Groups are the connected
-components of those links.
+is compared with two heads only, the bucket's smallest and largest name — never
+all pairs — and linked to a head when their signatures agree on at least
+``threshold`` of their positions (an estimate of trigram Jaccard similarity).
+Groups are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -70,16 +70,18 @@ def near_duplicate_names(df: DataFrame, column: str = "NOME_FANTASIA", num_hashe
             F.array(*[F.xxhash64(F.slice("sig", b * rows_per + 1, rows_per)) for b in range(bands)])
         ).alias("band", "bucket"),
     )
+    entry = F.struct(F.col("trade_name").alias("name"), F.col("sig").alias("sig"))
+    # Two heads per bucket, its smallest and largest name: each member is compared with both.
     heads = banded.groupBy("band", "bucket").agg(
-        F.min(F.struct(F.col("trade_name").alias("name"), F.col("sig").alias("sig"))).alias("head"),
-        F.count(F.lit(1)).alias("size"),
-    ).where(F.col("size") > 1)
+        F.min(entry).alias("low"), F.max(entry).alias("high"), F.count(F.lit(1)).alias("size"),
+    ).where(F.col("size") > 1).select("band", "bucket", F.explode(F.array("low", "high")).alias("head"))
     same = F.zip_with(F.col("sig"), F.col("head.sig"), lambda a, b: a == b)
     agree = F.size(F.filter(same, lambda x: x)) / F.lit(float(num_hashes))
     links = (
         banded.join(heads, ["band", "bucket"])
         .where((F.col("trade_name") != F.col("head.name")) & (agree >= F.lit(threshold)))
         .select(F.col("trade_name").alias("member"), F.col("head.name").alias("key"))
+        .distinct()
     )
     pairs = links.unionByName(links.select(F.col("key").alias("member"), "key"))
     comps = connected_components(pairs)
