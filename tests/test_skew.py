@@ -55,6 +55,14 @@ def test_join_with_a_hot_company_is_split(spark):
                 spark.conf.set(k, v)
 
 
+def test_lookups_are_broadcast_only_within_their_bound(spark):
+    small = spark.range(10).select(F.col("id").cast("string").alias("code"))
+    hinted = lookups.bounded_broadcast(small, max_rows=10)
+    assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
+    left_alone = lookups.bounded_broadcast(small, max_rows=9)
+    assert "ResolvedHint" not in left_alone._jdf.queryExecution().analyzed().toString()
+
+
 def test_hot_keys_collapse_before_the_shuffle(spark):
     est = skewed_establishments(spark)
     out = reports.count_by(est, "CNPJ_BASICO")
