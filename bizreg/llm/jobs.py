@@ -4,10 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizreg.llm.language import held_out, learn_languages, predict_language
 from bizreg.llm.near_duplicates import near_duplicate_groups
+from bizreg.llm.repeated_lines import remove_repeated_lines
 from bizreg.plans.tables import table
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its shingle count and the group of near copies it belongs to."""
     return near_duplicate_groups(table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the labelled ones."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    test = held_out(3, 1)
+    predicted = predict_language(docs, learn_languages(docs, ~test))
+    return predicted.select("doc_id", test.alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text without the passages that stand earlier in the corpus."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
