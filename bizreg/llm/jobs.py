@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bizreg.llm.benchmark_leaks import find_leaks
 from bizreg.llm.language import held_out, learn_languages, predict_language
 from bizreg.llm.near_duplicates import near_duplicate_groups
+from bizreg.llm.pieces import encode_texts
 from bizreg.llm.repeated_lines import remove_repeated_lines
 from bizreg.plans.tables import table
 
 
+def piece_model() -> str:
+    """Model file of the byte-pair pieces, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its shingle count and the group of near copies it belongs to."""
     return near_duplicate_groups(table(spark, base_dir, "documents"))
@@ -27,3 +37,17 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     """Every document's text without the passages that stand earlier in the corpus."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its piece ids and of the text they decode to."""
+    coded = encode_texts(table(spark, base_dir, "documents"), piece_model())
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the benchmark items that its text contains."""
+    leaks = find_leaks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    return leaks.select("doc_id", "items", (F.size("items") > 0).alias("leaked"))
