@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from bizreg.llm.benchmark_leaks import find_leaks
 from bizreg.llm.language import held_out, learn_languages, predict_language
 from bizreg.llm.near_duplicates import near_duplicate_groups
-from bizreg.llm.pieces import encode_texts
+from bizreg.llm.piece_counts import INNER, count_pieces
+from bizreg.llm.pieces import SPACE, encode_texts
 from bizreg.llm.repeated_lines import remove_repeated_lines
+from bizreg.llm.vector_search import top_inner_products
+from bizreg.llm.warc import read_archives, write_archives
 from bizreg.plans.tables import table
+from bizreg.session import scratch_path
 
 
 def piece_model() -> str:
@@ -20,6 +24,18 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def piece_vocabulary() -> list[str]:
+    """The model's pieces as word pieces: those after a space start words, others continue them; single characters do both."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
+              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    inner = {p for p in pieces if SPACE not in p}
+    starts = {p[1:] for p in pieces if p.startswith(SPACE) and p.strip(SPACE) == p[1:] != ""} | {p for p in inner if len(p) == 1}
+    return sorted(starts) + sorted(INNER + p for p in inner)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its shingle count and the group of near copies it belongs to."""
     return near_duplicate_groups(table(spark, base_dir, "documents"))
@@ -51,3 +67,25 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the benchmark items that its text contains."""
     leaks = find_leaks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
     return leaks.select("doc_id", "items", (F.size("items") > 0).alias("leaked"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all pages as WARC archives and returns what reading them back gives, one row per page."""
+    records = read_archives(write_archives(table(spark, base_dir, "pages"), scratch_path(spark, "warc")))
+    page = r"urn:page:(-?\d+)"
+    revisit = F.col("record_type") == "revisit"
+    return records.select(
+        F.regexp_extract("record_id", page, 1).cast("long").alias("page_id"),
+        F.when(revisit, F.col("payload_length")).otherwise(F.length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.regexp_extract("payload_digest", "sha1:(.*)", 1)).otherwise(F.sha1("payload")).alias("payload_digest"),
+        "record_type", F.when(revisit, F.regexp_extract("refers_to", page, 1).cast("long")).alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten rows with the highest inner products for every hundredth vector."""
+    return top_inner_products(table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of words and of greedy word pieces."""
+    return count_pieces(table(spark, base_dir, "documents"), piece_vocabulary())
