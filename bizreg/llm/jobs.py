@@ -13,6 +13,7 @@ from bizreg.llm.near_duplicates import near_duplicate_groups
 from bizreg.llm.piece_counts import INNER, count_pieces
 from bizreg.llm.pieces import SPACE, encode_texts
 from bizreg.llm.repeated_lines import remove_repeated_lines
+from bizreg.llm.text_scores import score_texts
 from bizreg.llm.vector_search import top_inner_products
 from bizreg.llm.warc import read_archives, write_archives
 from bizreg.plans.tables import table
@@ -89,3 +90,10 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's number of words and of greedy word pieces."""
     return count_pieces(table(spark, base_dir, "documents"), piece_vocabulary())
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from six sevenths of the documents."""
+    test = held_out(7, 2)
+    scores = score_texts(table(spark, base_dir, "documents"), ~test)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

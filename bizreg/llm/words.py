@@ -56,11 +56,8 @@ class WordHasher:
     def _grow(self, n: int) -> None:
         self._up, self._down = _powers(_BASE, n), _powers(_INVERSE, n)
 
-    def slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(first row, word hashes, bounds) for consecutive rows of ``texts``, a few MB at a time.
-
-        The words of the slice's row i are ``hashes[bounds[i]:bounds[i + 1]]``. NULL counts as empty.
-        """
+    def cuts(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(first row, bytes, bounds) for consecutive rows of ``texts``, a few MB at a time; NULL counts as empty."""
         texts = texts.cast(pa.large_string())
         if texts.null_count:
             texts = texts.fill_null("")
@@ -72,26 +69,36 @@ class WordHasher:
         row = 0
         while row < len(texts):
             last = max(row + 1, int(np.searchsorted(ends, ends[row] + _SLICE_BYTES, side="right")) - 1)
-            at = ends[row:last + 1] - ends[row]
-            hashes, starts = self._hash(raw[ends[row]:ends[last]], at)
-            yield row, hashes, np.searchsorted(starts, at)
+            yield row, raw[ends[row]:ends[last]], ends[row:last + 1] - ends[row]
             row = last
 
-    def _hash(self, raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        n = len(raw)
-        if n >= len(self._up):
-            self._grow(n + 1)
-        inside = np.zeros(n + 1, dtype=bool)
-        inside[:n] = self._is_word[raw]
+    def slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(first row, word hashes, bounds) for consecutive rows of ``texts``, a few MB at a time.
+
+        The words of the slice's row i are ``hashes[bounds[i]:bounds[i + 1]]``. NULL counts as empty.
+        """
+        for row, raw, at in self.cuts(texts):
+            starts, ends = self.spans(raw, at)
+            yield row, self.hash(raw, starts, ends), np.searchsorted(starts, at)
+
+    def spans(self, raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words of ``raw`` start and end; a text starts at each of ``at``."""
+        inside = np.zeros(len(raw) + 1, dtype=bool)
+        inside[:-1] = self._is_word[raw]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         first[at] = inside[at]  # a text starts anew, whatever ends the one before
-        starts = np.flatnonzero(first)
         after = ~inside
         after[at] = True
         after[1:] &= inside[:-1]
         after[0] = False
-        ends = np.flatnonzero(after)
+        return np.flatnonzero(first), np.flatnonzero(after)
+
+    def hash(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the words between ``starts`` and ``ends``."""
+        n = len(raw)
+        if n >= len(self._up):
+            self._grow(n + 1)
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_LOWER[raw] * self._up[:n], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self._down[starts]), starts
+        return mix((sums[ends] - sums[starts]) * self._down[starts])
