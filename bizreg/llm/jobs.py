@@ -13,6 +13,7 @@ from bizreg.llm.near_duplicates import near_duplicate_groups
 from bizreg.llm.piece_counts import INNER, count_pieces
 from bizreg.llm.pieces import SPACE, encode_texts
 from bizreg.llm.repeated_lines import remove_repeated_lines
+from bizreg.llm.secrets import KINDS, find_secrets, spans_text
 from bizreg.llm.text_scores import score_texts
 from bizreg.llm.vector_search import top_inner_products
 from bizreg.llm.warc import read_archives, write_archives
@@ -97,3 +98,12 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     test = held_out(7, 2)
     scores = score_texts(table(spark, base_dir, "documents"), ~test)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's secrets: how many each pattern finds, a digest of those, and the places of all."""
+    found = find_secrets(table(spark, base_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{KINDS[i]}") for i in range(3)]
+    return found.select("doc_id", *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
+                        spans_text(F.array_sort(F.concat("base", "added"))).alias("spans"))
