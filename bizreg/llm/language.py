@@ -13,7 +13,6 @@ the smallest hash of their id; predictions cover every text in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +30,14 @@ _CHUNK = 128
 _CHUNK_LETTERS = 1 << 21
 
 
-@lru_cache(maxsize=1)
+_TABLES: dict[str, object] = {}  # what a worker has set up
+
+
 def letter_numbers() -> np.ndarray:
     """Number of the letter vector for every code point; 0 for what isn't a letter."""
-    numbers = np.zeros(0x110000, dtype=np.int32)
+    if "letters" in _TABLES:
+        return _TABLES["letters"]
+    numbers = _TABLES["letters"] = np.zeros(0x110000, dtype=np.int32)
     for c in range(0x110000):
         x = chr(c)
         if not x.isalpha():
@@ -49,7 +52,6 @@ def letter_numbers() -> np.ndarray:
     return numbers
 
 
-@lru_cache(maxsize=1)
 def _rotated() -> tuple[np.ndarray, ...]:
     letters = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.int8), size=(LETTERS, DIMENSIONS))
     return tuple(np.roll(letters, k, axis=1) for k in (2, 1, 0))
