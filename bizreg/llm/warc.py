@@ -13,6 +13,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizreg.llm.links import stored
-from bizreg.session import local_path
 
 #: Equal payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 1000
 SPLIT_BYTES = 16 << 20
+#: Tasks that read archives; beyond as many splits, a task reads several.
+MOST_TASKS = 20_000
 _MAGIC = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."
 _PIECE = 1 << 16
@@ -32,8 +34,8 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    local = local_path(path)
-    return (fs.LocalFileSystem(), local) if local else fs.FileSystem.from_uri(path)
+    parts = urlsplit(path)
+    return (fs.LocalFileSystem(), parts.path) if parts.scheme in ("", "file") else fs.FileSystem.from_uri(path)
 
 
 def record(page_id: int, url: str | None, payload: bytes, digest: str, length: int, refers_to: int | None) -> bytes:
@@ -152,7 +154,8 @@ def read_archives(files: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    # Each split is one small row: spread them, so that each task reads its share of the bytes.
-    spread = splits.select("path", "bytes", "start").repartition(F.col("path"), F.col("start"))
+    # Each split is one small row, so Spark would gather them in a few tasks: a fixed number of partitions keeps them apart.
+    tasks = files.agg(F.coalesce(F.sum(F.ceil(F.col("bytes") / SPLIT_BYTES)), F.lit(0))).first()[0]
+    spread = splits.select("path", "bytes", "start").repartition(max(1, min(int(tasks), MOST_TASKS)), "path", "start")
     return spread.mapInArrow(read, "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
                                    "payload_length long, payload binary, complete boolean")
