@@ -5,9 +5,9 @@ time first; the source's checkpoint records which files each micro-batch
 took, so after a restart no file is skipped or read twice. Each micro-batch
 expands its files once into a bronze partition of its own, then derives the
 silver raw rows and the list of unreadable archives from it. Every partition
-is keyed by the batch id and written with dynamic partition overwrite, so
-replaying an unfinished batch after a failure replaces its own output rather
-than appending a second copy.
+is a folder of the batch's own, so replaying an unfinished batch after a
+failure replaces its own output rather than appending a second copy. Files may
+arrive with any modification time: none is too old to be taken.
 """
 
 from __future__ import annotations
@@ -17,23 +17,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bizreg.layout import ESTABLISHMENT_COLUMNS
-from bizreg.sources.landing import expand_landing
+from bizreg.sources.landing import expand_landing, expanded_schema
 
 BATCH_COLUMN = "ingest_batch"
+# Spark skips files older than this, counted from the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landing_stream(spark: SparkSession, folder_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files under ``folder_glob`` (a path or glob), as a binary-file stream, oldest first."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("latestFirst", "false").option(
+        "maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder_glob)
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path))
+def _write_partition(df: DataFrame, path: str, batch_id: int) -> str:
+    """Writes the batch's own partition folder and returns its path."""
+    folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def start_landing_ingest(files: DataFrame, root: str, checkpoint_location: str,
@@ -45,8 +50,7 @@ def start_landing_ingest(files: DataFrame, root: str, checkpoint_location: str,
     spark = files.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(expand_landing(batch), bronze, batch_id)
-        expanded = spark.read.parquet(bronze).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+        expanded = spark.read.schema(expanded_schema()).parquet(_write_partition(expand_landing(batch), bronze, batch_id))
         _write_partition(expanded.where(F.col("error").isNull()).select(*ESTABLISHMENT_COLUMNS), silver, batch_id)
         _write_partition(expanded.where(F.col("error").isNotNull()).select("path", "error"), unreadable, batch_id)
 

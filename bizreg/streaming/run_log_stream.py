@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bizreg.operators.runlog import RUN_LOG_COLUMNS, latest_by_run, stage_rows
+from bizreg.streaming.landing_stream import MAX_FILE_AGE
 
 PUSH_SCHEMA = "run_id bigint, task string, key string, value string, pushed_at timestamp_ntz"
 
 
 def read_push_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Metric pushes landing as Parquet files in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(PUSH_SCHEMA)
+    reader = spark.readStream.schema(PUSH_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -64,3 +64,21 @@ def test_landing_stream_ingests_each_file_once(spark, tmp_path):
     assert silver.columns[:3] == ["CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV"] and len(silver.columns) == 30
     unreadable = spark.read.parquet(f"{out}/unreadable_archives").collect()
     assert [r["path"].rsplit("/", 1)[-1] for r in unreadable] == ["broken.zip"]
+
+
+def test_landing_ingest_takes_old_files_and_starts_with_an_ignored_one(spark, tmp_path):
+    inbox, root, ckpt = tmp_path / "inbox", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    inbox.mkdir()
+
+    def land(name: str, content: bytes, days_ago: int) -> None:
+        (inbox / name).write_bytes(content)
+        at = dt.datetime.now().timestamp() - days_ago * 86_400
+        os.utime(inbox / name, (at, at))
+        files = landing_stream.read_landing_stream(spark, str(inbox))
+        landing_stream.start_landing_ingest(files, root, ckpt).awaitTermination()
+
+    land("notes.txt", b"nothing to read", 1)
+    assert landing_stream.read_silver_raw(spark, root).count() == 0
+    land("new.zip", made_up_zip(",".join(["1"] * 30) + "\n"), 0)
+    land("late.zip", made_up_zip(",".join(["2"] * 30) + "\n"), 30)
+    assert sorted(r["UF"] for r in landing_stream.read_silver_raw(spark, root).collect()) == ["1", "2"]
