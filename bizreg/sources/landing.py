@@ -69,13 +69,14 @@ def expanded_schema(names: Sequence[str] = ESTABLISHMENT_COLUMNS) -> T.StructTyp
 def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMNS,
                    encoding: str = LANDING_ENCODING, kinds: Sequence[str] = ("zip", "csv"),
                    spread: bool = False, batch_rows: int = EXPAND_BATCH_ROWS,
-                   carry: Sequence[str] = ()) -> DataFrame:
+                   carry: Sequence[str] = (), delimiter: str = LANDING_DELIMITER, member_pattern: str = "") -> DataFrame:
     """Every CSV record of every landed '.csv' file and of every member of every '.zip'.
 
     Output: ``path``, ``member``, ``record_no`` (1-based within the member or
     file), ``field_count`` (fields the record really had), ``error`` (set only
     on the one row emitted for an archive that cannot be opened), then the
-    layout columns as text; empty fields are NULL, nothing is trimmed.
+    layout columns as text; empty fields are NULL, nothing is trimmed. Members of
+    archives are read only where their name matches ``member_pattern``.
 
     Only ``path``, ``content`` and the ``carry`` columns (copied from the file's
     listing row onto each of its records) are read. Each file is read whole by
@@ -102,7 +103,7 @@ def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMN
         for pdf in batches:
             for i in range(len(pdf)):
                 path, content = pdf["path"].iat[i], pdf["content"].iat[i]
-                for out in expand_file(path, bytes(content), names, encoding, batch_rows):
+                for out in expand_file(path, bytes(content), names, encoding, batch_rows, delimiter, member_pattern):
                     for c in carry:
                         out[c] = pdf[c].iat[i]
                     yield out

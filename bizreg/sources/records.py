@@ -10,13 +10,19 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 
 csv.field_size_limit(1 << 30)
 
+# What opening or reading a damaged, truncated, encrypted or oddly packed archive raises.
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, IndexError, struct.error)
+
 META_COLUMNS = ("path", "member", "record_no", "field_count", "error")
 
 
@@ -51,18 +57,18 @@ def error_frame(path: str, message: str, names: Sequence[str]) -> pd.DataFrame:
 
 
 def split_records(path: str, member: str, text: io.TextIOBase, names: Sequence[str],
-                  batch_rows: int, encoding_errors: str = "strict") -> Iterator[pd.DataFrame]:
-    """Records of one CSV stream: commas outside double quotes separate fields, a quoted
-    field may hold commas, line breaks and doubled quotes. Empty fields become NULL;
-    extra fields are dropped and missing ones padded, with the true count kept."""
+                  batch_rows: int, delimiter: str = ",") -> Iterator[pd.DataFrame]:
+    """Records of one CSV stream: delimiters outside double quotes separate fields, a quoted
+    field may hold delimiters, line breaks and doubled quotes. Empty fields become NULL;
+    extra fields are dropped and missing ones padded, with the true count kept. A blank
+    line is a record with one empty field."""
     width = len(names)
     rows: list[list[str]] = []
     counts: list[int] = []
     first_no = 1
     n = 0
-    for rec in csv.reader(text, delimiter=",", quotechar='"', doublequote=True, strict=False):
-        if not rec:
-            continue
+    for rec in csv.reader(text, delimiter=delimiter, quotechar='"', doublequote=True, strict=False):
+        rec = rec or [""]
         n += 1
         counts.append(len(rec))
         rows.append(rec[:width])
@@ -75,29 +81,34 @@ def split_records(path: str, member: str, text: io.TextIOBase, names: Sequence[s
 
 
 def expand_file(path: str, content: bytes, names: Sequence[str], encoding: str,
-                batch_rows: int) -> Iterator[pd.DataFrame]:
-    """All records of one landed file; an archive that cannot be opened yields one error row."""
+                batch_rows: int, delimiter: str = ",", member_pattern: str = "") -> Iterator[pd.DataFrame]:
+    """All records of one landed file; an archive that cannot be read in full yields one error row.
+
+    Only archive members whose name matches ``member_pattern`` (a regular expression) are read.
+    """
     kind = kind_of(path)
     if kind == "csv":
         text = io.TextIOWrapper(io.BytesIO(content), encoding=encoding, newline="")
-        yield from split_records(path, path.rsplit("/", 1)[-1], text, names, batch_rows)
+        yield from split_records(path, path.rsplit("/", 1)[-1], text, names, batch_rows, delimiter)
         return
     if kind != "zip":
         return
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         broken = archive.testzip()
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as e:
+    except UNREADABLE as e:
         yield error_frame(path, f"{type(e).__name__}: {e}", names)
         return
     if broken is not None:
         yield error_frame(path, f"corrupt member {broken}", names)
         return
-    members = [i for i in archive.infolist() if not i.is_dir()]
-    if not members:
+    files = [i for i in archive.infolist() if not i.is_dir()]
+    if not files:
         yield error_frame(path, "empty archive", names)
         return
-    for info in members:
+    for info in files:
+        if not re.search(member_pattern, info.filename):
+            continue
         with archive.open(info) as raw:
             text = io.TextIOWrapper(raw, encoding=encoding, newline="")
-            yield from split_records(path, info.filename, text, names, batch_rows)
+            yield from split_records(path, info.filename, text, names, batch_rows, delimiter)
