@@ -3,12 +3,11 @@
 Names are normalised (trimmed, blanks collapsed, upper-cased, accents folded)
 and reduced to distinct values, so exact copies collapse first. Each distinct
 name gets a MinHash signature over its character trigrams, computed with
-built-in hash and array functions (no Python). Signatures are cut into bands;
-names sharing a band value land in the same bucket. Within a bucket every name
-is compared with two heads only, the bucket's smallest and largest name — never
-all pairs — and linked to a head when their signatures agree on at least
-``threshold`` of their positions (an estimate of trigram Jaccard similarity).
-Groups are the connected components of those links.
+built-in hash and array functions (no Python). Signatures are cut into bands.
+Names are near copies when they agree on a whole band, and groups are the
+connected components of names and bands, so no pair of names is ever compared.
+Longer bands are stricter: with six hashes in each of five bands, names whose
+trigrams are 90% alike meet with a chance of 96%, and those half alike with 8%.
 """
 
 from __future__ import annotations
@@ -48,8 +47,7 @@ def minhash_signatures(names: DataFrame, name: str, num_hashes: int) -> DataFram
     return mins.select(name, F.array(*[F.col(f"_h{j}") for j in range(num_hashes)]).alias("sig"))
 
 
-def near_duplicate_names(df: DataFrame, column: str = "NOME_FANTASIA", num_hashes: int = 32, bands: int = 8,
-                         threshold: float = 0.75) -> DataFrame:
+def near_duplicate_names(df: DataFrame, column: str = "NOME_FANTASIA", num_hashes: int = 30, bands: int = 5) -> DataFrame:
     """Groups of distinct normalised names that are near copies of each other.
 
     One row per name in a group of two or more names: ``group_id`` (the
@@ -63,27 +61,9 @@ def near_duplicate_names(df: DataFrame, column: str = "NOME_FANTASIA", num_hashe
         .groupBy("trade_name")
         .agg(F.count(F.lit(1)).alias("establishments"))
     )
-    signed = minhash_signatures(names, "trade_name", num_hashes).checkpoint()
-    banded = signed.select(
-        "trade_name", "sig",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows_per + 1, rows_per)) for b in range(bands)])
-        ).alias("band", "bucket"),
-    )
-    entry = F.struct(F.col("trade_name").alias("name"), F.col("sig").alias("sig"))
-    # Two heads per bucket, its smallest and largest name: each member is compared with both.
-    heads = banded.groupBy("band", "bucket").agg(
-        F.min(entry).alias("low"), F.max(entry).alias("high"), F.count(F.lit(1)).alias("size"),
-    ).where(F.col("size") > 1).select("band", "bucket", F.explode(F.array("low", "high")).alias("head"))
-    same = F.zip_with(F.col("sig"), F.col("head.sig"), lambda a, b: a == b)
-    agree = F.size(F.filter(same, lambda x: x)) / F.lit(float(num_hashes))
-    links = (
-        banded.join(heads, ["band", "bucket"])
-        .where((F.col("trade_name") != F.col("head.name")) & (agree >= F.lit(threshold)))
-        .select(F.col("trade_name").alias("member"), F.col("head.name").alias("key"))
-        .distinct()
-    )
-    pairs = links.unionByName(links.select(F.col("key").alias("member"), "key"))
+    signed = minhash_signatures(names, "trade_name", num_hashes)
+    band = F.explode(F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows_per + 1, rows_per)) for b in range(bands)]))
+    pairs = signed.select(F.col("trade_name").alias("member"), band.alias("key"))
     comps = connected_components(pairs)
     grouped = comps.join(names, comps["member"] == names["trade_name"]).select(
         F.col("component").alias("group_id"), "trade_name", "establishments"
