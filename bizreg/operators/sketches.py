@@ -3,24 +3,15 @@
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles the
 Greenwald-Khanna summaries behind ``percentile_approx``; both merge partial
 states map-side, so memory is fixed by the accuracy, not by the data. Heavy
-hitters use mergeable Misra-Gries summaries built per partition.
+hitters use the frequent-items sketch behind ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from bizreg.operators import sketch_helpers
 from bizreg.operators.reports import with_age
-from bizreg.session import materialize
-
-cloudpickle.register_pickle_by_value(sketch_helpers)
 
 
 def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 16, name: str = "distinct") -> DataFrame:
@@ -44,30 +35,14 @@ def approx_age_quartiles(df: DataFrame, as_of=None) -> DataFrame:
     return approx_quartiles(aged, "IDADE_EM_ANOS").select(*[F.col(c).cast("bigint").alias(c) for c in ("q25", "q50", "q75")])
 
 
-def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.015, counters: int = 2_000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.015, counters: int = 10_000) -> DataFrame:
     """Values holding more than ``report_share`` of the non-NULL rows, with estimated counts.
 
-    Each partition folds its values into ``counters`` Misra-Gries counters, so
-    a task keeps at most ``counters`` items whatever the data; the summaries are
-    added by one aggregate. Estimates undercount by at most n / (counters + 1),
-    so with the defaults every value above 2% of n is reported, none below 1%
-    is, and each estimate is within 0.05% of n.
+    Spark's frequent-items sketch keeps at most ``counters`` items per task and
+    merges them, so memory is fixed by the accuracy, not by the data.
     """
-    schema = T.StructType([
-        T.StructField("item", df.schema[column].dataType),
-        T.StructField("count", T.LongType()),
-        T.StructField("seen", T.LongType()),
-    ])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return sketch_helpers.summarize(batches, column, counters)
-
-    parts = df.select(column).mapInPandas(summarize, schema)
-    # The merged summaries stay distributed; only the total number of values, one
-    # number carried by the NULL-item row, comes to the driver.
-    merged = materialize(parts.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")))
-    total_row = merged.where(F.col("item").isNull()).select("seen").first()
-    n = int(total_row["seen"]) if total_row and total_row["seen"] is not None else 0
-    return merged.where(F.col("item").isNotNull() & (F.col("count") > F.lit(report_share * n))).select(
-        F.col("item").alias(column), F.col("count").cast("bigint").alias("approx_count")
-    )
+    most = int(1 / report_share) + 1
+    top = df.where(F.col(column).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{column}`, {most}, {counters})").alias("top"))
+    return top.select("n", F.inline("top")).where(F.col("count") > report_share * F.col("n")).select(
+        F.col("item").alias(column), F.col("count").cast("bigint").alias("approx_count"))
