@@ -33,9 +33,7 @@ def current_state(raw: DataFrame, as_of: _dt.date | str | None = DEFAULT_AS_OF)
     """One gold row per 14-character identity: the latest status date wins, then the
     greatest status code, then the greatest raw row (layout order, NULL lowest)."""
     rows = drop_missing(raw).withColumn("_id", full_identifier()).where(F.length("_id") == 14)
-    order = [parse_compact_date("DATA_SITUACAO_CADASTRAL"), F.col("SITUACAO_CADASTRAL")] + [
-        F.col(c) for c in ESTABLISHMENT_COLUMNS
-    ]
+    order = [parse_compact_date("DATA_SITUACAO_CADASTRAL"), F.col("SITUACAO_CADASTRAL")]  # the row itself follows
     winners = _latest_by(rows, F.col("_id"), order, ESTABLISHMENT_COLUMNS)
     return enrich(clean(winners), as_of).select(*GOLD_COLUMNS)
 

@@ -7,7 +7,7 @@ Design for scale:
   branches, or a state holding a third of the registry, reaches the join as a
   handful of rows rather than all of its raw rows.
 * The company extract repeats a base only as exact copies; it is collapsed to
-  one row per base with a map-side-combined ``distinct`` before it is joined.
+  one row per base with an aggregate whose shuffle the join reuses.
 * Lookups (activity codes, municipalities) are broadcast only after their row
   count has been checked against a bound; beyond it the planner's own join
   choice stands.
@@ -38,13 +38,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS)
 def distinct_companies(companies: DataFrame, *cols: str) -> DataFrame:
     """One row per company base.
 
-    The extract repeats a base only as an exact copy, so distinct rows over the
-    wanted columns are one per base. That is a hash aggregate with no value
-    buffers, combined map-side, so a base copied many times collapses in every
-    task before it is shuffled.
+    The extract repeats a base only as an exact copy, so any of them will do.
+    Grouping by the base alone lets a join on it reuse the aggregate's shuffle.
     """
     wanted = [c for c in cols if c != "CNPJ_BASICO"]
-    return companies.select("CNPJ_BASICO", *wanted).distinct()
+    return companies.groupBy("CNPJ_BASICO").agg(*[F.first(c).alias(c) for c in wanted])
 
 
 def establishments_with_company(clean_rows: DataFrame, companies: DataFrame) -> DataFrame:

@@ -232,4 +232,5 @@ def raw_column_profile(df: DataFrame) -> DataFrame:
         F.min(F.length(v)).cast("int").alias("min_length"),
         F.max(F.length(v)).cast("int").alias("max_length"),
     )
-    return out
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return names.join(out, "column_name", "left").fillna(0, ["nulls", "blanks", "distinct_values"])

@@ -177,12 +177,20 @@ def shortest_double_text(x: Column) -> Column:
     tries = [F.when(F.format_string(f"%.{p}g", x).cast("double") == x, F.format_string(f"%.{p}g", x))
              for p in range(1, 18)]
     text = F.coalesce(*tries)
+    text = F.when(text.contains("e"), text.try_cast("decimal(38,18)").cast("string")).otherwise(text)  # 1e+01 is 10
     # %g keeps trailing zeros after the point; drop them, and a bare point.
     plain = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+($|e)", "$1$2"), r"\.($|e)", "$1")
     whole = F.when(plain.rlike(r"^-?[0-9]+$"), F.concat(plain, F.lit(".0"))).otherwise(plain)
     return F.when(x.isNotNull(), whole)
 
 
+# The summary's lines in order, with what each holds when nothing is found.
+SUMMARY_LINES = (
+    ("total_empresas", "0"), ("empresas_ativas", "0"), ("empresas_inativas", "0"), ("idade_media_empresas", None),
+    ("top_10_cnae", "[]"), ("ano_com_mais_aberturas", None), ("quantidade_aberturas_no_top_ano", "0"),
+)
+
+
 def _line(order: int, name: str, value: Column) -> Column:
     return F.struct(F.lit(order).alias("ord"), F.lit(name).alias("estatistica"), value.alias("valor"))
 
@@ -249,7 +257,11 @@ def summary_report(df: DataFrame, as_of: _dt.date | str | None = DEFAULT_AS_OF,
             )
         )
     )
-    return head.unionByName(top_list).unionByName(peak).orderBy("ord").select("estatistica", "valor")
+    found = head.unionByName(top_list).unionByName(peak).select("ord", "valor")
+    # Every line is there even when the table is empty or has no readable date.
+    lines = df.sparkSession.range(1).select(F.inline(F.array(*[_line(i + 1, n, F.lit(v).cast("string")) for i, (n, v) in enumerate(SUMMARY_LINES)])))
+    lines = lines.withColumnRenamed("valor", "none").join(found, "ord", "left")
+    return lines.orderBy("ord").select("estatistica", F.coalesce("valor", "none").alias("valor"))
 
 
 def branches_per_company(df: DataFrame) -> DataFrame:

@@ -115,8 +115,15 @@ def run_log(events: DataFrame) -> DataFrame:
     return run_stage_table(events).select(*RUN_LOG_COLUMNS)
 
 
+def reported_stages(events: DataFrame, *fields: str) -> DataFrame:
+    """One row per (run, task) with any push, whatever the task, and the wanted run-log fields."""
+    keys = dict(RUN_LOG_FIELDS)
+    return latest_pushes(events).groupBy("run_id", "task").agg(
+        *[F.max(F.when(F.col("key") == keys[f], _typed(keys[f], F.col("value")))).alias(f) for f in fields])
+
+
 def stage_durations(events: DataFrame) -> DataFrame:
-    t = run_stage_table(events)
+    t = reported_stages(events, "inicio", "fim")
     return t.where(F.col("inicio").isNotNull() & F.col("fim").isNotNull()).select(
         "run_id", "task", seconds_between(F.col("inicio"), F.col("fim")).alias("seconds")
     )
@@ -128,7 +135,7 @@ def throughput(rows: Column, seconds: Column) -> Column:
 
 
 def stage_throughput(events: DataFrame) -> DataFrame:
-    t = run_stage_table(events).where(F.col("pushes") > 0)
+    t = reported_stages(events, "inicio", "fim", "registros_processados")
     secs = seconds_between(F.col("inicio"), F.col("fim"))
     return t.select(
         "run_id", "task", F.col("registros_processados").alias("rows"), secs.alias("seconds")
@@ -284,7 +291,7 @@ def slow_stage_runs(events: DataFrame, factor: float = 3.0) -> DataFrame:
 def late_metric_pushes(events: DataFrame, lateness_seconds: int = 600) -> DataFrame:
     """Per stage: pushes whose stage has a readable end, how many came over the lateness
     bound after it, and the longest such delay in seconds."""
-    ends = run_stage_table(events).where(F.col("fim").isNotNull()).select("run_id", "task", "fim")
+    ends = reported_stages(events, "fim").where(F.col("fim").isNotNull())
     joined = events.select("run_id", "task", F.col("pushed_at").cast("timestamp_ntz").alias("pushed_at")).join(
         ends, ["run_id", "task"]
     )

@@ -30,21 +30,26 @@ def _layers_root(spark: SparkSession, job: str) -> str:
     return work_path(spark, "layers", job)
 
 
+def _write_reported(spark: SparkSession, df: DataFrame, root: str, layer: str) -> DataFrame:
+    """Writes a layer and, beside it, a one-row report of the rows written; returns the layer read back."""
+    stats = write_layer(df, root, layer)
+    spark.createDataFrame([(layer, stats.rows)], "layer string, rows bigint").write.mode("overwrite").parquet(layer_path(root, f"{layer}_report"))
+    return spark.read.parquet(layer_path(root, layer))
+
+
 # --- layers from the establishment extract -----------------------------------------------------
 
 
 def clean_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the silver clean layer from the extract taken as silver raw; returns it read back."""
     root = _layers_root(spark, "clean_silver")
-    write_layer(clean(establishments(spark, base_dir)), root, refresh.LAYER_SILVER_CLEAN)
-    return spark.read.parquet(layer_path(root, refresh.LAYER_SILVER_CLEAN))
+    return _write_reported(spark, clean(establishments(spark, base_dir)), root, refresh.LAYER_SILVER_CLEAN)
 
 
 def enrich_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the gold layer (clean rows plus the four derived columns); returns it read back."""
     root = _layers_root(spark, "enrich_gold")
-    write_layer(enrich(clean(establishments(spark, base_dir)), AS_OF), root, refresh.LAYER_GOLD)
-    return spark.read.parquet(layer_path(root, refresh.LAYER_GOLD))
+    return _write_reported(spark, enrich(clean(establishments(spark, base_dir)), AS_OF), root, refresh.LAYER_GOLD)
 
 
 def stage_observation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,8 +11,6 @@ ROOT = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-TABLES = ["establishments", "companies", "metric_events", "activity_codes", "municipalities", "landing_files"]
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -119,7 +119,9 @@ def test_durations_throughput_and_compact_log(pushes):
     for r in runlog.stage_durations(df).collect():
         start, end = log[(r["run_id"], r["task"])][2:4]
         assert r["seconds"] == pytest.approx((end - start).total_seconds(), abs=1e-9)
-    for r in runlog.stage_throughput(df).collect():
+    rates = runlog.stage_throughput(df).collect()
+    assert [tuple(r)[2:] for r in rates if r["task"] == "unknown_task"] == [(None, None, None)]  # any task with a push has a row
+    for r in (r for r in rates if r["task"] != "unknown_task"):
         n = log[(r["run_id"], r["task"])][7]
         assert r["rows"] == n
         secs = r["seconds"]
