@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Distinct words remembered between texts; beyond that the memory starts anew.
 REMEMBERED_WORDS = 200_000
-_SLICE_CHARS = 2 << 20
+_SLICE_CHARS = 1 << 20
 _NONE = np.int64(1 << 40)
 
 

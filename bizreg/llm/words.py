@@ -19,7 +19,7 @@ NOT_ALPHANUMERIC = bytes(c for c in range(128) if not chr(c).isalnum())
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 _LOWER[ord("A"):ord("Z") + 1] += np.uint64(32)
 
