@@ -22,7 +22,7 @@ from bizreg.operators.clean import clean, drop_missing
 from bizreg.operators.enrich import enrich
 
 
-def _latest_by(df: DataFrame, key: Column, order: Sequence[Column], payload: Sequence[str]) -> DataFrame:
+def latest_by(df: DataFrame, key: Column, order: Sequence[Column], payload: Sequence[str]) -> DataFrame:
     """Per key, the payload columns of the row with the greatest ``order`` tuple."""
     best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                           *[F.col(c).alias(c) for c in payload])).alias("_best")
@@ -34,7 +34,7 @@ def current_state(raw: DataFrame, as_of: _dt.date | str | None = DEFAULT_AS_OF)
     greatest status code, then the greatest raw row (layout order, NULL lowest)."""
     rows = drop_missing(raw).withColumn("_id", full_identifier()).where(F.length("_id") == 14)
     order = [parse_compact_date("DATA_SITUACAO_CADASTRAL"), F.col("SITUACAO_CADASTRAL")]  # the row itself follows
-    winners = _latest_by(rows, F.col("_id"), order, ESTABLISHMENT_COLUMNS)
+    winners = latest_by(rows, F.col("_id"), order, ESTABLISHMENT_COLUMNS)
     return enrich(clean(winners), as_of).select(*GOLD_COLUMNS)
 
 
@@ -59,7 +59,7 @@ def upsert_rows(new_records: DataFrame, as_of: _dt.date | str | None = DEFAULT_A
     """The one winning gold row per identity among newly landed records."""
     fresh = drop_missing(new_records).withColumn("_id", full_identifier())
     order = [parse_compact_date("DATA_SITUACAO_CADASTRAL")] + [F.col(c) for c in order_columns]
-    winners = _latest_by(fresh, F.col("_id"), order, ESTABLISHMENT_COLUMNS)
+    winners = latest_by(fresh, F.col("_id"), order, ESTABLISHMENT_COLUMNS)
     return enrich(clean(winners), as_of).select(*GOLD_COLUMNS)
 
 

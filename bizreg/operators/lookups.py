@@ -171,3 +171,47 @@ def counts_by_municipality(clean_rows: DataFrame, municipalities: DataFrame) ->
         municipalities.select(F.col("uf").alias("UF"), F.col("code").alias("MUNICIPIO"), "name")
     )
     return counts.join(names, ["UF", "MUNICIPIO"], "left").select("UF", "MUNICIPIO", "name", "count")
+
+
+def company_documents(current: DataFrame, companies: DataFrame, activity_codes: DataFrame,
+                      municipalities: DataFrame) -> DataFrame:
+    """One nested document per company: its own fields and all its establishments with readable names.
+
+    ``current`` holds one gold row per establishment. Companies without establishments have an
+    empty list; establishments without a company row have a document with NULL company fields.
+    A list is bounded by the 4-digit establishment numbers and check digits under one base.
+    """
+    activities = activity_codes.select(F.col("code").alias("CNAE_FISCAL_PRINCIPAL"), F.col("description").alias("activity"))
+    places = municipalities.select(F.col("uf").alias("UF"), F.col("code").alias("MUNICIPIO"), F.col("name").alias("municipality"))
+    named = current.join(activities, "CNAE_FISCAL_PRINCIPAL", "left").join(places, ["UF", "MUNICIPIO"], "left")
+    entry = F.struct("CNPJ_COMPLETO", "NOME_FANTASIA", "SITUACAO_CADASTRAL", "DATA_ABERTURA", "activity", "municipality", "UF")
+    lists = named.groupBy("CNPJ_BASICO").agg(F.sort_array(F.collect_list(entry)).alias("establishments"))
+    comp = distinct_companies(companies, "RAZAO_SOCIAL", "NATUREZA_JURIDICA", "PORTE_EMPRESA", "CAPITAL_SOCIAL")
+    return comp.join(lists, "CNPJ_BASICO", "full").select(
+        "CNPJ_BASICO", "RAZAO_SOCIAL", "NATUREZA_JURIDICA", "PORTE_EMPRESA", capital_value("CAPITAL_SOCIAL").alias("capital"),
+        F.coalesce("establishments", F.array().cast(lists.schema["establishments"].dataType)).alias("establishments"))
+
+
+def activity_pairs(clean_rows: DataFrame) -> DataFrame:
+    """How often establishments list two activity codes at once, and how that compares with chance.
+
+    A row's codes are its main and secondary ones, each once; pairs are formed within a
+    row's own short list. ``lift`` above 1 means more often together than by chance.
+    """
+    listed = F.concat(F.array("CNAE_FISCAL_PRINCIPAL"),
+                      F.coalesce(F.split("CNAE_FISCAL_SECUNDARIA", ","), F.array().cast("array<string>")))
+    codes = F.array_sort(F.array_distinct(F.filter(F.transform(listed, lambda c: F.trim(c)), lambda c: c != "")))
+    rows = clean_rows.select(codes.alias("codes"))
+    total = rows.agg(F.count(F.lit(1)).cast("double")).scalar()
+    single = rows.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        rows.select("codes", F.posexplode("codes").alias("i", "code_a"))
+        .select("code_a", F.explode(F.slice("codes", F.col("i") + 2, F.size("codes"))).alias("code_b"))
+        .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("establishments"))
+    )
+    return (
+        pairs.join(single.select(F.col("code").alias("code_a"), F.col("n").alias("n_a")), "code_a")
+        .join(single.select(F.col("code").alias("code_b"), F.col("n").alias("n_b")), "code_b")
+        .select("code_a", "code_b", "establishments",
+                (F.col("establishments") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+    )

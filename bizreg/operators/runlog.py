@@ -288,6 +288,32 @@ def slow_stage_runs(events: DataFrame, factor: float = 3.0) -> DataFrame:
     )
 
 
+def stage_duration_trend(events: DataFrame, runs: int = 30, block: int = 10_000) -> DataFrame:
+    """Per stage, the exact lower median duration over each run and the ``runs - 1`` before it.
+
+    A stage's runs are numbered in order of start (counts per hour give each hour's first
+    number) and cut into blocks of at least ``runs`` rows. Each block also receives the rows
+    just before it, so windows span blocks without one task holding a stage's whole history.
+    """
+    block = max(block, runs)
+    log = materialize(run_log(events).where(F.col("inicio").isNotNull() & F.col("duracao_seg").isNotNull()).select(
+        "task", "run_id", "inicio", "duracao_seg", F.date_trunc("hour", "inicio").alias("hour")))
+    hours = log.groupBy("task", "hour").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("task").orderBy("hour")) - F.col("n")
+    within = F.row_number().over(Window.partitionBy("task", "hour").orderBy("inicio", "run_id")) - 1
+    numbered = log.withColumn("within", within).join(hours.select("task", "hour", before.alias("before")), ["task", "hour"])
+    position = F.col("before") + F.col("within")
+    own = F.floor(position / block)
+    # the last rows of a block are needed by the next one too
+    copies = F.array_distinct(F.array(own, F.floor((position + runs - 1) / block)))
+    placed = numbered.withColumns({"position": position, "own": own}).withColumn("block", F.explode(copies))
+    last = Window.partitionBy("task", "block").orderBy("position").rowsBetween(1 - runs, 0)
+    seen = F.sort_array(F.collect_list("duracao_seg").over(last))
+    return placed.withColumn("seen", seen).where("block = own").select(
+        "task", "run_id", "inicio", "duracao_seg", F.size("seen").cast("bigint").alias("runs"),
+        F.element_at("seen", F.ceil(F.size("seen") / 2).cast("int")).alias("median_seg"))
+
+
 def late_metric_pushes(events: DataFrame, lateness_seconds: int = 600) -> DataFrame:
     """Per stage: pushes whose stage has a readable end, how many came over the lateness
     bound after it, and the longest such delay in seconds."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreg.layout import DEFAULT_AS_OF, ESTABLISHMENT_COLUMNS, GOLD_COLUMNS, STAGES
+from bizreg.layout import COMPANY_COLUMNS, DEFAULT_AS_OF, ESTABLISHMENT_COLUMNS, GOLD_COLUMNS, LANDING_ENCODING, STAGES
+from bizreg.operators import deliveries, history, lookups
 from bizreg.operators.clean import clean
 from bizreg.operators.current import current_state, upsert_bucketed_gold, write_bucketed_gold
 from bizreg.operators.enrich import enrich
@@ -17,7 +18,7 @@ from bizreg.plans import refresh
 from bizreg.plans.tables import establishments, table
 from bizreg.session import work_path
 from bizreg.sources import landing
-from bizreg.sources.layers import layer_path, publish_tables, write_layer
+from bizreg.sources.layers import layer_path, publish_tables, read_layer, write_layer
 
 AS_OF = DEFAULT_AS_OF
 # Identity buckets of the upsertable gold layer: a landing touches only the buckets of its identities.
@@ -104,6 +105,25 @@ def current_establishment_state(spark: SparkSession, base_dir: str) -> DataFrame
     return spark.read.parquet(layer_path(root, "current_state"))
 
 
+def status_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the status history of every establishment; returns the table read back."""
+    root = _layers_root(spark, "status_periods")
+    write_layer(history.status_periods(establishments(spark, base_dir)), root, "status_periods")
+    return read_layer(spark, root, "status_periods")
+
+
+def company_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes one nested document per company, as a layer and as JSON lines for a search index."""
+    root = _layers_root(spark, "company_documents")
+    documents = lookups.company_documents(
+        current_state(establishments(spark, base_dir), AS_OF),
+        *[table(spark, base_dir, name) for name in ("companies", "activity_codes", "municipalities")])
+    write_layer(documents, root, "documents")
+    written = read_layer(spark, root, "documents")
+    written.write.mode("overwrite").option("ignoreNullFields", "false").json(layer_path(root, "json"))
+    return written
+
+
 # --- landed files ------------------------------------------------------------------------------
 
 
@@ -152,6 +172,41 @@ def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def strict_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The refresh with strict opening dates: an unreadable one stops it before gold and is named
+    in the stored run log, while earlier gold and SQL tables stay. Returns the stages' outcomes."""
+    root = _layers_root(spark, "strict_refresh")
+    result = refresh.run_pipeline(spark, landing_files(spark, base_dir), root, AS_OF, spread=LISTING_SPREAD, strict_dates=True)
+    return result.run_log.select("task", "status", "registros_processados", "num_cols", "num_partitions")
+
+
+def landed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes what the landed records change against the current state; gold is not touched."""
+    root = _layers_root(spark, "landed_changes")
+    records = landing.landed_records(
+        landing.expand_landing(landing_files(spark, base_dir), carry=("modificationTime",), spread=LISTING_SPREAD))
+    write_layer(deliveries.landed_changes(current_state(establishments(spark, base_dir), AS_OF), records), root, "changes")
+    return read_layer(spark, root, "changes")
+
+
+def update_companies(spark: SparkSession, base_dir: str, delimiter: str = ";", encoding: str = LANDING_ENCODING,
+                     member_pattern: str = r"EMPRECSV\Z") -> DataFrame:
+    """Writes the companies table brought up to date from landed company archives; returns it read back.
+
+    Records of another width or without a base, and archives that cannot be opened, are listed beside it.
+    """
+    root = _layers_root(spark, "update_companies")
+    write_layer(landing.expand_landing(
+        table(spark, base_dir, "company_files"), COMPANY_COLUMNS, encoding, kinds=("zip",), spread=LISTING_SPREAD,
+        carry=("modificationTime",), delimiter=delimiter, member_pattern=member_pattern), root, "landed")
+    landed = read_layer(spark, root, "landed")
+    records = landing.landed_records(landed)
+    write_layer(records.where(~deliveries.is_company_record()), root, "set_aside")
+    write_layer(landing.unreadable_archives(landed), root, "unreadable_archives")
+    write_layer(deliveries.updated_companies(table(spark, base_dir, "companies"), records), root, "companies")
+    return read_layer(spark, root, "companies")
+
+
 def merge_landing_into_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Builds gold from the extract, then upserts the landed records into it in place.
 

@@ -88,3 +88,8 @@ def late_metric_pushes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_duration_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return runlog.stage_duration_by_month(metric_events(spark, base_dir))
+
+
+def stage_duration_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The moving median duration of each stage over its last 30 runs."""
+    return runlog.stage_duration_trend(metric_events(spark, base_dir))

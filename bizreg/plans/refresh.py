@@ -10,34 +10,47 @@ write; only those metrics reach the driver.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from bizreg.functions.registry import parse_compact_date
 from bizreg.layout import DEFAULT_AS_OF, ESTABLISHMENT_COLUMNS, STAGES
 from bizreg.operators.clean import clean, name_columns
 from bizreg.operators.enrich import enrich
 from bizreg.operators.profile import profile_columns, profile_table
-from bizreg.sources.landing import expand_landing, infer_column_types
-from bizreg.sources.layers import LayerStats, layer_path, publish_tables, write_layer, write_observed
+from bizreg.sources.landing import expand_landing, infer_column_types, landed_records, unreadable_archives
+from bizreg.sources.layers import (
+    LayerStats,
+    layer_path,
+    observe_stage,
+    publish_tables,
+    read_layer,
+    write_layer,
+    write_observed,
+)
 
 LAYER_BRONZE = "bronze"
 LAYER_SILVER_RAW = "silver_raw"
 LAYER_SILVER_CLEAN = "silver_clean"
 LAYER_GOLD = "gold"
+LAYER_UNREADABLE = "unreadable_archives"
 
 
-@dataclass
+@dataclass(frozen=True)
 class ExtractStats:
-    """What extraction observed: records, files and members read, and unreadable archives."""
+    """What extraction observed: records, files and members read, malformed records, unreadable archives."""
 
     records: int
     sources: int
     malformed: int
-    unreadable: list[str] = field(default_factory=list)
+    unreadable: int
+    partitions: int
+
+
+class UnreadableOpeningDate(ValueError):
+    """An opening date that is neither NULL nor a real yyyyMMdd date, where strict dates are asked for."""
 
 
 def extract_bronze(files: DataFrame, root: str, spread: bool = False) -> ExtractStats:
@@ -49,38 +62,29 @@ def extract_bronze(files: DataFrame, root: str, spread: bool = False) -> Extract
     malformed records, unreadable archives) are written beside it.
     ``spread`` is passed to :func:`expand_landing`.
     """
-    expanded = expand_landing(files, spread=spread)
-    obs = Observation("extract_bronze")
-    is_rec = F.col("error").isNull()
-    observed = expanded.observe(
-        obs,
-        F.count_if(is_rec).alias("records"),
-        F.size(F.collect_set(F.when(is_rec, F.concat_ws("\u0000", "path", "member")))).alias("sources"),
-        F.count_if(is_rec & (F.col("field_count") != len(ESTABLISHMENT_COLUMNS))).alias("malformed"),
-        F.collect_set(F.when(~is_rec, F.col("path"))).alias("unreadable"),
+    number, failed = F.col("record_no"), F.col("error").isNotNull()
+    observed, obs = observe_stage(
+        expand_landing(files, spread=spread), "extract_bronze",
+        F.count(number).alias("records"),
+        # every file or member read gives either a first record or one row without a number
+        F.count_if(~failed & (F.coalesce(number, F.lit(1)) == 1)).alias("sources"),
+        F.count_if(F.col("field_count") != len(ESTABLISHMENT_COLUMNS)).alias("malformed"),
+        F.count_if(failed).alias("unreadable"),
     )
     observed.write.mode("overwrite").parquet(layer_path(root, LAYER_BRONZE))
-    got = obs.get
-    stats = ExtractStats(
-        records=int(got.get("records") or 0),
-        sources=int(got.get("sources") or 0),
-        malformed=int(got.get("malformed") or 0),
-        unreadable=sorted(got.get("unreadable") or []),
-    )
+    counts = ("records", "sources", "malformed", "unreadable", "partitions")
+    stats = ExtractStats(**{c: int(obs.get.get(c) or 0) for c in counts})
     spark = files.sparkSession
-    bronze = spark.read.parquet(layer_path(root, LAYER_BRONZE))
-    bronze.where(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite").parquet(
-        layer_path(root, "unreadable_archives")
-    )
+    write_layer(unreadable_archives(read_layer(spark, root, LAYER_BRONZE)), root, LAYER_UNREADABLE)
     spark.createDataFrame(
-        [(stats.records, stats.sources, stats.malformed, len(stats.unreadable))],
+        [(stats.records, stats.sources, stats.malformed, stats.unreadable)],
         "records bigint, sources bigint, malformed_records bigint, unreadable_archives bigint",
     ).write.mode("overwrite").parquet(layer_path(root, "extract_report"))
     return stats
 
 
 def bronze_records(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(layer_path(root, LAYER_BRONZE)).where(F.col("error").isNull())
+    return landed_records(read_layer(spark, root, LAYER_BRONZE))
 
 
 def to_silver_raw(records: DataFrame, root: str, names=ESTABLISHMENT_COLUMNS) -> LayerStats:
@@ -97,8 +101,19 @@ def to_silver_clean(spark: SparkSession, root: str) -> LayerStats:
     return write_layer(clean(raw), root, LAYER_SILVER_CLEAN)
 
 
-def to_gold(spark: SparkSession, root: str, as_of: _dt.date | str | None = DEFAULT_AS_OF) -> LayerStats:
+def to_gold(spark: SparkSession, root: str, as_of: _dt.date | str | None = DEFAULT_AS_OF,
+            strict_dates: bool = False) -> LayerStats:
+    """Enriches the clean layer into gold.
+
+    With ``strict_dates`` the opening dates are read first: an unreadable one raises
+    :class:`UnreadableOpeningDate` before the earlier gold layer is touched.
+    """
     cleaned = spark.read.parquet(layer_path(root, LAYER_SILVER_CLEAN))
+    if strict_dates:
+        opened = F.col("DATA_INICIO_ATIVIDADE")
+        bad = cleaned.where(opened.isNotNull() & parse_compact_date(opened).isNull()).select(opened).first()
+        if bad:
+            raise UnreadableOpeningDate(f"unreadable opening date {bad[0]!r}")
     return write_layer(enrich(cleaned, as_of), root, LAYER_GOLD)
 
 
@@ -125,68 +140,71 @@ def publish(spark: SparkSession, root: str, with_bronze: bool = True, database:
     return publish_tables(spark, layers, database=database, jdbc_url=jdbc_url, location=layer_path(root, "tables"))
 
 
-RUN_LOG_SCHEMA = T.StructType([
-    T.StructField("task", T.StringType()),
-    T.StructField("registros_processados", T.LongType()),
-    T.StructField("inicio", T.TimestampNTZType()),
-    T.StructField("fim", T.TimestampNTZType()),
-    T.StructField("duracao_seg", T.DoubleType()),
-    T.StructField("throughput_reg_s", T.DoubleType()),
-])
+RUN_LOG_SCHEMA = """task string, status string, registros_processados bigint, inicio timestamp_ntz, fim timestamp_ntz,
+    duracao_seg double, throughput_reg_s double, num_partitions int, num_cols int, error string"""
 
 
 @dataclass
 class RefreshResult:
+    """The stored run log (one row per stage), the unreadable archives with their errors, and
+    the number of malformed records."""
+
     run_log: DataFrame
-    unreadable: list[str]
+    unreadable: DataFrame
     malformed: int
 
 
-def _timed(fn: Callable[[], int]) -> tuple[_dt.datetime, _dt.datetime, int]:
-    start = _dt.datetime.now()
-    rows = fn()
-    return start, _dt.datetime.now(), rows
+def _logged(task: str, start: _dt.datetime, done: LayerStats | None, error: Exception | None) -> tuple:
+    end = _dt.datetime.now()
+    secs = max((end - start).total_seconds(), 0.0)
+    if error:
+        return task, "failed", None, start, end, secs, None, None, None, str(error)
+    rate = done.rows / secs if done.rows and secs > 0 else None
+    return task, "done", done.rows, start, end, secs, rate, done.partitions, done.columns, None
 
 
 def run_pipeline(spark: SparkSession, files: DataFrame, root: str,
                  as_of: _dt.date | str | None = DEFAULT_AS_OF, database: str | None = None,
-                 jdbc_url: str | None = None, spread: bool = False) -> RefreshResult:
-    """Full refresh: extract, raw, clean, gold, profile, publish; returns the stage log."""
-    timings: list[tuple[str, _dt.datetime, _dt.datetime, int]] = []
-    extracted: dict[str, ExtractStats] = {}
-
-    def extract() -> int:
-        extracted["s"] = extract_bronze(files, root, spread)
-        return extracted["s"].sources
+                 jdbc_url: str | None = None, spread: bool = False, strict_dates: bool = False) -> RefreshResult:
+    """Full refresh: extract, raw, clean, gold, profile, publish; returns the stage log.
 
-    def raw() -> int:
-        return to_silver_raw(bronze_records(spark, root), root).rows
+    The log is stored whatever happens. After a failed stage the later ones are
+    skipped, so the tables published earlier stay; an unreadable opening date
+    under ``strict_dates`` is reported in the log, any other error is raised again.
+    """
+    results: dict[str, ExtractStats | LayerStats] = {}
 
-    def cleaned() -> int:
-        return to_silver_clean(spark, root).rows
+    def extract() -> LayerStats:
+        results["extract"] = found = extract_bronze(files, root, spread)
+        return LayerStats(rows=found.sources, columns=None, partitions=found.partitions)
 
-    def gold() -> int:
-        return to_gold(spark, root, as_of).rows
+    def gold() -> LayerStats:
+        results["gold"] = to_gold(spark, root, as_of, strict_dates)
+        return results["gold"]
 
-    def stats() -> int:
-        return profile_gold(spark, root)
+    def stats() -> LayerStats:
+        return replace(results["gold"], rows=profile_gold(spark, root))
 
-    def load() -> int:
+    def load() -> LayerStats:
         counts = {r["table_name"]: r["row_count"] for r in publish(spark, root, True, database, jdbc_url).collect()}
-        return int(counts.get(LAYER_GOLD, 0))
-
-    for task, fn in zip(STAGES, (extract, raw, cleaned, gold, stats, load)):
-        start, end, rows = _timed(fn)
-        timings.append((task, start, end, rows))
-
-    rows = []
-    for task, start, end, n in timings:
-        secs = max((end - start).total_seconds(), 0.0)
-        rate = n / secs if n and secs > 0 else None
-        rows.append((task, int(n), start, end, secs, rate))
-    log = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
-    write_observed(log, layer_path(root, "run_log"))
-    s = extracted["s"]
-    return RefreshResult(run_log=spark.read.parquet(layer_path(root, "run_log")), unreadable=s.unreadable,
-                         malformed=s.malformed)
-
+        return replace(results["gold"], rows=int(counts[LAYER_GOLD]))
+
+    steps = (extract, lambda: to_silver_raw(bronze_records(spark, root), root), lambda: to_silver_clean(spark, root),
+             gold, stats, load)
+    log: list[tuple] = []
+    failure: Exception | None = None
+    for task, step in zip(STAGES, steps):
+        if failure:
+            log.append((task, "skipped", *[None] * 8))
+            continue
+        start, done = _dt.datetime.now(), None
+        try:
+            done = step()
+        except Exception as e:
+            failure = e
+        log.append(_logged(task, start, done, failure))
+    write_layer(spark.createDataFrame(log, RUN_LOG_SCHEMA), root, "run_log")
+    if failure and not isinstance(failure, UnreadableOpeningDate):
+        raise failure
+    return RefreshResult(run_log=read_layer(spark, root, "run_log"), unreadable=read_layer(spark, root, LAYER_UNREADABLE),
+                         malformed=results["extract"].malformed)

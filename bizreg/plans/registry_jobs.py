@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.layout import DEFAULT_AS_OF
-from bizreg.operators import audits, linkage, lookups, profile, reports, similarity, sketches
+from bizreg.operators import audits, history, linkage, lookups, profile, reports, similarity, sketches
 from bizreg.operators.clean import quarantine as quarantine_rows
+from bizreg.operators.current import current_state
 from bizreg.plans.tables import clean_rows, establishments, gold, table
 from bizreg.session import materialize, work_path
 from bizreg.sources.layers import write_layer, write_report_csv, write_report_json
@@ -276,3 +277,13 @@ def cohort_survival(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matrix_flag_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.matrix_flag_consistency(clean_rows(spark, base_dir))
+
+
+def activity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business activities that establishments list together, compared with chance."""
+    return lookups.activity_pairs(clean_rows(spark, base_dir))
+
+
+def monthly_registry_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The registry's growth curve: openings, closures and open establishments per state and month."""
+    return history.monthly_stock(current_state(establishments(spark, base_dir), AS_OF), AS_OF)

@@ -75,7 +75,8 @@ def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMN
     Output: ``path``, ``member``, ``record_no`` (1-based within the member or
     file), ``field_count`` (fields the record really had), ``error`` (set only
     on the one row emitted for an archive that cannot be opened), then the
-    layout columns as text; empty fields are NULL, nothing is trimmed. Members of
+    layout columns as text; empty fields are NULL, nothing is trimmed. A file or
+    member without records gives one row whose ``record_no`` is NULL. Members of
     archives are read only where their name matches ``member_pattern``.
 
     Only ``path``, ``content`` and the ``carry`` columns (copied from the file's
@@ -112,7 +113,8 @@ def expand_landing(files: DataFrame, names: Sequence[str] = ESTABLISHMENT_COLUMN
 
 
 def landed_records(expanded: DataFrame) -> DataFrame:
-    return expanded.where(F.col("error").isNull())
+    """The records among expanded rows: neither unreadable archives nor sources without a record."""
+    return expanded.where(F.col("record_no").isNotNull())
 
 
 def unreadable_archives(expanded: DataFrame) -> DataFrame:

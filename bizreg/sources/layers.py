@@ -11,16 +11,16 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class LayerStats:
-    """What a write observed: rows, columns and non-empty partitions written."""
+    """What a write observed: rows, columns (None for files of records) and non-empty partitions written."""
 
     rows: int
-    columns: int
+    columns: int | None
     partitions: int
 
 
@@ -32,14 +32,16 @@ def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
     return spark.read.parquet(layer_path(root, layer))
 
 
-def observe_stage(df: DataFrame, name: str | None = None) -> tuple[DataFrame, Observation]:
-    """Attaches row and non-empty-partition counters to ``df``; read them after an action."""
+def observe_stage(df: DataFrame, name: str | None = None, *metrics: Column) -> tuple[DataFrame, Observation]:
+    """Attaches row and non-empty-partition counters, and any further named aggregates, to
+    ``df``; read them after an action."""
     obs = Observation(name or f"stage_{uuid.uuid4().hex}")
     part_col = "__bizreg_partition"
     observed = df.withColumn(part_col, F.spark_partition_id()).observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
         F.size(F.collect_set(F.col(part_col))).alias("partitions"),
+        *metrics,
     ).drop(part_col)
     return observed, obs
 

@@ -48,8 +48,8 @@ def _frame(path: str, member: str | None, rows: list[list[str]], first_no: int,
     return pd.DataFrame(data, columns=list(META_COLUMNS) + list(names))
 
 
-def error_frame(path: str, message: str, names: Sequence[str]) -> pd.DataFrame:
-    data: dict[str, object] = {"path": [path], "member": [None], "record_no": [None], "field_count": [None],
+def error_frame(path: str, message: str | None, names: Sequence[str], member: str | None = None) -> pd.DataFrame:
+    data: dict[str, object] = {"path": [path], "member": [member], "record_no": [None], "field_count": [None],
                                "error": [message]}
     for name in names:
         data[name] = [None]
@@ -61,7 +61,8 @@ def split_records(path: str, member: str, text: io.TextIOBase, names: Sequence[s
     """Records of one CSV stream: delimiters outside double quotes separate fields, a quoted
     field may hold delimiters, line breaks and doubled quotes. Empty fields become NULL;
     extra fields are dropped and missing ones padded, with the true count kept. A blank
-    line is a record with one empty field."""
+    line is a record with one empty field. A stream without any record gives one row that
+    has no record number, so that it still counts as read."""
     width = len(names)
     rows: list[list[str]] = []
     counts: list[int] = []
@@ -78,6 +79,8 @@ def split_records(path: str, member: str, text: io.TextIOBase, names: Sequence[s
             rows, counts = [], []
     if rows:
         yield _frame(path, member, rows, first_no, counts, width, names)
+    if not n:
+        yield error_frame(path, None, names, member)
 
 
 def expand_file(path: str, content: bytes, names: Sequence[str], encoding: str,

@@ -13,11 +13,10 @@ arrive with any modification time: none is too old to be taken.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bizreg.layout import ESTABLISHMENT_COLUMNS
-from bizreg.sources.landing import expand_landing, expanded_schema
+from bizreg.sources.landing import expand_landing, expanded_schema, landed_records, unreadable_archives
 
 BATCH_COLUMN = "ingest_batch"
 # Spark skips files older than this, counted from the newest one it has seen.
@@ -51,8 +50,8 @@ def start_landing_ingest(files: DataFrame, root: str, checkpoint_location: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         expanded = spark.read.schema(expanded_schema()).parquet(_write_partition(expand_landing(batch), bronze, batch_id))
-        _write_partition(expanded.where(F.col("error").isNull()).select(*ESTABLISHMENT_COLUMNS), silver, batch_id)
-        _write_partition(expanded.where(F.col("error").isNotNull()).select("path", "error"), unreadable, batch_id)
+        _write_partition(landed_records(expanded).select(*ESTABLISHMENT_COLUMNS), silver, batch_id)
+        _write_partition(unreadable_archives(expanded), unreadable, batch_id)
 
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_location)
     if processing_time:

@@ -187,7 +187,7 @@ def test_refresh_from_a_landing_folder(spark, sf001, tmp_path):
     rows = {r["task"]: r["registros_processados"] for r in result.run_log.collect()}
     batch = layer_jobs.ingest_silver_raw(spark, sf001).count()
     assert rows["analisar_qualidade"] == batch
-    assert [p.rsplit("/", 1)[-1] for p in result.unreadable] == ["Estabelecimentos_p00_parcial.zip", "vazio_p00.zip"]
+    assert [p.rsplit("/", 1)[-1] for p in sorted(r["path"] for r in result.unreadable.collect())] == ["Estabelecimentos_p00_parcial.zip", "vazio_p00.zip"]
 
 
 def test_stage_observation_counts(spark, sf001):
