@@ -3,14 +3,12 @@
 A text is its words in lower case and an end. All words that training doesn't have
 count as one further word, so the model spreads its chances over the training
 words and that one. Contexts of one or two words are states. A state has an arc for
-each word kept after it, and a failure arc to its shorter context, weighted with
-what absolute discounting leaves for other words. A text is read once from left to
-right: the state is carried along and the weights of all arcs taken are added up.
-
-Counts cover all training texts and are summed by Spark. States are made of the words
-that are at least one in ``STATE_SHARE`` of all, and keep n-grams that are at least one
-in ``WORD_SHARE``; so at most that many of each exist, however large the corpus, and
-tasks can hold them. Words too rare for that meet their counts in a join.
+each word seen after it, and a failure arc to its shorter context, weighted with
+what absolute discounting leaves for other words. A text's score adds up the weights
+of the arcs on its way.
+
+All n-grams of the training texts count, however rare. Their counts and weights are
+tables that meet in joins on the n-grams' hashes, so no task holds the model.
 """
 
 from __future__ import annotations
@@ -24,17 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizreg.llm.links import stored
-from bizreg.llm.words import WordHasher
+from bizreg.llm.words import WordHasher, mix
 
-STATE_SHARE = 4000
+#: Tasks hold the counts of words that are at least one in so many of all; rarer words meet theirs in a join.
 WORD_SHARE = 1 << 20
 DISCOUNT = 0.75
 #: The hash that stands for a text's end.
 END = 0
-#: Bits of a word's number within an n-gram's key: 0 stands for all words that aren't in states.
-_BITS = 12
-_OTHER = (1 << _BITS) - 1
-_LANE = 64
+_PAIR, _TRIPLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HELD_KEYS = 2_000_000
 
 
@@ -44,118 +39,74 @@ def tokens(words: np.ndarray, bounds: np.ndarray, lead: int) -> tuple[np.ndarray
     return keys, bounds + (lead + 1) * np.arange(len(bounds))
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
+def ngrams(words: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+    """Per token, end included: its hash, that of the token before, of both, of the two before it, and of all three.
+
+    A text's first token has only an end before it; the inverted hash of its pair stands for the longer context it lacks.
+    """
+    keys, ends = tokens(words, bounds, 1)
+    keys, firsts = keys.view(np.uint64), ends[:-1] - np.arange(len(ends) - 1)
+    before, word = np.delete(keys, ends[1:] - 1), np.delete(keys, ends[:-1])
+    pair = mix(before * _PAIR + word)
+    context = np.roll(pair, 1)
+    context[firsts] = ~pair[firsts]
+    found = {"word": word, "before": before, "pair": pair, "context": context, "triple": mix(context * _TRIPLE + word)}
+    return {k: v.view(np.int64) for k, v in found.items()}
+
 
+def _summed(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """One row per value of the first column, with the last column summed."""
+    order = np.argsort(columns[0])
+    keys = columns[0][order]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
+    return [*(c[order[starts]] for c in columns[:-1]), np.add.reduceat(columns[-1][order], starts) if len(keys) else columns[-1]]
 
-def _count(texts: DataFrame, keys_of: object) -> DataFrame:
-    """(key, n) over all texts, summed within each task first; ``keys_of`` gives a slice's keys from its words."""
+
+def _count(texts: DataFrame, names: list[str]) -> DataFrame:
+    """(names, n) per n-gram of ``texts`` (text, learned), summed within each task first.
+
+    The first name identifies the n-gram. ``n`` counts learned texts only, so it is 0 for what only others have.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = WordHasher(), [], 0
 
-        def joined() -> tuple[np.ndarray, np.ndarray]:
-            return _summed(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
+        def joined() -> list[np.ndarray]:
+            return _summed([np.concatenate(c) for c in zip(*held)])
 
         for batch in batches:
-            for _, words, bounds in hasher.slices(batch.column(0)):
-                keys = keys_of(words, bounds)
-                held.append(_summed(keys, np.ones(len(keys), dtype=np.int64)))
+            learned = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            for first, words, bounds in hasher.slices(batch.column(0)):
+                found = ngrams(words, bounds)
+                held.append(_summed([*(found[k] for k in names), np.repeat(learned[first:first + len(bounds) - 1], np.diff(bounds) + 1)]))
                 size += len(held[-1][0])
                 if size > _HELD_KEYS:
                     held = [joined()]
                     size = len(held[0][0])
                     if size > _HELD_KEYS // 2:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["key", "n"])
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], [*names, "n"])
                         held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in joined()], ["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in joined()], [*names, "n"])
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, ", ".join(f"{k} long" for k in [*names, "n"]))
+    return counted.groupBy(names[0]).agg(*(F.max(k).alias(k) for k in names[1:]), F.sum("n").alias("n"))
 
 
-def _numbers(keys: np.ndarray, state_words: np.ndarray) -> np.ndarray:
-    """Each word's number: its place among the sorted ``state_words`` from 0, or ``_OTHER``."""
-    at = np.minimum(np.searchsorted(state_words, keys), len(state_words) - 1)
-    return np.where(state_words[at] == keys, at, _OTHER)
+def _chance(shorter: Column) -> Column:
+    """Chance of an n-gram's last word, seen ``n`` times after a context that has ``size`` words after it, ``kinds`` different ones."""
+    seen = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("size")
+    return F.coalesce(seen + DISCOUNT * F.col("kinds") / F.col("size") * shorter, shorter)
 
 
-def ngram_keys(words: np.ndarray, bounds: np.ndarray, state_words: np.ndarray) -> np.ndarray:
-    """Keys of the bigrams and trigrams whose contexts are states: length, then the words' numbers."""
-    keys, ends = tokens(words, bounds, 1)
-    x = _numbers(keys, state_words)
-    place = np.arange(len(x)) - np.repeat(ends[:-1], np.diff(ends))
-    at = np.flatnonzero(place > 0)
-    at = at[x[at - 1] != _OTHER]
-    deep = at[place[at] > 1]
-    deep = deep[x[deep - 2] != _OTHER]
-    two = (2 << _BITS | x[at - 1]) << _BITS | x[at]
-    return np.concatenate((two, ((3 << _BITS | x[deep - 2]) << _BITS | x[deep - 1]) << _BITS | x[deep]))
-
-
-class Automaton:
-    """States 0 (no context), one per state word, and one per kept pair of them."""
-
-    def __init__(self, state_words: np.ndarray, chances: np.ndarray, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray):
-        self.words = state_words
-        size, last = len(state_words), grams & _OTHER
-        context = grams >> _BITS & (1 << 2 * _BITS) - 1
-        is_pair = grams >> 3 * _BITS == 3
-        pairs = np.unique(context[is_pair])
-        first = size + 1
-        state = np.where(is_pair, first + np.searchsorted(pairs, context), (context & _OTHER) + 1)
-        share = (counts - DISCOUNT) / totals
-        left = np.ones(first + len(pairs))
-        np.subtract.at(left, state, share)
-        self.fail = np.concatenate((np.zeros(first, dtype=np.int64), (pairs & _OTHER) + 1))
-        self.fail_weight = np.log10(left)
-        # A shorter context's chance is part of each longer one's.
-        chance = np.zeros(len(grams))
-        chance[~is_pair] = share[~is_pair] + left[state[~is_pair]] * chances[last[~is_pair]]
-        keys = state << _BITS | last
-        order = np.argsort(keys[~is_pair])
-        short_keys, short = keys[~is_pair][order], chance[~is_pair][order]
-        wanted = self.fail[state[is_pair]] << _BITS | last[is_pair]
-        at = np.searchsorted(short_keys, wanted)  # a kept trigram's bigram is as frequent, so kept too
-        chance[is_pair] = share[is_pair] + left[state[is_pair]] * short[at] if len(at) else 0
-        order = np.argsort(keys)
-        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self.weight = np.append(np.log10(chance[order]), 0)
-        # After a word, the longest context that is a state.
-        pair = (context & _OTHER) << _BITS | last
-        at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-        known = pairs[at] == pair if len(pairs) else np.zeros(len(pair), dtype=bool)
-        self.to = np.append(np.where(known, first + at, last + 1)[order], 0)
-
-    def read(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token the weight of the arcs taken, and whether they ended without any context.
-
-        Stretches of ``_LANE`` tokens are read side by side, each from two tokens before
-        its start: by then it is in the state that a walk from the beginning reaches.
-        """
-        lanes = -(-len(keys) // _LANE)
-        x = np.full(lanes * _LANE + 2, _OTHER, dtype=np.int64)
-        x[2:2 + len(keys)] = _numbers(keys, self.words)
-        weights, bare = np.zeros((_LANE + 2, lanes)), np.zeros((_LANE + 2, lanes), dtype=bool)
-        state, starts = np.zeros(lanes, dtype=np.int64), np.arange(lanes) * _LANE
-        for i in range(_LANE + 2):
-            word, live = x[starts + i], np.arange(lanes)
-            while len(live):
-                key = state[live] << _BITS | word[live]
-                at = np.searchsorted(self.keys, key)
-                hit = self.keys[at] == key
-                weights[i, live[hit]] += self.weight[at[hit]]
-                state[live[hit]] = self.to[at[hit]]
-                live = live[~hit]
-                root = live[state[live] == 0]
-                bare[i, root] = True
-                state[root] = np.where(word[root] == _OTHER, 0, word[root] + 1)
-                live = np.setdiff1d(live, root, assume_unique=True)
-                weights[i, live] += self.fail_weight[state[live]]
-                state[live] = self.fail[state[live]]
-        return weights[2:].T.ravel()[:len(keys)], bare[2:].T.ravel()[:len(keys)]
+def _weights(texts: DataFrame, words: DataFrame, total: int, kinds: int) -> DataFrame:
+    """(triple, weight): log10 of the chance of each three-word run's last word, for all runs in ``texts``."""
+    pairs, triples = stored(_count(texts, ["pair", "before", "word"])), stored(_count(texts, ["triple", "context", "pair"]))
+    own = F.coalesce((F.col("own") - DISCOUNT) / max(total, 1), F.lit(DISCOUNT * kinds / total if total else 1.0))
+    after = pairs.where("n > 0").groupBy("before").agg(F.sum("n").alias("size"), F.count(F.lit(1)).alias("kinds"))
+    short = (pairs.join(after, "before", "left").join(words.select("word", F.col("n").alias("own")), "word", "left")
+             .select("pair", _chance(own).alias("shorter")))
+    after = triples.where("n > 0 and context != ~pair").groupBy("context").agg(F.sum("n").alias("size"), F.count(F.lit(1)).alias("kinds"))
+    return triples.join(after, "context", "left").join(short, "pair").select("triple", F.log10(_chance(F.col("shorter"))).alias("weight"))
 
 
 def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -168,52 +119,40 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
     are the one unknown word.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), F.coalesce(may_learn, F.lit(False)).alias("learned"))
-    training = rows.where("learned").select("text")
-    words = stored(_count(training, lambda words, bounds: tokens(words, bounds, 0)[0]))
+    words = stored(_count(rows.where("learned").select("text", "learned"), ["word"]))
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = F.col("n") * WORD_SHARE >= total
-    known, n = (c.to_numpy() for c in words.where(common).orderBy("key").toArrow().columns)
-    is_state = (n * STATE_SHARE >= total) | (known == END)
-    state_words = known[is_state] if is_state.any() else np.array([END])
-    grams = _count(training, lambda words, bounds: ngram_keys(words, bounds, state_words))
-    context = F.expr(f"shiftright(key, {_BITS})")
-    grams = stored(grams.withColumn("context", context))
-    kept = grams.where((F.col("n") * WORD_SHARE >= total) & (F.col("key").bitwiseAND(F.lit(_OTHER)) != _OTHER))
-    totals = grams.groupBy("context").agg(F.sum("n").alias("total"))
-    arcs = [c.to_numpy() for c in kept.join(totals, "context").select("key", "n", "total").toArrow().columns]
-    chances = (n[is_state] - DISCOUNT) / max(total, 1)
-    shared = docs.sparkSession.sparkContext.broadcast((known, n, state_words, chances, arcs))
+    shared = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in words.where(common).orderBy("word").toArrow().columns])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, n, state_words, chances, arcs = shared.value
-        model, hasher, row = Automaton(state_words, chances, *arcs), WordHasher(), TaskContext.get().partitionId() << 40
-        base, own = np.append(np.log10(n + 1.0), 0), np.append(np.log10((n - DISCOUNT) / max(total, 1)), 0)
-        known = np.append(known, np.iinfo(np.int64).max)
+        known, n = shared.value
+        hasher, row = WordHasher(), TaskContext.get().partitionId() << 40
+        base, known = np.append(np.log10(n + 1.0), 0), np.append(known, np.iinfo(np.int64).max)
         for batch in batches:
             for first, words, bounds in hasher.slices(batch.column(1)):
                 part = batch.slice(first, len(bounds) - 1)
-                led, ends = tokens(words, bounds, 1)
-                keys, weights, bare = (np.delete(x, ends[:-1]) for x in (led, *model.read(led)))
-                ends = ends - np.arange(len(ends))
+                found, ends = ngrams(words, bounds), bounds + np.arange(len(bounds))
+                keys = found["word"]
                 place = np.searchsorted(known[:-1], keys)
                 hit = known[place] == keys
                 place = np.where(hit, place, len(known) - 1)
-                sums = [np.add.reduceat(x, ends[:-1]) for x in (hit.astype(np.int64), base[place], weights + np.where(bare, own[place], 0))]
+                sums = [np.add.reduceat(x, ends[:-1]) for x in (hit.astype(np.int64), base[place])]
                 others = np.concatenate(([0], np.cumsum(~hit)))[ends].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(part.num_rows)), part.column(0), part.column(2), pa.array(np.diff(ends)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(others), pa.array(keys[~hit]))],
-                    ["row", "doc_id", "learned", "n_tokens", "hits", "base", "own", "others"])
+                     pa.ListArray.from_arrays(pa.array(others), pa.array(keys[~hit])),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found["triple"]))],
+                    ["row", "doc_id", "learned", "n_tokens", "hits", "base", "others", "triples"])
                 row += part.num_rows
 
     scored = stored(rows.select("doc_id", "text", "learned").mapInArrow(
-        score, "row long, doc_id long, learned boolean, n_tokens long, hits long, base double, own double, others array<long>"))
-    rare = scored.select("row", F.explode("others").alias("key")).join(words.where(~common), "key").groupBy("row").agg(
-        F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
-        F.sum(F.log10((F.col("n") - DISCOUNT) / max(total, 1))).alias("more_own"))
-    hits = F.col("hits") + F.coalesce("more", F.lit(0))
-    unknown = float(np.log10(DISCOUNT * kinds / total)) if total else 0.0
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "learned", "n_tokens", hits.alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
+        score, "row long, doc_id long, learned boolean, n_tokens long, hits long, base double, others array<long>, triples array<long>"))
+    rare = scored.select("row", F.explode("others").alias("word")).join(words.where(~common), "word").groupBy("row").agg(
+        F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
+    walked = (scored.select("row", F.explode("triples").alias("triple")).join(_weights(rows.select("text", "learned"), words, total, kinds), "triple")
+              .groupBy("row").agg(F.sum("weight").alias("score")))
+    return scored.join(rare, "row", "left").join(walked, "row").select(
+        "doc_id", "learned", "n_tokens", (F.col("hits") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"),
-        (F.col("own") + F.coalesce("more_own", F.lit(0.0)) + (F.col("n_tokens") - hits) * unknown).alias("score"))
+        "score")

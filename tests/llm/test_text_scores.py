@@ -61,6 +61,17 @@ def test_scores_are_chances(spark):
         assert math.isclose(got[100 + i], model(text.split()), rel_tol=1e-9)
 
 
+def test_rare_words_are_contexts_too(spark):
+    """What follows a word counts even if the word is one in thousands."""
+    texts = [f"w{i} x{i} y{i} z{i}" for i in range(20) for _ in range(2)] + ["f " * 9000]
+    heads = ["w7 x7 y7 z7", "x9 y9 w3", "w7 x8 y8"]
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(10_000 + i, t, False) for i, t in enumerate(heads)]
+    got = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, l boolean"), F.col("l")).collect()}
+    model = plain_model([[*t.split(), "<end>"] for t in texts])
+    for i, text in enumerate(heads):
+        assert math.isclose(got[10_000 + i], model(text.split()), rel_tol=1e-9)
+
+
 def plain_model(texts: list[list[str]]):
     """The same model, looked up recursively."""
     one = Counter(w for t in texts for w in t)
