@@ -1,7 +1,8 @@
 """Removes passages of lines that stand earlier in the corpus, with built-in functions only.
 
-Every run of three consecutive lines is a window, and so is a single line of at
-least ``LONG_LINE`` characters (some fifty words). A window that occurs again,
+Every run of three consecutive lines is a window. So is a run of one or two lines
+with more than ``LONG_WORDS`` words, and, for writing without spaces, a single line
+of at least ``LONG_LINE`` characters. A window that occurs again,
 in another document or further down, is a repeat everywhere but at its first
 place: the smallest document id, then the highest line. The lines that repeats
 cover, overlapping or not, are removed together.
@@ -17,20 +18,25 @@ from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
 LONG_LINE = 250
+LONG_WORDS = 50
 
 
 def _windows(rows: DataFrame) -> DataFrame:
     """(id, mark, at, span, h, g) per window; ``h`` and ``g`` together identify its text."""
     def window(line, i):
-        run = [F.get("lines", i + k) for k in range(WINDOW_LINES)]
-        whole = i + WINDOW_LINES <= F.size("lines")
-        return F.array(
-            F.when(whole, F.struct(i.alias("at"), F.lit(WINDOW_LINES).alias("span"), F.xxhash64(*run).alias("h"),
-                                   F.hash(F.lit(1), *run).alias("g"))),
-            F.when(F.length(line) >= LONG_LINE, F.struct(i.alias("at"), F.lit(1).alias("span"), F.xxhash64(line).alias("h"),
-                                                         F.hash(F.lit(2), line).alias("g"))),
-        )
+        def run(span, wanted):
+            lines = [F.get("lines", i + k) for k in range(span)]
+            return F.when((i + span <= F.size("lines")) & wanted, F.struct(
+                i.alias("at"), F.lit(span).alias("span"), F.xxhash64(*lines).alias("h"), F.hash(F.lit(span), *lines).alias("g")))
 
+        own = F.get("words", i)
+        return F.array(run(WINDOW_LINES, F.lit(True)), run(2, own + F.get("words", i + 1) > LONG_WORDS),
+                       run(1, (F.length(line) >= LONG_LINE) | (own > LONG_WORDS)))
+
+    def words(line):
+        return F.size(F.array_remove(F.split(line, r"\s+"), ""))
+
+    rows = rows.withColumn("words", F.transform("lines", words))
     return (rows.select("id", "mark", F.explode(F.flatten(F.transform("lines", window))).alias("w"))
             .where("w is not null").select("id", "mark", "w.*"))
 
