@@ -1,13 +1,15 @@
 """Finds training documents that contain items of a benchmark.
 
 The items form a BM25 inverted index, each item's term weights scaled so that the
-item itself scores 1. Every passage of every document (``PASSAGE`` words, a new
+item itself scores 1. Of an item longer than ``PART`` words, overlapping parts of
+that length stand in the index too, each with weights of its own, so that a passage
+can hold one whole. Every passage of every document (``PASSAGE`` words, a new
 one every ``STEP`` words) is a query. The index keeps, per term, the highest
 weight in each block of ``ITEM_BLOCK`` items; frequent terms count with the most
 an item of the block can get from all of them. A block whose summed maxima stay
 below the threshold is skipped, as in block-max WAND; the others' items are
 scored in full. All items that score ``THRESHOLD`` or more are then verified on
-the words around the passage: enough three-word runs of the question (all but
+the words around the passage, as far as the item is long: enough three-word runs of the question (all but
 the last sentence) and of the answer (the last sentence) must occur there.
 """
 
@@ -25,6 +27,8 @@ from bizreg.llm.words import NOT_ALPHANUMERIC, WordHasher, distinct, mix
 
 PASSAGE = 96
 STEP = 32
+#: However a text is cut into passages, one of them holds any so many words in a row.
+PART = PASSAGE - STEP
 THRESHOLD = 0.5
 OVERLAP = 0.6
 ITEM_BLOCK = 4
@@ -64,13 +68,18 @@ class ItemIndex:
         self.parts = [(_runs(questions[i]), _runs(answers[i])) for i in full]
         words = [words[i] for i in full]
         self.terms = distinct(np.concatenate([*words, np.zeros(0, np.uint64)]))
-        counted = [np.unique(np.searchsorted(self.terms, w), return_counts=True) for w in words]
         n = len(words)
-        have = np.bincount(np.concatenate([t for t, _ in counted]), minlength=len(self.terms)) if n else np.zeros(0)
+        have = np.bincount(np.concatenate([np.searchsorted(self.terms, distinct(w)) for w in words]), minlength=len(self.terms)) if n else np.zeros(0)
         rarity = np.log(1 + (n - have + 0.5) / (have + 0.5))
         mean = np.mean([len(w) for w in words]) if n else 1
+        self.lengths = [len(w) for w in words]
+        # What is searched for: each item, and the parts of long ones; owner has the item of each.
+        entries = [(i, w[a:a + size]) for i, w in enumerate(words) for a, size in
+                   [(0, len(w)), *((min(a, len(w) - PART), PART) for a in range(0, len(w) - PART + STEP, STEP) if len(w) > PART)]]
+        self.owner = [i for i, _ in entries]
         self.weights = []
-        for (terms, tf), w in zip(counted, words):
+        for _, w in entries:
+            terms, tf = np.unique(np.searchsorted(self.terms, w), return_counts=True)
             x = rarity[terms] * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * len(w) / mean))
             self.weights.append((terms, (x / x.sum()).astype(np.float32)))
         # Block maxima: of rare terms by (term, block), of frequent ones their sum in the block's richest item.
@@ -79,7 +88,7 @@ class ItemIndex:
             order = terms[np.argsort(-have[terms], kind="stable")]
             reach = np.cumsum(np.where(self.frequent[order], x[np.searchsorted(terms, order)], 0))
             self.frequent[order[reach >= 0.9 * THRESHOLD]] = False
-        self.blocks = -(-n // ITEM_BLOCK)
+        self.blocks = -(-len(entries) // ITEM_BLOCK)
         self.common = np.zeros(self.blocks, dtype=np.float32)
         best: dict[tuple[int, int], float] = {}
         for i, (terms, x) in enumerate(self.weights):
@@ -136,10 +145,11 @@ class ItemIndex:
             end = min(begin + PASSAGE, int(bounds[r + 1]))
             here = np.zeros(len(self.terms), dtype=bool)
             here[self._lookup(words[begin:end])[1]] = True
-            for i in range(block * ITEM_BLOCK, min((block + 1) * ITEM_BLOCK, len(self.ids))):
-                terms_i, x = self.weights[i]
+            for entry in range(block * ITEM_BLOCK, min((block + 1) * ITEM_BLOCK, len(self.owner))):
+                i, (terms_i, x) = self.owner[entry], self.weights[entry]
                 if (r, i) not in found and x[here[terms_i]].sum() >= THRESHOLD - 1e-4:
-                    around = words[max(int(bounds[r]), begin - PASSAGE):min(int(bounds[r + 1]), end + PASSAGE)]
+                    reach = max(PASSAGE, self.lengths[i])
+                    around = words[max(int(bounds[r]), begin - reach):min(int(bounds[r + 1]), end + reach)]
                     runs = [distinct(mix(sum(around[k:len(around) - n + 1 + k] * np.uint64(2 * k + 3) for k in range(n)) + np.uint64(n)))
                             for n in (1, 2, 3) if len(around) >= n]
                     held = np.concatenate(runs)

@@ -24,6 +24,18 @@ def test_finds_every_whole_item(spark, sf001, monkeypatch):
     assert {r["doc_id"]: r["items"] for r in find_leaks(rows, items).collect()} == expected
 
 
+def test_finds_long_items(spark):
+    def text(name: str, n: int) -> str:
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    sizes = [65, 96, 97, 250, 400, 1000]
+    items = [(n, f"{text(f'q{n}x', n - 20)}? {text(f'a{n}x', 20)}.") for n in sizes]
+    docs = [(n, f"{text('before', 7 * k)} {t} {text('after', 300)}") for k, (n, t) in enumerate(items)]
+    docs += [(-n, f"{text('before', 50)} {text(f'q{n}x', n // 3)} {text('after', 300)}") for n in sizes]  # a third of the question only
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["items"] for r in got} == {n: [n] for n in sizes} | {-n: [] for n in sizes}
+
+
 def test_odd_rows(spark):
     item = "What is the capital of France? It is Paris on the river Seine."
     items = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ""), (None, "x y z"), (4, "?!"), (5, "Blue whales eat small krill daily")],
