@@ -1,7 +1,8 @@
 """Prepares a text corpus for training: language, repeated passages, near copies, benchmark leaks, tokens.
 
 Each stage takes (spark, docs, tables_folder) and returns what it keeps, with the
-columns of ``documents``; the last returns the encoded texts.
+columns of ``documents``; the last returns the encoded texts. Stages tell rows apart by
+a key of their own, as a doc_id may be missing or occur twice.
 """
 
 from __future__ import annotations
@@ -19,10 +20,19 @@ from bizreg.llm.repeated_lines import remove_repeated_lines
 from bizreg.plans.tables import table
 
 
+ROW = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key per row, stored so that it stays the same however often it is read."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents in which no language can be told: those without any letter."""
-    found = predict_language(docs, learn_languages(docs, F.lit(True)))
-    return docs.join(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    found = predict_language(rows.select(F.col(ROW).alias("doc_id"), "text"), learn_languages(docs, F.lit(True)))
+    return rows.join(found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -32,14 +42,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group of near copies: the one with the smallest doc_id."""
+    rows = _keyed(docs)
+    groups = near_duplicate_groups(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).getField(ROW)
+    kept = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that contain an item of the benchmark."""
-    leaks = find_leaks(docs, table(spark, base_dir, "benchmark")).where(F.size("items") > 0)
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    leaks = find_leaks(rows, table(spark, base_dir, "benchmark"), ROW).where(F.size("items") > 0)
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -8,9 +8,19 @@ import pytest
 
 import corpus_pipeline
 
-pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no tokenizer files")
 
+def test_rows_without_an_own_id(spark, tmp_path):
+    """A missing or repeated doc_id neither loses a clean row nor saves a copy."""
+    leak, a, b, c = (" ".join(f"{k}{i}" for i in range(40)) for k in ("leak", "a", "b", "c"))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, a), (None, "12 34"), (7, b), (7, "56 !!"), (7, leak), (8, c), (8, c), (None, leak)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.in_known_language, corpus_pipeline.one_of_each_group, corpus_pipeline.without_benchmark_items):
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [(0, a), (7, b), (8, c)]
 
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no tokenizer files")
 def test_each_stage_drops_what_it_should(spark, sf001, tmp_path):
     source = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
     items = spark.read.parquet(f"{sf001}/benchmark.parquet")
