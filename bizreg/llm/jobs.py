@@ -77,7 +77,7 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     page = r"urn:page:(-?\d+)"
     revisit = F.col("record_type") == "revisit"
     return records.select(
-        F.regexp_extract("record_id", page, 1).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
         F.when(revisit, F.col("payload_length")).otherwise(F.length("payload")).cast("long").alias("payload_bytes"),
         F.when(revisit, F.regexp_extract("payload_digest", "sha1:(.*)", 1)).otherwise(F.sha1("payload")).alias("payload_digest"),
         "record_type", F.when(revisit, F.regexp_extract("refers_to", page, 1).cast("long")).alias("refers_to"))

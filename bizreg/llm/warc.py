@@ -38,12 +38,16 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), parts.path) if parts.scheme in ("", "file") else fs.FileSystem.from_uri(path)
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, length: int, refers_to: int | None) -> bytes:
-    """One WARC record, not yet compressed; a revisit leaves the payload out but keeps its length and digest."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, length: int, refers_to: int | None) -> bytes:
+    """One WARC record, not yet compressed; a revisit leaves the payload out but keeps its length and digest.
+
+    A page without an id gets a record id made up for it.
+    """
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     lines = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>",
         f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}", f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}",
     ]
@@ -59,11 +63,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     A NULL html is an empty payload. Of pages with equal payloads of at least
     ``REVISIT_BYTES``, the one with the largest id holds the payload and the others
-    refer to it. Each task writes a file of its own and only files of finished tasks
+    refer to it; pages without an id always hold their own. Each task writes a file of its own and only files of finished tasks
     are listed, so a repeated task does no harm.
     """
     html = F.coalesce("html", F.lit(""))
-    pages = pages.where("page_id is not null").select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     large = pages.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", "digest")
     holders = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
     revisits = large.join(holders, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()

@@ -54,3 +54,11 @@ def test_all_pages(spark, sf001):
     got = {r["page_id"]: tuple(r)[1:] for r in archived_pages(spark, sf001).collect()}
     assert got == {
         i: (len(h), hashlib.sha1(h).hexdigest(), *(("revisit", last[h]) if len(h) >= 1000 and last[h] != i else ("response", None))) for i, h in pages}
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    long = "x" * 2000
+    rows = [(None, "u", long), (None, "u", long), (None, None, None), (1, "u", long), (2, "u", long)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in archived_pages(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([(None, 2000, "response", None)] * 2 + [(None, 0, "response", None), (1, 2000, "revisit", 2), (2, 2000, "response", None)], key=str)
