@@ -47,7 +47,9 @@ def distinct_companies(companies: DataFrame, *cols: str) -> DataFrame:
 
 def establishments_with_company(clean_rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Every clean row, with its company's name, legal nature, size and capital (NULL if none)."""
-    comp = distinct_companies(companies, "RAZAO_SOCIAL", "NATUREZA_JURIDICA", "PORTE_EMPRESA", "CAPITAL_SOCIAL")
+    # Copies of a base are equal in every column, so rows can be told apart by all of them. That leaves the join a
+    # shuffle of its own, which Spark splits where a company has very many establishments.
+    comp = companies.select("CNPJ_BASICO", "RAZAO_SOCIAL", "NATUREZA_JURIDICA", "PORTE_EMPRESA", "CAPITAL_SOCIAL").distinct()
     left = clean_rows.select("CNPJ_BASICO", full_identifier().alias("CNPJ_COMPLETO"), "UF")
     return left.join(comp, "CNPJ_BASICO", "left").select(
         "CNPJ_COMPLETO", "UF", "RAZAO_SOCIAL", "NATUREZA_JURIDICA", "PORTE_EMPRESA",

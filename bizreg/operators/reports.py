@@ -172,12 +172,14 @@ def shortest_double_text(x: Column) -> Column:
     """The shortest decimal text that reads back as the same double (NULL stays NULL).
 
     Tries 1 to 17 significant digits and keeps the first that round-trips; a
-    whole number keeps one decimal, as in ``27.0``.
+    whole number keeps one decimal, as in ``27.0``. Only numbers with no plain decimal
+    text of 38 digits, 18 of them after the point, have an exponent.
     """
     tries = [F.when(F.format_string(f"%.{p}g", x).cast("double") == x, F.format_string(f"%.{p}g", x))
              for p in range(1, 18)]
     text = F.coalesce(*tries)
-    text = F.when(text.contains("e"), text.try_cast("decimal(38,18)").cast("string")).otherwise(text)  # 1e+01 is 10
+    decimal = text.try_cast("decimal(38,18)")  # 1e+01 is 10; what doesn't fit keeps its exponent
+    text = F.when(text.contains("e") & (decimal.cast("double") == x), decimal.cast("string")).otherwise(text)
     # %g keeps trailing zeros after the point; drop them, and a bare point.
     plain = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+($|e)", "$1$2"), r"\.($|e)", "$1")
     whole = F.when(plain.rlike(r"^-?[0-9]+$"), F.concat(plain, F.lit(".0"))).otherwise(plain)

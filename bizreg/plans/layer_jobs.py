@@ -14,9 +14,10 @@ from bizreg.operators import deliveries, history, lookups
 from bizreg.operators.clean import clean
 from bizreg.operators.current import current_state, upsert_bucketed_gold, write_bucketed_gold
 from bizreg.operators.enrich import enrich
+from bizreg.operators.versions import EstablishmentHistory, delivered
 from bizreg.plans import refresh
 from bizreg.plans.tables import establishments, table
-from bizreg.session import work_path
+from bizreg.session import scratch_path, work_path
 from bizreg.sources import landing
 from bizreg.sources.layers import layer_path, publish_tables, read_layer, write_layer
 
@@ -207,6 +208,23 @@ def update_companies(spark: SparkSession, base_dir: str, delimiter: str = ";", e
     return read_layer(spark, root, "companies")
 
 
+def establishment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every establishment record: those of the current state, then of each landed delivery.
+
+    Files that landed at the same time form a delivery. The history starts anew in each call.
+    """
+    root = scratch_path(spark, "establishment_history")
+    write_layer(landing.expand_landing(
+        landing_files(spark, base_dir), carry=("modificationTime",), spread=LISTING_SPREAD), root, "landed")
+    records = landing.landed_records(read_layer(spark, root, "landed")).withColumn(
+        "landed_at", F.col("modificationTime").cast("timestamp_ntz"))
+    kept = EstablishmentHistory(spark, layer_path(root, "history"))
+    kept.start(current_state(establishments(spark, base_dir), AS_OF))
+    for (at,) in sorted(records.select("landed_at").distinct().collect()):
+        kept.add(delivered(records.where(F.col("landed_at") == F.lit(at).cast("timestamp_ntz"))), at)
+    return kept.read()
+
+
 def merge_landing_into_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Builds gold from the extract, then upserts the landed records into it in place.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.functions.registry import iso_timestamp
-from bizreg.operators import runlog
+from bizreg.operators import attempts, runlog
 from bizreg.plans.tables import table
 from bizreg.session import materialize, work_path
 from bizreg.sources.layers import write_layer, write_report_csv
@@ -51,6 +51,11 @@ def resource_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     return runlog.resource_deltas(metric_events(spark, base_dir))
 
 
+def resource_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CPU and memory change of every attempt at a stage, from the readings around it."""
+    return attempts.resource_attempts(table(spark, base_dir, "resource_readings"))
+
+
 def run_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return runlog.run_completeness(metric_events(spark, base_dir))
 

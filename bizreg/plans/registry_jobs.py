@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.layout import DEFAULT_AS_OF
-from bizreg.operators import audits, history, linkage, lookups, profile, reports, similarity, sketches
+from bizreg.operators import audits, history, linkage, lookups, profile, reports, similarity, sketches, succession
 from bizreg.operators.clean import quarantine as quarantine_rows
 from bizreg.operators.current import current_state
 from bizreg.plans.tables import clean_rows, establishments, gold, table
@@ -287,3 +287,8 @@ def activity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_registry_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """The registry's growth curve: openings, closures and open establishments per state and month."""
     return history.monthly_stock(current_state(establishments(spark, base_dir), AS_OF), AS_OF)
+
+
+def successor_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed establishments whose business seems to go on under another company."""
+    return succession.successors(current_state(establishments(spark, base_dir)))

@@ -57,8 +57,8 @@ def error_frame(path: str, message: str | None, names: Sequence[str], member: st
 
 
 def split_records(path: str, member: str, text: io.TextIOBase, names: Sequence[str],
-                  batch_rows: int, delimiter: str = ",") -> Iterator[pd.DataFrame]:
-    """Records of one CSV stream: delimiters outside double quotes separate fields, a quoted
+                  batch_rows: int, delimiter: str = ",", first_no: int = 1) -> Iterator[pd.DataFrame]:
+    """Records of one CSV stream, numbered from ``first_no``: delimiters outside double quotes separate fields, a quoted
     field may hold delimiters, line breaks and doubled quotes. Empty fields become NULL;
     extra fields are dropped and missing ones padded, with the true count kept. A blank
     line is a record with one empty field. A stream without any record gives one row that
@@ -66,8 +66,7 @@ def split_records(path: str, member: str, text: io.TextIOBase, names: Sequence[s
     width = len(names)
     rows: list[list[str]] = []
     counts: list[int] = []
-    first_no = 1
-    n = 0
+    n = before = first_no - 1
     for rec in csv.reader(text, delimiter=delimiter, quotechar='"', doublequote=True, strict=False):
         rec = rec or [""]
         n += 1
@@ -79,7 +78,7 @@ def split_records(path: str, member: str, text: io.TextIOBase, names: Sequence[s
             rows, counts = [], []
     if rows:
         yield _frame(path, member, rows, first_no, counts, width, names)
-    if not n:
+    if n == before:
         yield error_frame(path, None, names, member)
 
 

@@ -9,7 +9,8 @@ from pathlib import Path
 import duckdb
 
 
-TABLES = ["establishments", "companies", "metric_events", "activity_codes", "municipalities", "landing_files"]
+TABLES = ["establishments", "companies", "metric_events", "activity_codes", "municipalities", "landing_files",
+          "resource_readings"]
 
 
 def duckdb_over(tables_dir: str, names: list[str]) -> duckdb.DuckDBPyConnection:

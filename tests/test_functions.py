@@ -125,15 +125,15 @@ def test_iso_texts(spark):
 
 
 def test_shortest_double_text_round_trips(spark):
-    values = [27.170501677852348, 27.0, 0.1, 1 / 3, -1.5, 12.406113537117903, 1e-05, 123456789.125, None]
+    values = [27.170501677852348, 27.0, 0.1, 1 / 3, -1.5, 12.406113537117903, 1e-05, 123456789.125, 2.5e-30, 1e+20, None]
     got = [r[0] for r in one_col(spark, values, "double").select(shortest_double_text(F.col("v"))).collect()]
     for v, text in zip(values, got):
         if v is None:
             assert text is None
         else:
             assert float(text) == v
-            assert len(text) <= len(repr(v))
-    assert got[1] == "27.0" and got[2] == "0.1" and got[3] == repr(1 / 3)
+            assert len(text) <= max(len(repr(v)), len(f"{v:.5f}"))  # 0.00001 rather than 1e-05
+    assert got[1] == "27.0" and got[2] == "0.1" and got[3] == repr(1 / 3) and got[6] == "0.00001"
 
 
 def test_printed_row_length_matches_python_row_text(spark):

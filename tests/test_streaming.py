@@ -8,7 +8,7 @@ import os
 import zipfile
 
 from bizreg.operators import runlog
-from bizreg.streaming import landing_stream, run_log_stream
+from bizreg.streaming import landing_stream, overdue_stream, refresh_stream, run_log_stream
 from test_runlog import SCHEMA, made_up_pushes
 
 
@@ -82,3 +82,51 @@ def test_landing_ingest_takes_old_files_and_starts_with_an_ignored_one(spark, tm
     land("new.zip", made_up_zip(",".join(["1"] * 30) + "\n"), 0)
     land("late.zip", made_up_zip(",".join(["2"] * 30) + "\n"), 30)
     assert sorted(r["UF"] for r in landing_stream.read_silver_raw(spark, root).collect()) == ["1", "2"]
+
+
+def test_refresh_stream_records_every_batch_once(spark, tmp_path):
+    inbox, root, ckpt = tmp_path / "inbox", str(tmp_path / "layers"), str(tmp_path / "ckpt")
+    inbox.mkdir()
+
+    def refresh() -> None:
+        files = landing_stream.read_landing_stream(spark, str(inbox), max_files_per_trigger=1)
+        refresh_stream.start_refresh_stream(files, root, ckpt, "2025-11-28").awaitTermination()
+
+    row = ",".join(["1"] * 30) + "\n"
+    (inbox / "a.zip").write_bytes(made_up_zip(row * 3))
+    (inbox / "b.csv").write_text(row + "," * 29 + "\n")
+    refresh()
+    (inbox / "c.zip").write_bytes(b"PK made-up and cut short")
+    refresh()
+    refresh()
+    metrics = refresh_stream.batch_metrics(spark, root)
+    assert metrics.count() == 9
+    got = {r["task"]: (r["registros_processados"], r["num_cols"], r["batches"], r["num_partitions"])
+           for r in refresh_stream.refresh_summary(metrics).collect()}
+    assert got == {"analisar_qualidade": (5, 30, 3, 1), "limpar_dados": (4, 30, 3, 1), "transformar_dados": (4, 34, 3, 1)}
+    assert [refresh_stream.read_refreshed(spark, root, x).count() for x in refresh_stream.LAYERS] == [5, 4, 4]
+    assert spark.read.parquet(f"{root}/unreadable_archives").count() == 1
+
+
+def test_overdue_stages_do_not_depend_on_the_order_of_pushes(spark, tmp_path):
+    """Made-up pushes in seconds after midnight, in several orders and splits."""
+    start, pushes = dt.datetime(2026, 1, 1), []
+    stages = {"in time": [(0, "start_time"), (600, "end_time")], "late": [(5, "start_time"), (606, "end_time"), (900, "end_time")],
+              "lost": [(10, "start_time"), (20, "start_time"), (30, "registros")], "running": [(2500, "start_time")],
+              "no start": [(50, "end_time")], "due now": [(2400, "start_time"), (3000, "registros")]}
+    for task, events in stages.items():
+        pushes += [(1, task, key, None, start + dt.timedelta(seconds=s)) for s, key in events]
+    at = {s: start + dt.timedelta(seconds=s) for s in (5, 605, 606, 10, 610, 2400, 3000)}
+    expected = [("due now", at[2400], at[3000], None), ("late", at[5], at[605], at[606]), ("lost", at[10], at[610], None)]
+    orders = [sorted(pushes, key=lambda r: r[4]), sorted(pushes, key=lambda r: r[4], reverse=True)]
+    for i, order in enumerate(orders):
+        inbox, root, ckpt = (str(tmp_path / f"{name}{i}") for name in ("inbox", "reports", "ckpt"))
+        for half in (order[:6], order[6:]):
+            for j in range(0, 6, 2):
+                spark.createDataFrame(half[j:j + 2] or half[:1], SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+            stream = run_log_stream.read_push_stream(spark, inbox, max_files_per_trigger=1)
+            overdue_stream.start_overdue_stream(stream, root, ckpt).awaitTermination()
+        alerts = overdue_stream.read_alerts(spark, root)
+        assert sorted(tuple(r)[1:] for r in overdue_stream.overdue_stages(alerts).collect()) == expected
+        if i == 0:  # in order, each is reported once and each withdrawal comes once
+            assert alerts.groupBy("task").count().where("count > 2").count() == 0
