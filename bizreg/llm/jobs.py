@@ -12,6 +12,7 @@ from bizreg.llm.language import held_out, learn_languages, predict_language
 from bizreg.llm.near_duplicates import near_duplicate_groups
 from bizreg.llm.piece_counts import INNER, count_pieces
 from bizreg.llm.pieces import SPACE, encode_texts
+from bizreg.llm.quality import is_good, learn_quality, score_quality
 from bizreg.llm.repeated_lines import remove_repeated_lines
 from bizreg.llm.secrets import KINDS, find_secrets, spans_text
 from bizreg.llm.text_scores import score_texts
@@ -107,3 +108,11 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{KINDS[i]}") for i in range(3)]
     return found.select("doc_id", *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
                         spans_text(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's chance of being a good text, learned from three quarters of the labelled ones."""
+    docs, test = table(spark, base_dir, "documents").select("doc_id", "text"), held_out(4, 2)
+    labels = table(spark, base_dir, "labels").select("doc_id", "quality")
+    network = learn_quality(docs.where(~test).join(labels, "doc_id"))
+    return score_quality(docs, network).select("doc_id", test.alias("held_out"), "score", is_good().alias("predicted"))
