@@ -114,5 +114,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's chance of being a good text, learned from three quarters of the labelled ones."""
     docs, test = table(spark, base_dir, "documents").select("doc_id", "text"), held_out(4, 2)
     labels = table(spark, base_dir, "labels").select("doc_id", "quality")
-    network = learn_quality(docs.where(~test).join(labels, "doc_id"))
+    network = learn_quality(docs, labels.where(~test))
     return score_quality(docs, network).select("doc_id", test.alias("held_out"), "score", is_good().alias("predicted"))

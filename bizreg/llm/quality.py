@@ -7,8 +7,8 @@ over the text, and these values give one probability. So texts of any length are
 piece by piece with a few numbers kept of each.
 
 The network is learned with numpy from a sample of labelled texts: up to
-``SAMPLE_TEXTS`` texts of at most ``SAMPLE_BYTES`` bytes each, chosen by a hash of the
-text. Scoring has no such limits.
+``SAMPLE_TEXTS`` texts, chosen by a hash of their ids, but for those of over ``SAMPLE_BYTES``
+bytes. Scoring has no such limits.
 """
 
 from __future__ import annotations
@@ -123,15 +123,20 @@ def _fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> QualityNetwork:
     return QualityNetwork(*values)
 
 
-def learn_quality(labelled: DataFrame, label_column: str = "quality", text_column: str = "text") -> QualityNetwork | None:
-    """A network learned from texts with label 1 (good) or 0; None if there are none to learn from.
+def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  label_column: str = "quality") -> QualityNetwork | None:
+    """A network learned from texts whose label is 1 (good) or 0; None if there are none to learn from.
 
-    Only a bounded sample reaches the driver: the texts with the smallest hashes. NULL texts or labels take no part.
+    Only a bounded sample reaches the driver: the texts of the labelled ids with the smallest hashes.
+    NULL ids, texts or labels take no part; of several labels of an id, the lowest counts.
     """
-    text, label = F.col(text_column), F.col(label_column).cast("int")
-    usable = labelled.where(text.isNotNull() & label.isin(0, 1) & (F.octet_length(text) <= SAMPLE_BYTES))
-    sample = usable.select(text.alias("t"), label.alias("y"), F.xxhash64(text).alias("h")).orderBy("h", "y").limit(SAMPLE_TEXTS).collect()
-    return _fit([r["t"] for r in sample], np.array([r["y"] for r in sample])) if sample else None
+    label = F.col(label_column).cast("int")
+    known = labels.where(F.col(id_column).isNotNull() & label.isin(0, 1)).groupBy(id_column).agg(F.min(label).alias("_label"))
+    chosen = known.orderBy(F.xxhash64(id_column), id_column).limit(SAMPLE_TEXTS)
+    texts = docs.where(F.octet_length(text_column) <= SAMPLE_BYTES).select(id_column, F.col(text_column).alias("_text"))
+    sample = texts.join(F.broadcast(chosen), id_column).select("_text", "_label").limit(2 * SAMPLE_TEXTS).collect()  # an id may repeat
+    sample.sort()
+    return _fit([r["_text"] for r in sample], np.array([r["_label"] for r in sample])) if sample else None
 
 
 def score_quality(docs: DataFrame, network: QualityNetwork | None, text_column: str = "text", score_column: str = "score") -> DataFrame:

@@ -18,7 +18,7 @@ def labelled(spark, data_root):
 
 @pytest.fixture(scope="module")
 def network(labelled):
-    return learn_quality(labelled.where("doc_id % 4 != 2"))
+    return learn_quality(labelled.select("doc_id", "text"), labelled.where("doc_id % 4 != 2"))
 
 
 def test_unseen_texts_are_told_apart(labelled, network):
@@ -42,5 +42,5 @@ def test_whole_texts_count_and_odd_rows_have_a_score(spark, labelled, network):
 
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a", None), (2, None, 1)], "doc_id int, text string, quality int")
-    assert learn_quality(df) is None
+    assert learn_quality(df, df) is None
     assert [r["score"] for r in score_quality(df, None).collect()] == [0.5, 0.5]
