@@ -27,7 +27,7 @@ UNKNOWN = "und"
 LETTERS = 128
 _OWN = 1 + 26 + 32
 _CHUNK = 128
-_CHUNK_LETTERS = 1 << 21
+_CHUNK_LETTERS = 1 << 19
 
 
 _TABLES: dict[str, object] = {}  # what a worker has set up
@@ -101,17 +101,25 @@ def _prototype(table: pa.Table) -> pa.Table:
 
 
 def learn_languages(docs: DataFrame, may_learn: Column) -> dict[str, np.ndarray]:
-    """A prototype per language, from the rows of ``docs`` (doc_id, text, lang) where ``may_learn`` holds."""
+    """A prototype per language, from the rows of ``docs`` (doc_id, text, lang) where ``may_learn`` holds.
+
+    The texts with the smallest hashes of their ids are taken, up to ``TRAINING_TEXTS`` of each language.
+    """
     labelled = docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= TRAINING_TEXTS)
-    texts = labelled.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id")
+    hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # Counts tell how small a hash must be about, so that few rows of a common language are ranked.
+    share = F.least(F.lit(1.0), 2.0 * TRAINING_TEXTS / F.col("texts"))
+    limits = hashed.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).select("lang", ((share - 0.5) * 2.0 ** 64).alias("most"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    few = hashed.join(F.broadcast(limits), "lang").where(F.col("hash").cast("double") <= F.col("most"))
+    chosen = few.withColumn("place", place).where(F.col("place") <= TRAINING_TEXTS).select("doc_id", "lang")
+    texts = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = texts.select("lang", "text").groupBy("lang").applyInArrow(_prototype, "lang string, prototype array<double>").collect()
     return {r["lang"]: np.array(r["prototype"]) for r in found}
 
 
-def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs``, from its whole text alone.
+def with_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``lang_score``, told from each whole text alone; columns of these names are replaced.
 
     Texts that are NULL or have no letter get ``und`` with score 0, as all do when
     nothing was learned. Equal cosines go to the first language by name.
@@ -119,12 +127,14 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Data
     names = sorted(prototypes)
     profile = np.array([prototypes[n] for n in names], dtype=np.float32).reshape(len(names), DIMENSIONS)
     profile = profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
+    docs = docs.drop("lang_pred", "lang_score")
+    at = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                vectors = text_vectors([t or "" for t in part.column(1).to_pylist()])
+                vectors = text_vectors([t or "" for t in part.column(at).to_pylist()])
                 if names:
                     cosines = vectors @ profile.T
                     best = cosines.argmax(axis=1)
@@ -133,10 +143,17 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Data
                     scores = np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0)
                 else:
                     langs, scores = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs, pa.string()), pa.array(scores.astype(float))],
-                                                 ["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(langs, pa.string()), pa.array(scores.astype(float))],
+                                                 [*part.schema.names, "lang_pred", "lang_score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, lang_pred string, score double")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
+    return docs.mapInArrow(score, ", ".join([*fields, "lang_pred string", "lang_score double"]))
+
+
+def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """(doc_id, lang_pred, score) for every row of ``docs``; see ``with_language``."""
+    found = with_language(docs.select(F.col("doc_id").cast("long"), "text"), prototypes)
+    return found.select("doc_id", "lang_pred", F.col("lang_score").alias("score"))
 
 
 def held_out(parts: int, part: int) -> Column:

@@ -21,6 +21,7 @@ Documents without words have an empty set and stay alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,9 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 SKETCH = 64
 SHARED = 29
-#: Documents in one block of a pool.
+#: Documents in one block of a pool, if their sets hold no more shingles than this.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 19
 _COLUMNS = 4096
 _ODD = np.array([(0x9E3779B97F4A7C15 * (2 * i + 3)) % 2**64 | 1 for i in range(SHINGLE_WORDS + 1)], dtype=np.uint64)
 
@@ -68,18 +70,20 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        sets = list(shingle_sets(batch.column(1), hasher))
-        marks = [(mix(s.view(np.uint64) + np.uint64(1)).sum().view(np.int64) if len(s) else 0) for s in sets]
+        sizes, marks, sketches = [], [], []
+        for s in shingle_sets(batch.column(1), hasher):  # one set at a time: only these few numbers of it are kept
+            sizes.append(len(s))
+            marks.append(mix(s.view(np.uint64) + np.uint64(1)).sum().view(np.int64) if len(s) else 0)
+            sketches.append(s[:SKETCH].copy())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.int64()),
-             _lists([s[:SKETCH] for s in sets])], ["id", "n", "mark", "sketch"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), _lists(sketches)], ["id", "n", "mark", "sketch"])
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        for i in range(0, batch.num_rows, 1024):
-            part = batch.slice(i, 1024)
+        for i in range(0, batch.num_rows, 256):
+            part = batch.slice(i, 256)
             sets = _lists(list(shingle_sets(part.column(2), hasher)))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), sets], ["id", "pool", "shingles"])
 
@@ -196,10 +200,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     same = sets.where("n > 0").groupBy("mark", "n").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     heads = sets.where("n > 0").join(same.select(F.col("first").alias("id"), "mark", "n"), ["id", "mark", "n"], "left_semi")
     pools = _pools(heads.dropDuplicates(["id"]))
-    sizes = pools.groupBy("pool").agg(F.count(F.lit(1)).alias("members"))
-    members = stored(pools.join(sizes, "pool"))
-    tasks = max(1, -(-members.count() // BLOCK))
-    cuts = F.ceil(F.col("members") / BLOCK).cast("int")
+    weighed = pools.join(heads.select("id", F.greatest(F.col("n") / BLOCK_SHINGLES, F.lit(1 / BLOCK)).alias("load")).dropDuplicates(["id"]), "id")
+    members = stored(weighed.join(weighed.groupBy("pool").agg(F.sum("load").alias("loads")), "pool"))
+    tasks = max(1, math.ceil(members.agg(F.sum("load")).first()[0] or 0))
+    cuts = F.ceil("loads").cast("int")
     own = F.pmod(F.xxhash64("id"), cuts).cast("int")
     placed = members.select("id", "pool", cuts.alias("cuts"), own.alias("block"))
     # A pool of one block shares a task with others; block pairs of a larger pool get one each.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bizreg.llm.benchmark_leaks import find_leaks
 from bizreg.llm.jobs import piece_model
-from bizreg.llm.language import UNKNOWN, learn_languages, predict_language
+from bizreg.llm.language import UNKNOWN, learn_languages, with_language
 from bizreg.llm.links import stored
 from bizreg.llm.near_duplicates import near_duplicate_groups
 from bizreg.llm.pieces import encode_texts
@@ -29,10 +29,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told: those without any letter."""
-    rows = _keyed(docs)
-    found = predict_language(rows.select(F.col(ROW).alias("doc_id"), "text"), learn_languages(docs, F.lit(True)))
-    return rows.join(found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
+    """Drops documents in which no language can be told, and names the language of those without one.
+
+    If no document has a language to learn from, all are kept as they are.
+    """
+    languages = learn_languages(docs, F.lit(True))
+    if not languages:
+        return docs
+    told = with_language(docs, languages).where(F.col("lang_pred") != UNKNOWN)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

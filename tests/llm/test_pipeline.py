@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -20,6 +21,18 @@ def test_rows_without_an_own_id(spark, tmp_path):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [(0, a), (7, b), (8, c)]
 
 
+def test_without_labels_or_rows(spark, sf001, tmp_path):
+    """No document is lost for want of a language to learn from, and empty tables pass through."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.in_known_language(spark, unlabelled, sf001).count() == docs.count()
+    half = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    named = corpus_pipeline.in_known_language(spark, half, sf001)
+    assert named.where("lang is null").count() == 0 and named.count() > 0.9 * docs.count()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no tokenizer files")
 def test_each_stage_drops_what_it_should(spark, sf001, tmp_path):
     source = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
