@@ -20,9 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizreg.llm.links import stored
 from bizreg.llm.words import NOT_ALPHANUMERIC, WordHasher, distinct, mix
 
 PASSAGE = 96
@@ -49,9 +51,13 @@ def _runs(words: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Inverted index of benchmark items with block maxima."""
+    """Inverted index of benchmark items with block maxima.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    If these are a part of the items, ``counts`` has (terms, items that hold each, number of all items, their
+    mean length) over all of them, as term rarity and length count among all.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], counts: tuple[np.ndarray, np.ndarray, int, float] | None = None):
         items = [(i, t) for i, t in items if t and t.strip()]
         hasher = WordHasher(NOT_ALPHANUMERIC)
 
@@ -70,8 +76,10 @@ class ItemIndex:
         self.terms = distinct(np.concatenate([*words, np.zeros(0, np.uint64)]))
         n = len(words)
         have = np.bincount(np.concatenate([np.searchsorted(self.terms, distinct(w)) for w in words]), minlength=len(self.terms)) if n else np.zeros(0)
-        rarity = np.log(1 + (n - have + 0.5) / (have + 0.5))
         mean = np.mean([len(w) for w in words]) if n else 1
+        if counts:
+            have, n, mean = counts[1][np.searchsorted(counts[0], self.terms)], *counts[2:]
+        rarity = np.log(1 + (n - have + 0.5) / (have + 0.5))
         self.lengths = [len(w) for w in words]
         # What is searched for: each item, and the parts of long ones; owner has the item of each.
         entries = [(i, w[a:a + size]) for i, w in enumerate(words) for a, size in
@@ -158,37 +166,59 @@ class ItemIndex:
                         yield r, int(self.ids[i])
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher(NOT_ALPHANUMERIC)
+    for batch in batches:
+        words = [h[a:b] for _, h, at in hasher.slices(batch.column(1)) for a, b in zip(at[:-1], at[1:])]
+        terms = pa.array([distinct(w).view(np.int64) for w in words], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(w) for w in words], pa.int64()), terms], ["part", "length", "terms"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, items) for every row of ``docs``: the sorted ids of benchmark items that its text contains.
 
     Texts that are NULL or blank contain nothing, and so do all texts where
-    ``items`` (item_id, text) is empty; items without words are never found. Item
-    texts are read part by part, so the driver and a task hold at most
-    ``INDEX_ITEMS`` of them.
+    ``items`` (item_id, text) is empty; items without words are never found. The driver
+    and a task hold at most ``INDEX_ITEMS`` items. A larger benchmark is searched part by
+    part, with the same result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.lower(text_column).alias("text"))
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text")).distinct()
     parts = max(1, -(-items.count() // INDEX_ITEMS))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)).cast("long"))
+    if parts > 1:
+        docs = stored(docs.withColumn("row", F.monotonically_increasing_id()))  # rows may share an id
+        terms = stored(items.select("part", "text").mapInArrow(_item_terms, "part long, length long, terms array<long>").where("length > 0"))
+        each = terms.select("part", F.explode("terms").alias("term"))
+        held = stored(each.groupBy("term").agg(F.count(F.lit(1)).alias("n")))
+        totals = tuple(terms.agg(F.count(F.lit(1)), F.avg("length")).first())
 
     def searched(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text")
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in own.collect()])
+        own, counts = [tuple(r) for r in items.where(F.col("part") == part).orderBy("item_id", "text").select("item_id", "text").collect()], None
+        if parts > 1:
+            found = each.where(F.col("part") == part).select("term").distinct().join(held, "term").toArrow()
+            names = found["term"].to_numpy().view(np.uint64)
+            order = np.argsort(names)
+            counts = (names[order], found["n"].to_numpy()[order], *totals)
+        # Built once here; cloudpickle takes the class along.
+        shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(ItemIndex(own, counts)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, hasher = ItemIndex(shared.value), WordHasher(NOT_ALPHANUMERIC)
+            index, hasher = cloudpickle.loads(shared.value), WordHasher(NOT_ALPHANUMERIC)
             for batch in batches:
                 found: list[set[int]] = [set() for _ in range(batch.num_rows)]
                 for start, words, bounds in hasher.slices(batch.column(1)):
                     for row, item in index.search(words, bounds):
                         found[start + row].add(item)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([sorted(f) for f in found], pa.list_(pa.int64()))], ["doc_id", "items"])
+                    [*(c for c, n in zip(batch.columns, batch.schema.names) if n != "text"), pa.array([sorted(f) for f in found], pa.list_(pa.int64()))],
+                    [*(n for n in batch.schema.names if n != "text"), "items"])
 
-        return docs.mapInArrow(search, "doc_id long, items array<long>")
+        return docs.mapInArrow(search, "doc_id long, row long, items array<long>" if parts > 1 else "doc_id long, items array<long>")
 
-    if parts == 1:
-        return searched(0)
     found = searched(0)
+    if parts == 1:
+        return found
     for part in range(1, parts):
         found = found.unionByName(searched(part))
-    return found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return found.groupBy("row", "doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop("row")

@@ -1,11 +1,10 @@
-"""Scores texts with a word trigram model, read as a weighted backoff automaton.
+"""Scores texts with a word trigram model that backs off to shorter contexts.
 
 A text is its words in lower case and an end. All words that training doesn't have
 count as one further word, so the model spreads its chances over the training
-words and that one. Contexts of one or two words are states. A state has an arc for
-each word seen after it, and a failure arc to its shorter context, weighted with
-what absolute discounting leaves for other words. A text's score adds up the weights
-of the arcs on its way.
+words and that one. After one or two words, each word seen there in training has a
+discounted share, and the rest falls to the shorter context. These steps are worked out
+once for every three-word run that texts have, and a text's score adds up its runs' weights.
 
 All n-grams of the training texts count, however rare. Their counts and weights are
 tables that meet in joins on the n-grams' hashes, so no task holds the model.

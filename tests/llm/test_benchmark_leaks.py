@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from bizreg.llm import benchmark_leaks
@@ -24,6 +25,21 @@ def test_finds_every_whole_item(spark, sf001, monkeypatch):
     assert {r["doc_id"]: r["items"] for r in find_leaks(rows, items).collect()} == expected
 
 
+def test_a_benchmark_in_parts_gives_the_same_result(spark, sf001, monkeypatch):
+    """Copies with ever more words changed lie on both sides of the threshold; all rows share two ids."""
+    items = spark.read.parquet(f"{sf001}/benchmark.parquet")
+    rng = random.Random(2)
+    docs = []
+    for i, r in enumerate(items.orderBy("item_id").collect()):
+        changed = [w if rng.random() > (i % 12) / 16 else f"z{rng.randrange(99)}" for w in r["text"].split(" ")]
+        docs.append((i % 2, " ".join(changed)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    whole = sorted((r["doc_id"], r["items"]) for r in find_leaks(docs, items).collect())
+    monkeypatch.setattr(benchmark_leaks, "INDEX_ITEMS", 40)
+    assert sorted((r["doc_id"], r["items"]) for r in find_leaks(docs, items).collect()) == whole
+    assert 0.2 < sum(bool(found) for _, found in whole) / len(whole) < 0.9
+
+
 def test_finds_long_items(spark):
     def text(name: str, n: int) -> str:
         return " ".join(f"{name}{i}" for i in range(n))
