@@ -34,6 +34,13 @@ def build_session(master: str = "local[*]", app: str = "bizreg", shuffle_partiti
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme it has for the cluster, so that executors don't take it for a folder of their own."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting one under the warehouse if none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -45,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    return root
+    return qualified(spark, root)
 
 
 def materialize(df):
