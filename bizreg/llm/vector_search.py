@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 CELL_ROWS = 8192
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 16_384
 SEGMENTS = (1, 4, 16)
 SCALE = 1024
 
@@ -40,13 +40,14 @@ def _best(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: i
     levels = [(_statistics(qf, s), _statistics(xf, s)) for s in SEGMENTS]
     slack = 1e-9 * (np.linalg.norm(qf, axis=1).max(initial=0) * np.linalg.norm(xf, axis=1).max(initial=0)) + 1e-6
     for i, own in enumerate(q_ids):
-        left = np.flatnonzero(ids != own)
-        if len(left) > k:
-            finest = levels[-1][1][left] @ levels[-1][0][i]
-            first = left[np.argpartition(-finest, k - 1)[:k]]
-            least = (x[first] @ q[i]).min()  # k rows reach this score: what can't is out
-            for of_query, of_rows in levels:
-                left = left[of_rows[left] @ of_query[i] >= least - slack]
+        left, least = np.flatnonzero(ids != own), -np.inf
+        for of_query, of_rows in levels:
+            if len(left) <= k:
+                break
+            bounds = of_rows[left] @ of_query[i]
+            likely = left[np.argpartition(-bounds, k - 1)[:k]]
+            least = max(least, (x[likely] @ q[i]).min())  # k rows reach this score: what can't is out
+            left = left[bounds >= least - slack]
         scores = x[left] @ q[i]
         order = np.lexsort((ids[left], -scores))[:k]
         out += zip([int(own)] * len(order), ids[left][order].tolist(), scores[order].tolist())
