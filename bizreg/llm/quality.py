@@ -163,4 +163,4 @@ def score_quality(docs: DataFrame, network: QualityNetwork | None, text_column:
 
 def is_good(score: Column | str = "score", least: float = 0.7) -> Column:
     """1 where a score reaches ``least``, else 0."""
-    return (F.col(score) if isinstance(score, str) else score).__ge__(least).cast("int")
+    return ((F.col(score) if isinstance(score, str) else score) >= least).cast("int")
