@@ -7,7 +7,6 @@ it is unset (local runs and tests) is one derived from the warehouse folder.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -79,15 +78,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared checkpoint root, unique to this call."""
     return _join(checkpoint_root(spark), "bizreg", "scratch", *parts, uuid.uuid4().hex)
-
-
-def local_path(uri: str) -> str | None:
-    """The local filesystem path of a ``file:`` URI or plain path; None for remote storage."""
-    if uri.startswith("file:"):
-        p = uri[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-        return p
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
