@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.session import scratch_path
 
 
-def stored(df: DataFrame) -> DataFrame:
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes a query's shuffle files as soon as the query ends, not when the driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def stored(df: DataFrame, **options: str | int) -> DataFrame:
     """Writes ``df`` once as Parquet under the shared checkpoint folder and reads it back.
 
     It cuts the lineage as a checkpoint does, outlives lost executors, and computes the rows once.
+    ``options`` are those of the Parquet writer.
     """
     path = scratch_path(df.sparkSession, "corpus")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

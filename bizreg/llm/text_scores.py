@@ -1,18 +1,26 @@
-"""Scores texts with a word trigram model that backs off to shorter contexts.
+"""Scores texts with a weighted backoff automaton over runs of up to three words.
 
 A text is its words in lower case and an end. All words that training doesn't have
 count as one further word, so the model spreads its chances over the training
 words and that one. After one or two words, each word seen there in training has a
-discounted share, and the rest falls to the shorter context. These steps are worked out
-once for every three-word run that texts have, and a text's score adds up its runs' weights.
+discounted share, and the rest falls to the shorter context.
 
-All n-grams of the training texts count, however rare. Their counts and weights are
-tables that meet in joins on the n-grams' hashes, so no task holds the model.
+All runs of the training texts count, however rare, so the model is as large as the
+corpus, and no task holds it:
+
+1. Texts are packed into blocks of about ``BLOCK_TOKENS`` tokens.
+2. Every block lists its distinct runs, cut into buckets by their first word. A bucket
+   adds up what all blocks have of it and answers each block with the counts of its own runs.
+3. From these counts a block builds its part of the automaton. States are the last two words,
+   the last one, or none; an arc reads a word that training has after them, and a failure
+   arc leads to the shorter state. Each text is walked once from left to right.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,92 +28,208 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizreg.llm.links import stored
+from bizreg.llm.links import shuffles_freed, stored
 from bizreg.llm.words import WordHasher, mix
 
-#: Tasks hold the counts of words that are at least one in so many of all; rarer words meet theirs in a join.
-WORD_SHARE = 1 << 20
+#: Tokens in a block of texts (a longer text is a block of its own) and, on average, in a bucket of runs.
+BLOCK_TOKENS = 1 << 20
+#: Runs that start with a word that is at least one in so many of all are spread over all buckets.
+WORD_SHARE = 1 << 10
 DISCOUNT = 0.75
-#: The hash that stands for a text's end.
+#: The hash that stands for a text's end, and for what is before its first word.
 END = 0
 _PAIR, _TRIPLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_HELD_KEYS = 2_000_000
+_BLOCK = "block long, ids array<long>, learned array<boolean>, lengths array<int>, words array<long>, seen array<long>, tokens array<int>"
+_RUNS = "bucket long, block long, words array<long>, pairs_of array<int>, pairs array<long>, triples_of array<int>, triples array<int>, seen array<int>"
+_COUNTS = ("block long, bucket long, words array<long>, word_sizes array<long>, word_kinds array<long>, "
+           "pair_sizes array<long>, pair_kinds array<long>, triple_sizes array<long>")
 
 
-def tokens(words: np.ndarray, bounds: np.ndarray, lead: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, bounds) of texts' words with an end after each text and ``lead`` (0 or 1) before it, as context."""
-    keys = np.insert(words.view(np.int64), np.repeat(np.concatenate((bounds[:-1], bounds[1:])), np.repeat([lead, 1], len(bounds) - 1)), END)
-    return keys, bounds + (lead + 1) * np.arange(len(bounds))
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block: its texts' ids, and their tokens as places in the block's distinct words, frequent ones first.
 
+    Each text's tokens are an END and its words; ``seen`` counts a word's tokens in learned texts.
+    """
+    hasher, held, size, number = WordHasher(), [], 0, TaskContext.get().partitionId() << 32
 
-def ngrams(words: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
-    """Per token, end included: its hash, that of the token before, of both, of the two before it, and of all three.
+    def block() -> pa.RecordBatch:
+        ids, learned, lengths, tokens = (np.concatenate(c) for c in zip(*held))
+        words, places, uses = np.unique(tokens, return_inverse=True, return_counts=True)
+        order = np.argsort(-uses, kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        seen = np.bincount(places, weights=np.repeat(learned, lengths), minlength=len(words)).astype(np.int64)
+        ids = pa.array(ids, pa.int64(), from_pandas=True)
+        columns = [ids, learned.astype(bool), lengths.astype(np.int32), words[order].view(np.int64), seen[order], rank[places]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns)],
+            ["block", "ids", "learned", "lengths", "words", "seen", "tokens"])
 
-    A text's first token has only an end before it; the inverted hash of its pair stands for the longer context it lacks.
-    """
-    keys, ends = tokens(words, bounds, 1)
-    keys, firsts = keys.view(np.uint64), ends[:-1] - np.arange(len(ends) - 1)
-    before, word = np.delete(keys, ends[1:] - 1), np.delete(keys, ends[:-1])
-    pair = mix(before * _PAIR + word)
-    context = np.roll(pair, 1)
-    context[firsts] = ~pair[firsts]
-    found = {"word": word, "before": before, "pair": pair, "context": context, "triple": mix(context * _TRIPLE + word)}
-    return {k: v.view(np.int64) for k, v in found.items()}
+    for batch in batches:
+        ids, learned = (np.array(batch.column(i).to_pylist(), object) for i in (0, 2))
+        for first, words, bounds in hasher.slices(batch.column(1)):
+            rows = slice(first, first + len(bounds) - 1)
+            held.append((ids[rows], learned[rows].astype(np.int64), np.diff(bounds) + 1, np.insert(words, bounds[:-1], END)))
+            size += len(held[-1][3])
+            if size >= BLOCK_TOKENS:
+                yield block()
+                held, size, number = [], 0, number + 1
+    if held:
+        yield block()
 
 
-def _summed(columns: list[np.ndarray]) -> list[np.ndarray]:
-    """One row per value of the first column, with the last column summed."""
-    order = np.argsort(columns[0])
-    keys = columns[0][order]
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
-    return [*(c[order[starts]] for c in columns[:-1]), np.add.reduceat(columns[-1][order], starts) if len(keys) else columns[-1]]
+class Runs(NamedTuple):
+    """The runs of three tokens that start at each token of a block, sorted by bucket, first word, first two words and all three."""
 
+    order: np.ndarray
+    bucket: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
+    #: Where in that order a new first word, new first two words and a new run begin.
+    word_at: np.ndarray
+    pair_at: np.ndarray
+    triple_at: np.ndarray
 
-def _count(texts: DataFrame, names: list[str]) -> DataFrame:
-    """(names, n) per n-gram of ``texts`` (text, learned), summed within each task first.
+    def places(self, starts: np.ndarray) -> np.ndarray:
+        """Per token of the block, which of the groups that begin at ``starts`` it is in."""
+        out = np.empty(len(self.order), np.int64)
+        out[self.order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(out))))
+        return out
 
-    The first name identifies the n-gram. ``n`` counts learned texts only, so it is 0 for what only others have.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, held, size = WordHasher(), [], 0
 
-        def joined() -> list[np.ndarray]:
-            return _summed([np.concatenate(c) for c in zip(*held)])
+def sorted_runs(words: np.ndarray, tokens: np.ndarray, frequent: np.ndarray, buckets: int) -> Runs:
+    """Runs of a block. One that meets its text's end after the first word has no third."""
+    words = words.view(np.uint64)
+    first = words[tokens]
+    second = np.append(first[1:], np.uint64(END))  # a text's last word is followed by the END that leads the next one
+    pair = mix(first * _PAIR + second)
+    triple = (mix(pair * _TRIPLE + np.append(second[1:], np.uint64(END))) >> np.uint64(32)).astype(np.uint32)
+    triple[second == END] = 0
+    bucket = np.where(np.isin(words, frequent)[tokens], pair, first) % np.uint64(buckets)
+    order = np.lexsort((triple, pair, tokens, bucket))
+    bucket, place, pair, triple = bucket[order], tokens[order], pair[order], triple[order]
+
+    def changes(*columns: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0))))
+
+    return Runs(order, bucket, pair, triple, changes(bucket, place), changes(pair, place), changes(pair, place, triple))
+
+
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
+
+
+def _flat(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """(values, ends) of a list column."""
+    column = table[name].combine_chunks()
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values, np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))))
+
+
+def _sums(groups: np.ndarray, n: int, values: np.ndarray) -> np.ndarray:
+    return np.bincount(groups, weights=values, minlength=n).astype(np.int64)
+
 
+def _list_runs(frequent: np.ndarray, buckets: int):
+    """Per block and bucket, the distinct runs as a tree: first words, their second words and the third words of those."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            learned = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, words, bounds in hasher.slices(batch.column(0)):
-                found = ngrams(words, bounds)
-                held.append(_summed([*(found[k] for k in names), np.repeat(learned[first:first + len(bounds) - 1], np.diff(bounds) + 1)]))
-                size += len(held[-1][0])
-                if size > _HELD_KEYS:
-                    held = [joined()]
-                    size = len(held[0][0])
-                    if size > _HELD_KEYS // 2:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], [*names, "n"])
-                        held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in joined()], [*names, "n"])
-
-    counted = texts.mapInArrow(count, ", ".join(f"{k} long" for k in [*names, "n"]))
-    return counted.groupBy(names[0]).agg(*(F.max(k).alias(k) for k in names[1:]), F.sum("n").alias("n"))
-
-
-def _chance(shorter: Column) -> Column:
-    """Chance of an n-gram's last word, seen ``n`` times after a context that has ``size`` words after it, ``kinds`` different ones."""
-    seen = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("size")
-    return F.coalesce(seen + DISCOUNT * F.col("kinds") / F.col("size") * shorter, shorter)
-
-
-def _weights(texts: DataFrame, words: DataFrame, total: int, kinds: int) -> DataFrame:
-    """(triple, weight): log10 of the chance of each three-word run's last word, for all runs in ``texts``."""
-    pairs, triples = stored(_count(texts, ["pair", "before", "word"])), stored(_count(texts, ["triple", "context", "pair"]))
-    own = F.coalesce((F.col("own") - DISCOUNT) / max(total, 1), F.lit(DISCOUNT * kinds / total if total else 1.0))
-    after = pairs.where("n > 0").groupBy("before").agg(F.sum("n").alias("size"), F.count(F.lit(1)).alias("kinds"))
-    short = (pairs.join(after, "before", "left").join(words.select("word", F.col("n").alias("own")), "word", "left")
-             .select("pair", _chance(own).alias("shorter")))
-    after = triples.where("n > 0 and context != ~pair").groupBy("context").agg(F.sum("n").alias("size"), F.count(F.lit(1)).alias("kinds"))
-    return triples.join(after, "context", "left").join(short, "pair").select("triple", F.log10(_chance(F.col("shorter"))).alias("weight"))
+            for i in range(batch.num_rows):
+                block, learned, lengths, words, tokens = (c[i].as_py() if c.type == pa.int64() else c[i].values.to_numpy(zero_copy_only=False) for c in batch.columns)
+                r = sorted_runs(words, tokens, frequent, buckets)
+                cuts = np.append(np.flatnonzero(np.append(True, r.bucket[1:] != r.bucket[:-1])), len(r.order))
+                w, p, t = (np.searchsorted(at, cuts) for at in (r.word_at, r.pair_at, r.triple_at))
+                seen = np.add.reduceat(np.repeat(learned, lengths)[r.order].astype(np.int32), r.triple_at).astype(np.int32)
+                pairs_of = np.diff(np.append(np.searchsorted(r.pair_at, r.word_at), len(r.pair_at))).astype(np.int32)
+                triples_of = np.diff(np.append(np.searchsorted(r.triple_at, r.pair_at), len(r.triple_at))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(r.bucket[cuts[:-1]].astype(np.int64)), pa.array(np.full(len(cuts) - 1, block)),
+                    _lists(w, words[tokens[r.order[r.word_at]]]), _lists(w, pairs_of), _lists(p, r.pair[r.pair_at].view(np.int64)),
+                    _lists(p, triples_of), _lists(t, r.triple[r.triple_at].view(np.int32)), _lists(t, seen)],
+                    ["bucket", "block", "words", "pairs_of", "pairs", "triples_of", "triples", "seen"])
+    return run
+
+
+def _count_runs(frequent: np.ndarray):
+    """Adds up a bucket's runs over all blocks and answers each block in the order of its own.
+
+    A context's size is the number of tokens that training has after it, its kinds that of different ones.
+    Frequent words are in many buckets, so their parts are returned apart, as block -1.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        (words, word_ends), (pairs, pair_ends), (triples, triple_ends) = (_flat(table, c) for c in ("words", "pairs", "triples"))
+        word, own_word = np.unique(words, return_inverse=True)
+        pair, own_pair = np.unique(pairs, return_inverse=True)
+        runs = np.repeat(own_pair, _flat(table, "triples_of")[0]) << 32 | triples.view(np.uint32).astype(np.int64)
+        run, own_run = np.unique(runs, return_inverse=True)
+        run_size, run_pair = _sums(own_run, len(run), _flat(table, "seen")[0]), run >> 32
+        pair_size, pair_kinds = _sums(run_pair, len(pair), run_size), _sums(run_pair, len(pair), run_size > 0)
+        pair_word = np.zeros(len(pair), np.int64)
+        pair_word[own_pair] = np.repeat(own_word, _flat(table, "pairs_of")[0])
+        word_size, word_kinds = _sums(pair_word, len(word), pair_size), _sums(pair_word, len(word), pair_size > 0)
+        shared, rows, none = np.isin(word, frequent), table.num_rows, np.zeros(0, np.int64)
+
+        def column(ends: np.ndarray, values: np.ndarray, last: np.ndarray = none) -> pa.Array:
+            return _lists(np.append(ends, ends[-1] + len(last)), np.concatenate((values, last)))
+
+        return pa.table({
+            "block": pa.array(np.append(table["block"].to_numpy(), -1)), "bucket": pa.array(np.append(table["bucket"].to_numpy(), -1)),
+            "words": column(np.zeros(rows + 1, int), none, word[shared]),
+            "word_sizes": column(word_ends, word_size[own_word], word_size[shared]), "word_kinds": column(word_ends, word_kinds[own_word], word_kinds[shared]),
+            "pair_sizes": column(pair_ends, pair_size[own_pair]), "pair_kinds": column(pair_ends, pair_kinds[own_pair]),
+            "triple_sizes": column(triple_ends, run_size[own_run])})
+    return count
+
+
+def _context(size: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(size, chance left for the shorter context); all of it where training has nothing after the context."""
+    return np.maximum(size, 1), np.where(size > 0, DISCOUNT * kinds / np.maximum(size, 1), 1.0)
+
+
+def _walk(frequent: np.ndarray, frequent_size: np.ndarray, frequent_kinds: np.ndarray, buckets: int, total: int, kinds: int):
+    """Builds a block's part of the automaton from its runs' counts and walks its texts."""
+    def walk(block: pa.Table, counts: pa.Table) -> pa.Table:
+        learned, lengths, words, tokens, ids = (block[c].combine_chunks().flatten() for c in ("learned", "lengths", "words", "tokens", "ids"))
+        lengths, words, tokens = (c.to_numpy(zero_copy_only=False) for c in (lengths, words, tokens))
+        counts = counts.sort_by("bucket")
+        word_size, word_kinds, pair_size, pair_kinds, triple_size = (
+            _flat(counts, c)[0] for c in ("word_sizes", "word_kinds", "pair_sizes", "pair_kinds", "triple_sizes"))
+        r = sorted_runs(words, tokens, frequent, buckets)
+        pair, triple = r.places(r.pair_at), r.places(r.triple_at)
+        after = np.append(tokens[1:], tokens[0])  # the first token of a block is an END
+        heads, sizes, follow = tokens[r.order[r.word_at]], np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[heads], follow[heads] = word_size, word_kinds
+        hot = np.flatnonzero(np.isin(words, frequent))
+        at = np.searchsorted(frequent, words[hot])
+        sizes[hot], follow[hot] = frequent_size[at], frequent_kinds[at]
+
+        # Arcs hold a word's whole chance, failure arcs what a state leaves to the shorter one.
+        with np.errstate(divide="ignore"):  # words, pairs and runs that training lacks have no arc
+            one = np.where(sizes > 0, sizes - DISCOUNT, DISCOUNT * kinds) / total if total else np.ones(len(words))
+            size, left_one = _context(sizes, follow)
+            start = r.order[r.pair_at]
+            two = np.where(pair_size > 0, (pair_size - DISCOUNT) / size[tokens[start]] + left_one[tokens[start]] * one[after[start]], 0)
+            size, left_two = _context(pair_size, pair_kinds)
+            start = r.order[r.triple_at]
+            state, shorter = pair[start], pair[(start + 1) % len(tokens)]
+            three = np.where(triple_size > 0, (triple_size - DISCOUNT) / size[state] + left_two[state] * two[shorter], 0)
+            one, two, three, left_one, left_two = (np.log10(x) for x in (one, two, three, left_one, left_two))
+
+        # A state is the last two words, so where every text stands at each token is known and all walk at once.
+        firsts = np.cumsum(lengths) - lengths
+        longer = np.ones(len(tokens), bool)
+        longer[firsts] = False  # a text's first token has one token before it
+        last = np.arange(len(tokens)) - 1
+        score = np.where(longer, three[triple[last]], -np.inf)
+        fails = np.isneginf(score)
+        score[fails] = np.where(longer, left_two[pair[last]], 0)[fails] + two[pair[fails]]
+        fails = np.isneginf(score)
+        score[fails] = (np.where(longer, left_two[pair[last]], 0) + left_one[tokens])[fails] + one[after[fails]]
+        n = sizes[after]
+        known, base, score = (np.add.reduceat(x, firsts) for x in ((n > 0).astype(np.int64), np.log10(n + 1.0), score))
+        return pa.table({"doc_id": ids, "learned": learned, "n_tokens": pa.array(lengths.astype(np.int64)), "n_known": known,
+                         "train_tokens": np.full(len(lengths), total), "base_score": base - lengths * math.log10(total + kinds + 1), "score": score})
+    return walk
 
 
 def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -114,44 +238,23 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
     Learns from the rows where ``may_learn`` holds. Tokens are the words and one end per
     text; ``n_known`` of them occur in training. ``score`` is the log10 probability of the
     whole text, ``base_score`` the same by single words with add-one smoothing. NULL and
-    blank texts are an end alone. With nothing to learn from, every score is 0: all words
-    are the one unknown word.
+    blank texts are an end alone, and rows with a NULL or repeated id are scored like others.
+    With nothing to learn from, every score is 0: all words are the one unknown word.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), F.coalesce(may_learn, F.lit(False)).alias("learned"))
-    words = stored(_count(rows.where("learned").select("text", "learned"), ["word"]))
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = F.col("n") * WORD_SHARE >= total
-    shared = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in words.where(common).orderBy("word").toArrow().columns])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, n = shared.value
-        hasher, row = WordHasher(), TaskContext.get().partitionId() << 40
-        base, known = np.append(np.log10(n + 1.0), 0), np.append(known, np.iinfo(np.int64).max)
-        for batch in batches:
-            for first, words, bounds in hasher.slices(batch.column(1)):
-                part = batch.slice(first, len(bounds) - 1)
-                found, ends = ngrams(words, bounds), bounds + np.arange(len(bounds))
-                keys = found["word"]
-                place = np.searchsorted(known[:-1], keys)
-                hit = known[place] == keys
-                place = np.where(hit, place, len(known) - 1)
-                sums = [np.add.reduceat(x, ends[:-1]) for x in (hit.astype(np.int64), base[place])]
-                others = np.concatenate(([0], np.cumsum(~hit)))[ends].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(part.num_rows)), part.column(0), part.column(2), pa.array(np.diff(ends)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(others), pa.array(keys[~hit])),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found["triple"]))],
-                    ["row", "doc_id", "learned", "n_tokens", "hits", "base", "others", "triples"])
-                row += part.num_rows
-
-    scored = stored(rows.select("doc_id", "text", "learned").mapInArrow(
-        score, "row long, doc_id long, learned boolean, n_tokens long, hits long, base double, others array<long>, triples array<long>"))
-    rare = scored.select("row", F.explode("others").alias("word")).join(words.where(~common), "word").groupBy("row").agg(
-        F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
-    walked = (scored.select("row", F.explode("triples").alias("triple")).join(_weights(rows.select("text", "learned"), words, total, kinds), "triple")
-              .groupBy("row").agg(F.sum("weight").alias("score")))
-    return scored.join(rare, "row", "left").join(walked, "row").select(
-        "doc_id", "learned", "n_tokens", (F.col("hits") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"),
-        "score")
+    packing = {"compression": "zstd", "parquet.block.size": 16 << 20}  # a reader holds few blocks at a time
+    with shuffles_freed(docs.sparkSession):
+        blocks = stored(rows.mapInArrow(_pack, _BLOCK), **packing)
+        words = stored(blocks.select(F.explode(F.arrays_zip("words", "seen")).alias("w")).groupBy("w.words").agg(F.sum("w.seen").alias("n")))
+        total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+        tokens = blocks.agg(F.sum(F.size("tokens"))).first()[0] or 0
+        buckets = max(1, math.ceil(tokens / BLOCK_TOKENS))
+        frequent = np.sort(np.array([r[0] for r in words.where((F.col("n") > 0) & (F.col("n") * WORD_SHARE >= total)).select("words").collect()], np.int64))
+        runs = blocks.select("block", "learned", "lengths", "words", "tokens").mapInArrow(_list_runs(frequent, buckets), _RUNS)
+        counts = stored(runs.groupBy("bucket").applyInArrow(_count_runs(frequent), _COUNTS), **packing)
+    parts = counts.where("block = -1").select(F.explode(F.arrays_zip("words", "word_sizes", "word_kinds")).alias("w"))
+    sums = {r[0]: r[1:] for r in parts.groupBy("w.words").agg(F.sum("w.word_sizes"), F.sum("w.word_kinds")).collect()}
+    size, follow = (np.array([sums[w][i] for w in frequent.tolist()], np.int64) for i in (0, 1))
+    walk = _walk(frequent, size, follow, buckets, total, kinds)
+    return blocks.groupBy("block").cogroup(counts.where("block >= 0").groupBy("block")).applyInArrow(
+        walk, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

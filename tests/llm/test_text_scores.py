@@ -72,6 +72,24 @@ def test_rare_words_are_contexts_too(spark):
         assert math.isclose(got[10_000 + i], model(text.split()), rel_tol=1e-9)
 
 
+def test_blocks_and_buckets_share_one_model(spark, monkeypatch):
+    """Texts score alike in one block or in several, with runs in one bucket or in many; NULL and repeated ids are rows like others."""
+    texts = [f"the w{i % 7} the x{i % 5} y{i % 3} the" for i in range(60)] + [None, "", "the the the"]
+    rows = [(None if i == 5 else i // 2, t, i % 4 != 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, l boolean")
+
+    def scores(part) -> list[tuple]:
+        return sorted((r["doc_id"] is None, r["doc_id"] or 0, r["n_tokens"], r["n_known"], round(r["base_score"], 9), round(r["score"], 9))
+                      for r in score_texts(part, F.col("l")).collect())
+
+    whole = scores(docs.coalesce(1))
+    assert len(whole) == len(rows)
+    model = plain_model([words(t) for _, t, learned in rows if learned])
+    assert math.isclose(sum(r[5] for r in whole), sum(model(words(t)[:-1]) for t in texts), rel_tol=1e-6)
+    monkeypatch.setattr("bizreg.llm.text_scores.BLOCK_TOKENS", 20)
+    assert scores(docs.repartition(6)) == whole
+
+
 def plain_model(texts: list[list[str]]):
     """The same model, looked up recursively."""
     one = Counter(w for t in texts for w in t)
