@@ -19,7 +19,9 @@ corpus, and no task holds it:
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,14 +37,15 @@ from bizreg.llm.words import WordHasher, mix
 BLOCK_TOKENS = 1 << 20
 #: Runs that start with a word that is at least one in so many of all are spread over all buckets.
 WORD_SHARE = 1 << 10
+#: Buckets are counted in so many rounds; Spark frees the disk space of a round's shuffle before the next.
+ROUNDS = 4
 DISCOUNT = 0.75
 #: The hash that stands for a text's end, and for what is before its first word.
 END = 0
 _PAIR, _TRIPLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BLOCK = "block long, ids array<long>, learned array<boolean>, lengths array<int>, words array<long>, seen array<long>, tokens array<int>"
 _RUNS = "bucket long, block long, words array<long>, pairs_of array<int>, pairs array<long>, triples_of array<int>, triples array<int>, seen array<int>"
-_COUNTS = ("block long, bucket long, words array<long>, word_sizes array<long>, word_kinds array<long>, "
-           "pair_sizes array<long>, pair_kinds array<long>, triple_sizes array<long>")
+_COUNTS = "block long, bucket long, words array<long>, counts binary"
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +100,8 @@ class Runs(NamedTuple):
         return out
 
 
-def sorted_runs(words: np.ndarray, tokens: np.ndarray, frequent: np.ndarray, buckets: int) -> Runs:
-    """Runs of a block. One that meets its text's end after the first word has no third."""
+def sorted_runs(words: np.ndarray, tokens: np.ndarray, frequent: np.ndarray, buckets: int, part: int | None = None) -> Runs:
+    """Runs of a block, or those of one round's buckets. A run that meets its text's end after the first word has no third."""
     words = words.view(np.uint64)
     first = words[tokens]
     second = np.append(first[1:], np.uint64(END))  # a text's last word is followed by the END that leads the next one
@@ -106,11 +109,12 @@ def sorted_runs(words: np.ndarray, tokens: np.ndarray, frequent: np.ndarray, buc
     triple = (mix(pair * _TRIPLE + np.append(second[1:], np.uint64(END))) >> np.uint64(32)).astype(np.uint32)
     triple[second == END] = 0
     bucket = np.where(np.isin(words, frequent)[tokens], pair, first) % np.uint64(buckets)
-    order = np.lexsort((triple, pair, tokens, bucket))
+    order = np.arange(len(tokens)) if part is None else np.flatnonzero(bucket % np.uint64(ROUNDS) == part)
+    order = order[np.lexsort([c[order] for c in (triple, pair, tokens, bucket)])]
     bucket, place, pair, triple = bucket[order], tokens[order], pair[order], triple[order]
 
     def changes(*columns: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0))))
+        return np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0)))[:len(order)])
 
     return Runs(order, bucket, pair, triple, changes(bucket, place), changes(pair, place), changes(pair, place, triple))
 
@@ -130,13 +134,25 @@ def _sums(groups: np.ndarray, n: int, values: np.ndarray) -> np.ndarray:
     return np.bincount(groups, weights=values, minlength=n).astype(np.int64)
 
 
-def _list_runs(frequent: np.ndarray, buckets: int):
-    """Per block and bucket, the distinct runs as a tree: first words, their second words and the third words of those."""
+def _packed(columns: list[np.ndarray]) -> bytes:
+    return zlib.compress(np.concatenate([[len(c) for c in columns], *columns]).astype(np.int64).tobytes(), 1)
+
+
+def _unpacked(data: bytes, n: int) -> list[np.ndarray]:
+    """The ``n`` columns that were packed."""
+    values = np.frombuffer(zlib.decompress(data), np.int64)
+    return np.split(values[n:], np.cumsum(values[:n - 1]))
+
+
+def _list_runs(frequent: np.ndarray, buckets: int, part: int):
+    """Per block and bucket of a round, the distinct runs as a tree: first words, their second words and the third words of those."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block, learned, lengths, words, tokens = (c[i].as_py() if c.type == pa.int64() else c[i].values.to_numpy(zero_copy_only=False) for c in batch.columns)
-                r = sorted_runs(words, tokens, frequent, buckets)
+                r = sorted_runs(words, tokens, frequent, buckets, part)
+                if not len(r.order):
+                    continue
                 cuts = np.append(np.flatnonzero(np.append(True, r.bucket[1:] != r.bucket[:-1])), len(r.order))
                 w, p, t = (np.searchsorted(at, cuts) for at in (r.word_at, r.pair_at, r.triple_at))
                 seen = np.add.reduceat(np.repeat(learned, lengths)[r.order].astype(np.int32), r.triple_at).astype(np.int32)
@@ -154,7 +170,8 @@ def _count_runs(frequent: np.ndarray):
     """Adds up a bucket's runs over all blocks and answers each block in the order of its own.
 
     A context's size is the number of tokens that training has after it, its kinds that of different ones.
-    Frequent words are in many buckets, so their parts are returned apart, as block -1.
+    Frequent words are in many buckets, so their parts are returned apart, as block -1. Counts are mostly
+    ones, so they are compressed: sizes and kinds of first words, those of first two words, and numbers of whole runs.
     """
     def count(table: pa.Table) -> pa.Table:
         (words, word_ends), (pairs, pair_ends), (triples, triple_ends) = (_flat(table, c) for c in ("words", "pairs", "triples"))
@@ -167,17 +184,14 @@ def _count_runs(frequent: np.ndarray):
         pair_word = np.zeros(len(pair), np.int64)
         pair_word[own_pair] = np.repeat(own_word, _flat(table, "pairs_of")[0])
         word_size, word_kinds = _sums(pair_word, len(word), pair_size), _sums(pair_word, len(word), pair_size > 0)
-        shared, rows, none = np.isin(word, frequent), table.num_rows, np.zeros(0, np.int64)
-
-        def column(ends: np.ndarray, values: np.ndarray, last: np.ndarray = none) -> pa.Array:
-            return _lists(np.append(ends, ends[-1] + len(last)), np.concatenate((values, last)))
-
+        sizes = ((word_size[own_word], word_ends), (word_kinds[own_word], word_ends), (pair_size[own_pair], pair_ends),
+                 (pair_kinds[own_pair], pair_ends), (run_size[own_run], triple_ends))
+        packed = [_packed([c[ends[i]:ends[i + 1]] for c, ends in sizes]) for i in range(table.num_rows)]
+        shared = np.isin(word, frequent)
         return pa.table({
             "block": pa.array(np.append(table["block"].to_numpy(), -1)), "bucket": pa.array(np.append(table["bucket"].to_numpy(), -1)),
-            "words": column(np.zeros(rows + 1, int), none, word[shared]),
-            "word_sizes": column(word_ends, word_size[own_word], word_size[shared]), "word_kinds": column(word_ends, word_kinds[own_word], word_kinds[shared]),
-            "pair_sizes": column(pair_ends, pair_size[own_pair]), "pair_kinds": column(pair_ends, pair_kinds[own_pair]),
-            "triple_sizes": column(triple_ends, run_size[own_run])})
+            "words": pa.array([[]] * table.num_rows + [word[shared]], pa.list_(pa.int64())),
+            "counts": pa.array([*packed, _packed([word_size[shared], word_kinds[shared]])], pa.binary())})
     return count
 
 
@@ -191,9 +205,8 @@ def _walk(frequent: np.ndarray, frequent_size: np.ndarray, frequent_kinds: np.nd
     def walk(block: pa.Table, counts: pa.Table) -> pa.Table:
         learned, lengths, words, tokens, ids = (block[c].combine_chunks().flatten() for c in ("learned", "lengths", "words", "tokens", "ids"))
         lengths, words, tokens = (c.to_numpy(zero_copy_only=False) for c in (lengths, words, tokens))
-        counts = counts.sort_by("bucket")
-        word_size, word_kinds, pair_size, pair_kinds, triple_size = (
-            _flat(counts, c)[0] for c in ("word_sizes", "word_kinds", "pair_sizes", "pair_kinds", "triple_sizes"))
+        answers = [_unpacked(c.as_py(), 5) for c in counts.sort_by("bucket")["counts"]]
+        word_size, word_kinds, pair_size, pair_kinds, triple_size = (np.concatenate(c) for c in zip(*answers))
         r = sorted_runs(words, tokens, frequent, buckets)
         pair, triple = r.places(r.pair_at), r.places(r.triple_at)
         after = np.append(tokens[1:], tokens[0])  # the first token of a block is an END
@@ -232,6 +245,18 @@ def _walk(frequent: np.ndarray, frequent_size: np.ndarray, frequent_kinds: np.nd
     return walk
 
 
+def _frequent_sums(counts: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes and kinds of the frequent words over all buckets."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, data in zip(batch.column(0), batch.column(1)):
+                yield pa.RecordBatch.from_arrays([words.values, *map(pa.array, _unpacked(data.as_py(), 2))], ["word", "size", "kinds"])
+
+    parts = counts.where("block = -1").select("words", "counts").mapInArrow(unpack, "word long, size long, kinds long")
+    sums = {r[0]: r[1:] for r in parts.groupBy("word").agg(F.sum("size"), F.sum("kinds")).collect()}  # at most WORD_SHARE rows
+    return tuple(np.array([sums[w][i] for w in frequent.tolist()], np.int64) for i in (0, 1))
+
+
 def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, learned, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
@@ -250,11 +275,11 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
         tokens = blocks.agg(F.sum(F.size("tokens"))).first()[0] or 0
         buckets = max(1, math.ceil(tokens / BLOCK_TOKENS))
         frequent = np.sort(np.array([r[0] for r in words.where((F.col("n") > 0) & (F.col("n") * WORD_SHARE >= total)).select("words").collect()], np.int64))
-        runs = blocks.select("block", "learned", "lengths", "words", "tokens").mapInArrow(_list_runs(frequent, buckets), _RUNS)
-        counts = stored(runs.groupBy("bucket").applyInArrow(_count_runs(frequent), _COUNTS), **packing)
-    parts = counts.where("block = -1").select(F.explode(F.arrays_zip("words", "word_sizes", "word_kinds")).alias("w"))
-    sums = {r[0]: r[1:] for r in parts.groupBy("w.words").agg(F.sum("w.word_sizes"), F.sum("w.word_kinds")).collect()}
-    size, follow = (np.array([sums[w][i] for w in frequent.tolist()], np.int64) for i in (0, 1))
+        listed = blocks.select("block", "learned", "lengths", "words", "tokens")
+        counts = reduce(DataFrame.unionByName, [
+            stored(listed.mapInArrow(_list_runs(frequent, buckets, part), _RUNS).groupBy("bucket").applyInArrow(_count_runs(frequent), _COUNTS), **packing)
+            for part in range(min(ROUNDS, buckets))])
+    size, follow = _frequent_sums(counts, frequent)
     walk = _walk(frequent, size, follow, buckets, total, kinds)
-    return blocks.groupBy("block").cogroup(counts.where("block >= 0").groupBy("block")).applyInArrow(
+    return blocks.drop("seen").groupBy("block").cogroup(counts.where("block >= 0").select("block", "bucket", "counts").groupBy("block")).applyInArrow(
         walk, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
