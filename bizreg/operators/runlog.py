@@ -250,7 +250,9 @@ def exact_lower_quantile(df: DataFrame, group: str, value: str, q: float, accura
     An approximate quantile pass brackets the answer between two values whose
     ranks surely enclose the target rank; an exact count of the values below the
     bracket then leaves only the values inside it (a ``2 * margin`` share of the
-    group) to be ranked, so no group is sorted whole in one task.
+    group) to be ranked, each different value once, so no group is sorted whole in one
+    task. Meant for few groups, such as the stages of a run: every task gets all brackets,
+    so the rows themselves are never shuffled by group.
     """
     v = F.col(value)
     lo_q, hi_q = max(0.0, q - margin), min(1.0, q + margin)
@@ -263,16 +265,16 @@ def exact_lower_quantile(df: DataFrame, group: str, value: str, q: float, accura
                                .otherwise(F.col("_lo")))
     bounds = bounds.withColumn("_hi", F.when(F.ceil(F.col("_n") * F.lit(hi_q)) < F.col("_k"), None)
                                .otherwise(F.col("_hi")))
-    joined = df.where(v.isNotNull()).select(group, value).join(bounds, group)
+    joined = df.where(v.isNotNull()).select(group, value).join(F.broadcast(bounds), group)
     below = joined.where(F.col("_lo").isNotNull() & (v < F.col("_lo"))).groupBy(group).agg(
         F.count(F.lit(1)).alias("_below")
     )
     inside = joined.where((F.col("_lo").isNull() | (v >= F.col("_lo")))
                           & (F.col("_hi").isNull() | (v <= F.col("_hi"))))
-    inside = inside.join(below, group, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
-    w = Window.partitionBy(group).orderBy(v)
-    ranked = inside.withColumn("_r", F.row_number().over(w) + F.col("_below"))
-    return ranked.where(F.col("_r") == F.col("_k")).select(group, F.col(value).alias("quantile"))
+    counted = inside.groupBy(group, value, "_k").agg(F.count(F.lit(1)).alias("_c")).join(F.broadcast(below), group, "left")
+    reached = F.sum("_c").over(Window.partitionBy(group).orderBy(v)) + F.coalesce("_below", F.lit(0))
+    ranked = counted.withColumn("_r", reached)
+    return ranked.where(F.col("_r") >= F.col("_k")).groupBy(group).agg(F.min(v).alias("quantile"))
 
 
 def slow_stage_runs(events: DataFrame, factor: float = 3.0) -> DataFrame:
@@ -280,10 +282,11 @@ def slow_stage_runs(events: DataFrame, factor: float = 3.0) -> DataFrame:
 
     The run log (one row per run and stage) is read three times — bracket, rank,
     compare — so it is materialized once rather than rebuilt from the pushes each time.
+    A run has a fixed set of stages, so their medians are sent to every task.
     """
     log = materialize(run_log(events).where(F.col("duracao_seg").isNotNull()))
     med = exact_lower_quantile(log, "task", "duracao_seg", 0.5).withColumnRenamed("quantile", "median_seg")
-    return log.join(med, "task").where(F.col("duracao_seg") > F.lit(factor) * F.col("median_seg")).select(
+    return log.join(F.broadcast(med), "task").where(F.col("duracao_seg") > F.lit(factor) * F.col("median_seg")).select(
         "run_id", "task", "duracao_seg", "median_seg"
     )
 

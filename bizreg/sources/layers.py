@@ -60,7 +60,13 @@ def write_observed(df: DataFrame, path: str, mode: str = "overwrite", partition_
 
 
 def write_layer(df: DataFrame, root: str, layer: str, partition_by: Sequence[str] = ()) -> LayerStats:
-    """Replaces an unpartitioned (or partitioned) Parquet layer; returns its observed counts."""
+    """Replaces an unpartitioned (or partitioned) Parquet layer; returns its observed counts.
+
+    Rows of a partitioned layer are first brought together by partition, so that a folder gets a
+    few large files rather than one from every task; Spark splits partitions that hold very many rows.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     return write_observed(df, layer_path(root, layer), partition_by=partition_by)
 
 
