@@ -19,7 +19,8 @@ from bizreg.plans import refresh
 from bizreg.plans.tables import establishments, table
 from bizreg.session import scratch_path, work_path
 from bizreg.sources import landing
-from bizreg.sources.layers import layer_path, publish_tables, read_layer, write_layer
+from bizreg.sources.layers import layer_path, read_layer, table_counts, write_layer
+from bizreg.sources.releases import ReleaseStore
 
 AS_OF = DEFAULT_AS_OF
 # Identity buckets of the upsertable gold layer: a landing touches only the buckets of its identities.
@@ -70,16 +71,14 @@ def stage_observation(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publishes silver_raw, silver_clean and gold as SQL tables; returns their row counts.
 
-    The tables' files live under the shared work folder, so any later session can
-    replace them even when its catalog has never seen them.
+    The three become one release under the shared work folder, and the SQL tables read its files.
+    Any later session can replace them even when its catalog has never seen them.
     """
     raw = establishments(spark, base_dir)
     cleaned = clean(raw)
-    return publish_tables(
-        spark,
-        {"silver_raw": raw, "silver_clean": cleaned, "gold": enrich(cleaned, AS_OF)},
-        location=_layers_root(spark, "published_tables"),
-    )
+    store = ReleaseStore(spark, _layers_root(spark, "published_tables"))
+    store.publish({"silver_raw": raw, "silver_clean": cleaned, "gold": enrich(cleaned, AS_OF)})
+    return table_counts({name: spark.table(full) for name, full in store.create_tables().items()})
 
 
 def partitioned_gold_by_state(spark: SparkSession, base_dir: str) -> DataFrame:

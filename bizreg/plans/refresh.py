@@ -1,15 +1,18 @@
 """The daily refresh as Spark jobs: landed files to raw, clean and gold layers,
 a profile, published SQL tables and a per-stage run log.
 
-Each stage reads the previous stage's layer and writes its own, replacing any
-earlier copy, so a rerun after a stop with the same ``as_of`` reproduces every
-layer and table. Row, column and partition counts are observed during each
+Each stage reads the previous stage's layer and writes its own into the run's
+folder. The last one makes them all current as one numbered release, and SQL tables
+read the layers' own files. So a run that stops or fails leaves everything
+published earlier as it was, and a rerun with the same ``as_of`` gives the same
+layers and tables. Row, column and partition counts are observed during each
 write; only those metrics reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +30,20 @@ from bizreg.sources.layers import (
     observe_stage,
     publish_tables,
     read_layer,
+    table_counts,
     write_layer,
     write_observed,
 )
+from bizreg.sources.releases import ReleaseStore
 
 LAYER_BRONZE = "bronze"
 LAYER_SILVER_RAW = "silver_raw"
 LAYER_SILVER_CLEAN = "silver_clean"
 LAYER_GOLD = "gold"
 LAYER_UNREADABLE = "unreadable_archives"
+PROFILES = ("profile_table", "profile_columns")
+# The layers that become SQL tables.
+PUBLISHED = (LAYER_BRONZE, LAYER_SILVER_RAW, LAYER_SILVER_CLEAN, LAYER_GOLD)
 
 
 @dataclass(frozen=True)
@@ -106,7 +114,7 @@ def to_gold(spark: SparkSession, root: str, as_of: _dt.date | str | None = DEFAU
     """Enriches the clean layer into gold.
 
     With ``strict_dates`` the opening dates are read first: an unreadable one raises
-    :class:`UnreadableOpeningDate` before the earlier gold layer is touched.
+    :class:`UnreadableOpeningDate` before anything is written.
     """
     cleaned = spark.read.parquet(layer_path(root, LAYER_SILVER_CLEAN))
     if strict_dates:
@@ -126,18 +134,23 @@ def profile_gold(spark: SparkSession, root: str) -> int:
     return int(row["total_registros"]) if row and table_stats.rows else 0
 
 
-def publish(spark: SparkSession, root: str, with_bronze: bool = True, database: str | None = None,
+def publish(spark: SparkSession, store: ReleaseStore, root: str, database: str | None = None,
             jdbc_url: str | None = None) -> DataFrame:
-    """Publishes the layers as SQL tables, replacing earlier copies; returns table row counts."""
-    layers: dict[str, DataFrame] = {}
-    if with_bronze:
-        positional = bronze_records(spark, root).select(
-            *[F.col(n).alias(f"_c{i}") for i, n in enumerate(ESTABLISHMENT_COLUMNS)]
-        )
-        layers["bronze"] = infer_column_types(positional)
-    for name in (LAYER_SILVER_RAW, LAYER_SILVER_CLEAN, LAYER_GOLD):
-        layers[name] = spark.read.parquet(layer_path(root, name))
-    return publish_tables(spark, layers, database=database, jdbc_url=jdbc_url, location=layer_path(root, "tables"))
+    """Makes the layers and profiles under ``root`` the store's current release, and the layers SQL tables.
+
+    Catalog tables read the layers' own files; only the typed bronze table is written here.
+    With ``jdbc_url`` the tables are copied to that database instead. Returns the tables' row counts.
+    """
+    positional = bronze_records(spark, root).select(
+        *[F.col(n).alias(f"_c{i}") for i, n in enumerate(ESTABLISHMENT_COLUMNS)]
+    )
+    bronze, _ = store.write(LAYER_BRONZE, infer_column_types(positional))
+    written = (LAYER_SILVER_RAW, LAYER_SILVER_CLEAN, LAYER_GOLD, *PROFILES)
+    store.publish_folders({LAYER_BRONZE: [bronze], **{name: [layer_path(root, name)] for name in written}})
+    layers = {name: store.read(name) for name in PUBLISHED}
+    if jdbc_url:
+        return publish_tables(spark, layers, jdbc_url=jdbc_url)
+    return table_counts({name: spark.table(full) for name, full in store.create_tables(database, PUBLISHED).items()})
 
 
 RUN_LOG_SCHEMA = """task string, status string, registros_processados bigint, inicio timestamp_ntz, fim timestamp_ntz,
@@ -146,9 +159,10 @@ RUN_LOG_SCHEMA = """task string, status string, registros_processados bigint, in
 
 @dataclass
 class RefreshResult:
-    """The stored run log (one row per stage), the unreadable archives with their errors, and
-    the number of malformed records."""
+    """The folder of the run, its stored log (one row per stage), the unreadable archives with their
+    errors, and the number of malformed records."""
 
+    folder: str
     run_log: DataFrame
     unreadable: DataFrame
     malformed: int
@@ -168,10 +182,13 @@ def run_pipeline(spark: SparkSession, files: DataFrame, root: str,
                  jdbc_url: str | None = None, spread: bool = False, strict_dates: bool = False) -> RefreshResult:
     """Full refresh: extract, raw, clean, gold, profile, publish; returns the stage log.
 
-    The log is stored whatever happens. After a failed stage the later ones are
-    skipped, so the tables published earlier stay; an unreadable opening date
-    under ``strict_dates`` is reported in the log, any other error is raised again.
+    ``root`` holds a :class:`ReleaseStore` with the layers and profiles of every finished run, and
+    ``runs/<start>_<id>`` for each run. The log is stored there whatever happens. After a failed
+    stage the later ones are skipped, so the release and tables published earlier stay; an unreadable
+    opening date under ``strict_dates`` is reported in the log, any other error is raised again.
     """
+    store = ReleaseStore(spark, root)
+    root = f"{store.root}/runs/{_dt.datetime.now():%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
     results: dict[str, ExtractStats | LayerStats] = {}
 
     def extract() -> LayerStats:
@@ -186,7 +203,7 @@ def run_pipeline(spark: SparkSession, files: DataFrame, root: str,
         return replace(results["gold"], rows=profile_gold(spark, root))
 
     def load() -> LayerStats:
-        counts = {r["table_name"]: r["row_count"] for r in publish(spark, root, True, database, jdbc_url).collect()}
+        counts = {r["table_name"]: r["row_count"] for r in publish(spark, store, root, database, jdbc_url).collect()}
         return replace(results["gold"], rows=int(counts[LAYER_GOLD]))
 
     steps = (extract, lambda: to_silver_raw(bronze_records(spark, root), root), lambda: to_silver_clean(spark, root),
@@ -206,5 +223,5 @@ def run_pipeline(spark: SparkSession, files: DataFrame, root: str,
     write_layer(spark.createDataFrame(log, RUN_LOG_SCHEMA), root, "run_log")
     if failure and not isinstance(failure, UnreadableOpeningDate):
         raise failure
-    return RefreshResult(run_log=read_layer(spark, root, "run_log"), unreadable=read_layer(spark, root, LAYER_UNREADABLE),
+    return RefreshResult(folder=root, run_log=read_layer(spark, root, "run_log"), unreadable=read_layer(spark, root, LAYER_UNREADABLE),
                          malformed=results["extract"].malformed)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,34 +86,30 @@ def write_report_json(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
+def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for each of ``tables``."""
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def publish_tables(spark: SparkSession, layers: Mapping[str, DataFrame], database: str | None = None,
-                   jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None,
-                   location: str | None = None) -> DataFrame:
-    """Replaces one SQL table per layer and reports each table's row count as read back.
+                   jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Copies each layer into an SQL table, replacing it, and reports each table's row count as read back.
 
     Tables go to the session catalog (optionally a database), or over JDBC when
-    a URL is given. With ``location`` each table's files live in
-    ``location/<table>`` (an external table), so a later session whose catalog
-    does not know the table can still replace it. Each write overwrites, so
-    publishing twice never doubles rows.
+    a URL is given. Each write overwrites, so publishing twice never doubles rows.
+    Layers that lie in a :class:`~bizreg.sources.releases.ReleaseStore` become catalog
+    tables without a copy.
     """
-    names = []
+    published = {}
     for name, df in layers.items():
         if jdbc_url:
-            df.write.jdbc(jdbc_url, name, mode="overwrite", properties=dict(jdbc_properties or {}))
+            properties = dict(jdbc_properties or {})
+            df.write.jdbc(jdbc_url, name, mode="overwrite", properties=properties)
+            published[name] = spark.read.jdbc(jdbc_url, name, properties=properties)
         else:
             full = f"{database}.{name}" if database else name
-            writer = df.write.mode("overwrite").format("parquet")
-            if location:
-                writer = writer.option("path", layer_path(location, name))
-            writer.saveAsTable(full)
-        names.append(name)
-    counts = None
-    for name in names:
-        if jdbc_url:
-            t = spark.read.jdbc(jdbc_url, name, properties=dict(jdbc_properties or {}))
-        else:
-            t = spark.table(f"{database}.{name}" if database else name)
-        one = t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+            df.write.mode("overwrite").format("parquet").saveAsTable(full)
+            published[name] = spark.table(full)
+    return table_counts(published)

@@ -86,6 +86,36 @@ class ReleaseStore:
             self.spark.read.parquet(*paths).createOrReplaceTempView(prefix + table)
         return [prefix + table for table in found]
 
+    def create_tables(self, database: str | None = None, only: Sequence[str] | None = None) -> dict[str, str]:
+        """Points a catalog table at each table of the current release (or at those in ``only``); returns their full names.
+
+        No row is copied and no file is deleted: a table that a release gave earlier only changes its place,
+        and one that owns its files is renamed to ``<name>_until_<release>``. Each catalog
+        table changes on its own; readers of the store see all of them change at once.
+        """
+        spark, release, names = self.spark, self.current(), {}
+        # A name with its database never means a temporary view.
+        home = f"`{database or spark.catalog.currentDatabase()}`"
+        for table, paths in self.folders().items():
+            if only is not None and table not in only:
+                continue
+            if len(paths) != 1:
+                raise ValueError(f"{table} lies in {len(paths)} folders; a catalog table has one")
+            name = names[table] = f"{home}.`{table}`"
+            schema = spark.read.parquet(paths[0]).schema
+            if spark.catalog.tableExists(name):
+                kind = spark.catalog.getTable(name).tableType
+                if kind == "EXTERNAL" and spark.table(name).schema == schema:
+                    place = paths[0].replace("\\", "\\\\").replace("'", "\\'")
+                    spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+                    continue
+                if kind == "MANAGED":
+                    spark.sql(f"ALTER TABLE {name} RENAME TO {home}.`{table}_until_{release}`")
+                else:
+                    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+            spark.catalog.createTable(name, path=paths[0], source="parquet", schema=schema)
+        return names
+
     def counts(self) -> DataFrame:
         """One row per release and table: ``row_count`` as read from the table, and ``is_current``."""
         current, rows = self.current(), []

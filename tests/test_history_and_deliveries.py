@@ -13,7 +13,7 @@ from bizreg.layout import COMPANY_COLUMNS, ESTABLISHMENT_COLUMNS
 from bizreg.operators import deliveries, history, lookups, runlog
 from bizreg.operators.current import current_state
 from bizreg.plans import layer_jobs, refresh
-from bizreg.sources.layers import layer_path
+from bizreg.sources.releases import ReleaseStore
 
 
 def establishments(spark, *rows: dict, **more: str):
@@ -145,5 +145,5 @@ def test_strict_refresh_stops_before_gold_and_keeps_tables(spark, tmp_path):
     bad = run("2020-01-01")
     assert [bad[t]["status"] for t in refresh.STAGES] == ["done"] * 3 + ["failed"] + ["skipped"] * 2
     assert "2020-01-01" in bad["transformar_dados"]["error"]
-    for kept in (spark.read.parquet(layer_path(root, "gold")), spark.table("gold"), spark.table("silver_clean")):
+    for kept in (ReleaseStore(spark, root).read("gold"), spark.table("gold"), spark.table("silver_clean")):
         assert [r["DATA_INICIO_ATIVIDADE"] for r in kept.collect()] == ["20200101"]

@@ -14,6 +14,7 @@ from bizreg.operators.current import merge_into_gold
 from bizreg.operators.enrich import enrich
 from bizreg.plans import layer_jobs
 from bizreg.sources.layers import publish_tables, write_layer
+from bizreg.sources.releases import ReleaseStore
 
 
 def plan_text(df) -> str:
@@ -94,6 +95,25 @@ def test_publish_tables_reports_counts(spark):
     assert [(r["table_name"], r["row_count"]) for r in got] == [("tiny_table", 5)]
 
 
+def test_catalog_tables_follow_the_current_release_and_delete_nothing(spark, tmp_path):
+    store = ReleaseStore(spark, str(tmp_path / "it's a store"))
+    spark.range(7).write.mode("overwrite").saveAsTable("owns_files")
+    store.publish({"owns_files": spark.range(2), "moved": spark.range(3), "other": spark.range(1)})
+    tables = store.create_tables(only=["owns_files", "moved"])
+    assert set(tables) == {"owns_files", "moved"} and not spark.catalog.tableExists("other")
+    assert spark.table("owns_files").count() == 2 and spark.table("owns_files_until_1").count() == 7
+    assert spark.table("moved").count() == 3
+    # Same columns: the table changes its place; other columns: it is created anew.
+    store.publish({"owns_files": spark.range(4), "moved": spark.range(5).selectExpr("id", "cast(id as string) as name")})
+    assert spark.table("moved").count() == 3
+    store.create_tables()
+    assert spark.table("owns_files").count() == 4 and spark.table("moved").columns == ["id", "name"]
+    store.restore(1)
+    store.create_tables()
+    assert spark.table("owns_files").count() == 2 and spark.table("moved").columns == ["id"]
+    assert store.read("moved", 2).count() == 5
+
+
 def test_partitioned_gold_has_a_folder_per_state(spark, sf001, tmp_path):
     back = layer_jobs.partitioned_gold_by_state(spark, sf001)
     gold = layer_jobs.enrich_gold(spark, sf001)
@@ -164,12 +184,15 @@ def test_refresh_all_runs_every_stage(spark, sf001):
     counts = [r["registros_processados"] for r in log]
     assert counts[2] == counts[3] == counts[4] == counts[5] and counts[1] >= counts[2]
     assert all(r["duracao_seg"] >= 0 for r in log)
-    gold_path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "bizreg", "layers", "refresh_all", "gold")
-    first_gold = rows_of(spark.read.parquet(gold_path))
+    store = ReleaseStore(spark, os.path.join(spark.conf.get("spark.checkpoint.dir"), "bizreg", "layers", "refresh_all"))
+    first, first_gold = store.current(), rows_of(store.read("gold"))
     again = layer_jobs.refresh_all(spark, sf001).collect()
     assert [r["registros_processados"] for r in again] == counts
-    assert rows_of(spark.read.parquet(gold_path)) == first_gold
+    assert store.current() == first + 1
+    assert rows_of(store.read("gold")) == rows_of(store.read("gold", first)) == first_gold
     assert spark.table("gold").count() == len(first_gold)
+    # The SQL table reads the layer's own files.
+    assert {os.path.dirname(f) for f in spark.table("gold").inputFiles()} == {os.path.dirname(f) for f in store.read("gold").inputFiles()}
 
 
 def test_refresh_from_a_landing_folder(spark, sf001, tmp_path):
