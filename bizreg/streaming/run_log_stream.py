@@ -7,19 +7,20 @@ push arriving hours late simply updates its run's state. The order of pushes
 and their split into micro-batches cannot change the result, because the
 aggregate is commutative and the tie rule is part of the struct ordering.
 
-Each micro-batch writes the run log table in full from the aggregation state
-(complete output mode). Progress and state live in the checkpoint location,
-so a restart neither loses nor repeats pushes; replaying an unfinished batch
-rewrites the same table.
+Each micro-batch adds the rows of the runs that it changed, in a folder of its own, so
+its cost follows the new pushes and not the length of the log; the newest rows of a run
+count. Progress and state live in the checkpoint location, so a restart neither loses
+nor repeats pushes; replaying an unfinished batch rewrites that batch's folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bizreg.operators.runlog import RUN_LOG_COLUMNS, latest_by_run, stage_rows
-from bizreg.streaming.landing_stream import MAX_FILE_AGE
+from bizreg.streaming.landing_stream import BATCH_COLUMN, MAX_FILE_AGE
 
 PUSH_SCHEMA = "run_id bigint, task string, key string, value string, pushed_at timestamp_ntz"
 
@@ -56,10 +57,11 @@ def _start(pushes: DataFrame, table_path: str, checkpoint_location: str, availab
     state = latest_by_run(pushes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stage_rows(batch).select(*RUN_LOG_COLUMNS).write.mode("overwrite").parquet(table_path)
+        changed = stage_rows(batch).select(*RUN_LOG_COLUMNS)
+        changed.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
 
     writer = (
-        state.writeStream.outputMode("complete")
+        state.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_location)
     )
@@ -71,4 +73,7 @@ def _start(pushes: DataFrame, table_path: str, checkpoint_location: str, availab
 
 
 def read_run_log(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path)
+    """The run log as of the last batch: one row per run and stage."""
+    rows = spark.read.parquet(table_path)
+    newest = F.max(F.struct(BATCH_COLUMN, *RUN_LOG_COLUMNS)).alias("newest")
+    return rows.groupBy("run_id", "task").agg(newest).select(*[F.col("newest")[c].alias(c) for c in RUN_LOG_COLUMNS])

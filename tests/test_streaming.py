@@ -30,6 +30,14 @@ def test_run_log_stream_survives_restart_and_late_pushes(spark, tmp_path):
         run_log_stream.start_run_log_stream(stream, table, ckpt).awaitTermination()
     got = run_log_stream.read_run_log(spark, table)
     assert rows_of(got) == rows_of(runlog.run_log(spark.createDataFrame(rows, SCHEMA)))
+    # A batch about one run writes that run's rows only.
+    spark.createDataFrame([(rows[0][0], "load_database", "num_cols", "77", dt.datetime(2030, 1, 1))], SCHEMA).write.mode("append").parquet(inbox)
+    stream = run_log_stream.read_push_stream(spark, inbox)
+    run_log_stream.start_run_log_stream(stream, table, ckpt).awaitTermination()
+    last = max(os.listdir(table), key=lambda name: int(name.partition("=")[2] or -1))
+    assert spark.read.parquet(f"{table}/{last}").count() == len(runlog.STAGES)
+    after = run_log_stream.read_run_log(spark, table)
+    assert after.count() == got.count() and after.where("num_cols = 77").count() == 1
 
 
 def made_up_zip(lines: str) -> bytes:
