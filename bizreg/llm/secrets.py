@@ -6,9 +6,11 @@ usual encoding (see ``ENCODINGS``) are tested for randomness: a chi-squared test
 an even use of the alphabet, a test of runs above and below its middle, and one of
 the correlation of neighbours. Words, serial numbers and paths fail at least one.
 
-Short strings fail by chance more seldom than long ones, so strings of like length are
-judged together: the Benjamini-Hochberg procedure, at ``FALSE_DISCOVERIES``, picks those
-that aren't random, and the others are reported as ``random``.
+Short ordinary strings fail more seldom than long ones, so strings of like length are judged
+together. The chances of random strings are spread evenly from 0 to 1 and those of others lie near
+0; so the number of high chances tells how many strings of a length are random, and how many above any limit
+are not. The limit of each length is the lowest that keeps the others to a share of
+``FALSE_DISCOVERIES`` of what is reported, as ``random``.
 """
 
 from __future__ import annotations
@@ -33,7 +35,13 @@ ENCODINGS = (
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
-FALSE_DISCOVERIES = 0.01
+FALSE_DISCOVERIES = 0.05
+#: The three tests overlap; on random strings, the worst of them is spread as that of so many independent ones.
+INDEPENDENT_TESTS = 2.6
+#: Chances in the first steps count as high; hardly any ordinary string has one.
+HIGH_STEPS = 2
+#: Chances below a thousandth are never reported.
+LAST_REPORTED = 11
 #: Strings of 24 to 35 characters are one class of length, then 36 to 53 and so on.
 LENGTH_STEP = 1.5
 #: Chances are ranked in steps of a quarter power of ten, down to 10**-10.
@@ -83,7 +91,7 @@ def chance_of_random(found: Column) -> Column:
         runs = 1 + total(pairs, lambda p: ((p["a"] > 0) != (p["b"] > 0)).cast("double"))
         turns = F.abs(runs - mean) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-6)))
         serial = F.abs(total(pairs, lambda p: p["a"] * p["b"])) / F.greatest(total(places, lambda x: x * x), F.lit(1e-6)) * F.sqrt(n)
-        return F.least(F.lit(1.0), 3 * F.least(_tail(even), 2 * _tail(turns), 2 * _tail(serial)))
+        return 1 - F.pow(1 - F.least(_tail(even), 2 * _tail(turns), 2 * _tail(serial), F.lit(1.0)), F.lit(INDEPENDENT_TESTS))
 
     out = F.lit(None).cast("double")
     for shape, alphabet in reversed(ENCODINGS):
@@ -91,16 +99,17 @@ def chance_of_random(found: Column) -> Column:
     return out
 
 
-def _not_random(tests: DataFrame) -> dict[int, int]:
-    """Per class of length, the last step of chance at which strings count as not random."""
+def _reported(tests: DataFrame) -> dict[int, int]:
+    """Per class of length, the last step of chance at which strings are reported; none if -1."""
     counts = tests.groupBy("size_class", "step").agg(F.count(F.lit(1)).alias("n")).collect()  # a few hundred rows at most
     limits = {}
     for size in {r["size_class"] for r in counts}:
         own = {r["step"]: r["n"] for r in counts if r["size_class"] == size}
-        total, before = sum(own.values()), 0
-        for step in sorted(own, reverse=True):  # from the least chance up
-            before += own[step]
-            if 10 ** (-step / CHANCE_STEPS) <= FALSE_DISCOVERIES * before / total:
+        high, reported, limits[size] = sum(own.get(step, 0) for step in range(HIGH_STEPS)), 0, -1
+        random = (high + 1) / (1 - 10 ** (-HIGH_STEPS / CHANCE_STEPS))
+        for step in range(LAST_REPORTED + 1):
+            reported += own.get(step, 0)
+            if reported - random * (1 - 10 ** (-(step + 1) / CHANCE_STEPS)) <= FALSE_DISCOVERIES * reported:
                 limits[size] = step
     return limits
 
@@ -109,7 +118,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """(doc_id, base, added) for every row of ``docs``: arrays of (start, kind, end), sorted.
 
     ``kind`` is a place in ``KINDS``. NULL counts as an empty text. Added spans never
-    overlap base ones.
+    overlap base ones. Repeated rows and rows without an id each give a row of their own.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     assigned = F.filter(spans(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= ASSIGN_CHARS)
@@ -122,12 +131,12 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     step = F.least(F.lit(LAST_STEP), F.floor(-CHANCE_STEPS * F.log10(F.greatest("t.chance", F.lit(1e-300))))).cast("int")
     found = stored(found.select("doc_id", F.array_sort(F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["kind"].alias("kind"), b["end"].alias("end")))).alias("base"),
                                 F.filter(tested, lambda t: t["chance"].isNotNull()).alias("tested")))
-    limits = _not_random(found.select(F.explode("tested").alias("t")).select("t.size_class", step.alias("step")))
+    limits = _reported(found.select(F.explode("tested").alias("t")).select("t.size_class", step.alias("step")))
 
     def is_random(t: Column) -> Column:
-        out = F.lit(True)
+        out = F.lit(False)
         for size, limit in limits.items():
-            out = F.when(t["size_class"] == size, t["chance"] > 10 ** (-limit / CHANCE_STEPS)).otherwise(out)
+            out = F.when(t["size_class"] == size, t["chance"] > 10 ** (-(limit + 1) / CHANCE_STEPS)).otherwise(out)
         return out
 
     added = F.transform(F.filter("tested", is_random), lambda t: F.struct(t["start"].alias("start"), t["kind"].alias("kind"), t["end"].alias("end")))

@@ -51,3 +51,28 @@ def test_random_strings_are_added_and_others_are_not(spark):
     assert len(hits & set(range(60))) >= 55 and not hits - set(range(60))
     nothing = find_secrets(spark.createDataFrame([], "doc_id long, text string"))
     assert nothing.select(spans_text(nothing["base"])).count() == 0
+
+
+def test_few_ordinary_names_are_among_the_added_strings(spark):
+    """Made-up secrets beside made-up names of the kind that programs and files have, of 24 characters and more."""
+    rng = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    words = "annual budget client delivery export factor global handler index journal kernel ledger market number order product query report status table update vendor window yield".split()
+    names = ["".join(w.capitalize() for w in rng.sample(words, 5)) + str(rng.randrange(10, 9999)) for _ in range(1500)]
+    secret = ["".join(rng.choices(letters, k=rng.randrange(24, 50))) for _ in range(500)]
+
+    def added(texts):
+        docs = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(texts)], "doc_id long, text string")
+        return {r["doc_id"] for r in find_secrets(docs).where("size(added) > 0").collect()}
+
+    found = added(secret + names)
+    false = len([i for i in found if i >= len(secret)])
+    # The aim is a share of 0.05 in the long run; the luck of one sample may double it.
+    assert false <= 0.1 * len(found) and len(found) - false >= 0.8 * len(secret)
+    assert len(added(names)) <= 0.02 * len(names)
+
+
+def test_repeated_rows_and_rows_without_an_id_stay(spark):
+    rows = [(None, "password=abcdefgh1"), (None, None), (7, "secret: 12345678"), (7, "secret: 12345678")]
+    got = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).selectExpr("doc_id", "size(base)").collect()
+    assert sorted(map(tuple, got), key=repr) == [(7, 1), (7, 1), (None, 0), (None, 1)]
