@@ -147,9 +147,8 @@ def publish(spark: SparkSession, store: ReleaseStore, root: str, database: str |
     bronze, _ = store.write(LAYER_BRONZE, infer_column_types(positional))
     written = (LAYER_SILVER_RAW, LAYER_SILVER_CLEAN, LAYER_GOLD, *PROFILES)
     store.publish_folders({LAYER_BRONZE: [bronze], **{name: [layer_path(root, name)] for name in written}})
-    layers = {name: store.read(name) for name in PUBLISHED}
     if jdbc_url:
-        return publish_tables(spark, layers, jdbc_url=jdbc_url)
+        return publish_tables(spark, {name: store.read(name) for name in PUBLISHED}, jdbc_url=jdbc_url)
     return table_counts({name: spark.table(full) for name, full in store.create_tables(database, PUBLISHED).items()})
 
 
