@@ -10,6 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from bizreg.llm.jobs import document_scores
+from bizreg.llm import text_scores
 from bizreg.llm.text_scores import DISCOUNT, score_texts
 
 
@@ -90,6 +91,20 @@ def test_blocks_and_buckets_share_one_model(spark, monkeypatch):
     assert scores(docs.repartition(6)) == whole
 
 
+def test_frequent_pairs_dont_fill_a_bucket(spark, monkeypatch):
+    """Two words that often stand together, before ever other ones, are counted in many buckets of even size."""
+    monkeypatch.setattr(text_scores, "BLOCK_TOKENS", 1 << 11)
+    texts = spark.range(16_000).select("id", F.concat(F.lit("on top w"), "id").alias("text"), F.lit(True).alias("l")).repartition(8)
+    blocks = texts.mapInArrow(text_scores._pack, text_scores._BLOCK).localCheckpoint()
+    tokens = 4 * 16_000
+    buckets = tokens // text_scores.BLOCK_TOKENS
+    frequent = text_scores._frequent(blocks, tokens, buckets)
+    rows = blocks.select("block", "learned", "lengths", "words", "tokens").mapInArrow(
+        text_scores._list_runs(frequent, buckets, None), text_scores._RUNS)
+    sizes = [r[1] for r in rows.groupBy("bucket").agg(F.sum(F.size("triples"))).collect()]
+    assert sum(sizes) >= 3 * 16_000 and max(sizes) < 2 * text_scores.BLOCK_TOKENS
+
+
 def plain_model(texts: list[list[str]]):
     """The same model, looked up recursively."""
     one = Counter(w for t in texts for w in t)
