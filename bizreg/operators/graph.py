@@ -3,26 +3,24 @@
 Input is a table of (member, key) pairs — an establishment and an email it
 uses, say. Two members are connected when they share a key, directly or
 through a chain of others. Each member is labelled with the smallest member
-of its component, by min-label propagation over the bipartite member-key
-graph:
-
-    key label    = min(label of its members)          (aggregate by key)
-    member label = min(label of its keys)              (aggregate by member)
-    member label = min(label, label of the label)      (pointer jumping)
-
-repeated until no label falls. Pointer jumping makes a long chain converge in
-a number of rounds that grows with the logarithm of its length rather than
-with the length itself. The first two steps are map-side-combined aggregates,
-so a key shared by a third of all members is reduced in every task before it
-is shuffled, and no pair of members is ever materialised: the work per round
-is linear in the pairs. The key-to-member join carries one label row per key
-against all of that key's pairs: keys holding a large share of the pairs are
-found once (they are provably few) and their labels are broadcast to their
-pairs where those pairs already sit, so a hot key is never shuffled whole into
-one task; other keys join by shuffle, where adaptive execution can still split
-a skewed partition. Labels are checkpointed each round to the session's
-reliable checkpoint folder, which bounds the lineage and lets a lost executor
-cost one round, not the whole job.
+of its component:
+
+1. A key that several members share becomes links from each of them to the
+   smallest one. Keys of a single member link nothing and are gone after this
+   step, as are the keys' own texts.
+2. Every member points to its smallest neighbour's own neighbour, and its other
+   links move to that neighbour, until all links of a component end in its
+   smallest member. The number of links never grows, and a long chain takes a
+   number of rounds that grows with the logarithm of its length.
+
+So the pairs are shuffled once, and the rounds handle only the links. Keys that
+hold a large share of the pairs (provably few) take their smallest member
+through a broadcast, so a hot key is never shuffled whole into one task; other
+joins go by shuffle, where adaptive execution can still split a skewed partition.
+Every round is written as Parquet under the shared checkpoint folder and read
+back: that bounds the lineage, lets a lost executor cost one round, and gives
+the next round's joins the real size of their input. A checkpoint would pass on
+sizes estimated from the round before, which are multiplied in every join.
 """
 
 from __future__ import annotations
@@ -30,19 +28,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizreg.session import checkpoint_root
+from bizreg.session import scratch_path
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def hot_keys(p: DataFrame, hot_share: float, hot_min: int) -> DataFrame:
-    """Keys holding more than ``hot_share`` of all pairs (and over ``hot_min`` of them).
+def _links_of_keys(p: DataFrame, hot_share: float, hot_min: int) -> DataFrame:
+    """(node, up): every member that shares a key, with the smallest member of that key.
 
-    There can be at most ``1 / hot_share`` such keys, which bounds the table that
-    is broadcast for them.
+    Keys with more than ``hot_share`` of all pairs (and over ``hot_min`` of them) are
+    at most ``1 / hot_share``, which bounds the table that is broadcast for them.
     """
-    total = p.count()
-    limit = max(int(total * hot_share), hot_min)
-    degrees = p.groupBy("k").agg(F.count(F.lit(1)).alias("_d"))
-    return degrees.where(F.col("_d") > limit).select("k").checkpoint()
+    heads = _stored(p.groupBy("k").agg(F.min("m").alias("up"), F.max("m").alias("last"), F.count(F.lit(1)).alias("n")))
+    limit = max(int((heads.agg(F.sum("n")).first()[0] or 0) * hot_share), hot_min)
+    shared = heads.where("up < last")
+    hot, cold = shared.where(F.col("n") > limit).select("k", "up"), shared.where(F.col("n") <= limit).select("k", "up")
+    links = p.join(cold, "k")
+    if hot.limit(1).count():
+        links = links.unionByName(p.join(F.broadcast(hot), "k"))
+    return links.where("m > up").select(F.col("m").alias("node"), "up")
 
 
 def connected_components(pairs: DataFrame, member: str = "member", key: str = "key",
@@ -50,52 +58,27 @@ def connected_components(pairs: DataFrame, member: str = "member", key: str = "k
                          hot_min: int = 10_000) -> DataFrame:
     """(member, component) for every member of ``pairs``; component is the smallest member.
 
-    Keys shared by more than ``hot_share`` of all pairs are split off once: their
-    pairs take each round's key labels through a broadcast of the (provably few)
-    hot keys' labels, so no task receives a hot key's pairs whole through a
-    shuffle; every other key uses an ordinary shuffle join.
-    ``max_rounds`` only guards against runaway jobs: reaching it raises rather
-    than returning labels that have not converged.
+    Keys shared by more than ``hot_share`` of all pairs (and more than ``hot_min``)
+    are joined by broadcast. ``max_rounds`` only guards against runaway jobs:
+    reaching it raises rather than returning labels that have not converged.
     """
-    checkpoint_root(pairs.sparkSession)
-    p = pairs.select(F.col(member).alias("m"), F.col(key).alias("k")).where(
-        F.col("m").isNotNull() & F.col("k").isNotNull()
-    ).distinct().checkpoint()
-    hot = hot_keys(p, hot_share, hot_min)
-    split = hot.limit(1).count() > 0
-    if split:
-        p_hot = p.join(F.broadcast(hot), "k", "left_semi").checkpoint()
-        p_cold = p.join(F.broadcast(hot), "k", "left_anti").checkpoint()
-    labels = p.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    rounds = 0
+    p = _stored(pairs.select(F.col(member).alias("m"), F.col(key).alias("k")).where("m is not null and k is not null"))
+    links, rounds = _links_of_keys(p, hot_share, hot_min), 0
     while True:
         rounds += 1
-        with_label = p.join(labels, "m")
-        key_label = with_label.groupBy("k").agg(F.min("label").alias("klabel"))
-        if split:
-            hot_labels = key_label.join(F.broadcast(hot), "k", "left_semi")
-            labelled = p_cold.join(key_label, "k").unionByName(p_hot.join(F.broadcast(hot_labels), "k"))
-        else:
-            labelled = p.join(key_label, "k")
-        fresh = labelled.groupBy("m").agg(F.min("klabel").alias("label"))
-        merged = fresh.join(labels.withColumnRenamed("label", "old"), "m").select(
-            "m", F.least("label", "old").alias("label"), "old"
-        )
-        # Pointer jumping: a member's label is a smaller member of the same component, so the
-        # label's own label is too; taking it halves the remaining distance along a chain.
-        parents = merged.select(F.col("m").alias("label"), F.col("label").alias("grand"))
-        step = merged.join(parents, "label", "left").select(
-            "m",
-            F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-            "old",
-        ).withColumn("fell", F.col("label") < F.col("old")).checkpoint()
-        changed = step.where(F.col("fell")).limit(1).count()
-        labels = step.select("m", "label")
-        if changed == 0:
+        edges = _stored(links.distinct())
+        lowest = edges.groupBy("node").agg(F.min("up").alias("root"), F.count(F.lit(1)).alias("ups"))
+        above = lowest.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        jumped = _stored(lowest.join(above, "root", "left"))
+        if not jumped.where("ups > 1 or next is not null").limit(1).count():
             break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+        others = edges.join(jumped.where("ups > 1").select("node", "root"), "node").where("up != root")
+        links = jumped.select("node", F.coalesce("next", "root").alias("up")).unionByName(
+            others.select(F.col("up").alias("node"), F.col("root").alias("up")))
+    labels = p.select("m").distinct().join(jumped.select(F.col("node").alias("m"), "root"), "m", "left")
+    return labels.select(F.col("m").alias(member), F.coalesce("root", "m").alias("component"))
 
 
 def component_sizes(labels: DataFrame, member: str = "member", component: str = "component") -> DataFrame:

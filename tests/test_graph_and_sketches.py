@@ -51,6 +51,13 @@ def test_components_match_union_find(spark):
     assert sizes["c000"] == 61 and sizes["h000"] == 200 and sizes["solo"] == 1
 
 
+def test_size_estimates_dont_multiply_over_rounds(spark):
+    """Estimates that grow with every round of a long chain fill the memory of the driver, which plans with them."""
+    chain = [(f"c{i + j:03d}", f"k{i}") for i in range(40) for j in (0, 1)]
+    labels = connected_components(spark.createDataFrame(chain, "member string, key string"))
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 100
+
+
 def test_contact_clusters_on_odd_tables_match_union_find(spark, odd):
     import re
 
