@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from bizreg.operators.graph import component_sizes, connected_components
+from bizreg.operators.graph import _links_of_keys, component_sizes, connected_components
 from bizreg.operators.similarity import near_duplicate_names
 from bizreg.operators.sketches import approx_distinct, heavy_hitters
 
@@ -58,6 +58,13 @@ def test_size_estimates_dont_multiply_over_rounds(spark):
     assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 100
 
 
+def test_keys_of_one_member_give_no_links(spark):
+    """After the first step only links between members are left to shuffle, and each key has one fewer than members."""
+    pairs = [(f"m{i}", f"own{i}") for i in range(50)] + [(f"m{i}", "shared") for i in range(5)]
+    links = _links_of_keys(spark.createDataFrame(pairs, "m string, k string"), 1e-4, 10_000)
+    assert sorted(map(tuple, links.collect())) == [(f"m{i}", "m0") for i in range(1, 5)]
+
+
 def test_contact_clusters_on_odd_tables_match_union_find(spark, odd):
     import re
 
