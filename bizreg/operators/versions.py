@@ -1,7 +1,7 @@
 """Every version of every establishment record, delivery by delivery.
 
 A history folder holds one part per delivery with only the records that are new or
-changed in it, so a delivery is added without touching earlier parts. To find changes, only
+changed in it, so deliveries are added, one or many at once, without touching earlier parts. To find changes, only
 identifiers and digests of earlier records are read. A version's number and end follow from
 the versions after it and are worked out when the history is read.
 """
@@ -17,6 +17,7 @@ from bizreg.functions.registry import full_identifier
 from bizreg.layout import ESTABLISHMENT_COLUMNS
 from bizreg.operators.clean import clean
 from bizreg.operators.current import latest_by
+from bizreg.session import scratch_path
 from bizreg.sources.layers import write_observed
 
 #: Which of a delivery's records of an establishment counts: the one that comes last.
@@ -31,10 +32,10 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def delivered(records: DataFrame) -> DataFrame:
-    """The one cleaned record per establishment that counts of a delivery's ``records``."""
+def delivered(records: DataFrame, *by: str) -> DataFrame:
+    """The one cleaned record per establishment that counts of a delivery's ``records``; ``by`` tells several deliveries apart."""
     whole = clean(records).withColumn("CNPJ_COMPLETO", full_identifier()).where(F.length("CNPJ_COMPLETO") == 14)
-    return latest_by(whole, F.col("CNPJ_COMPLETO"), [F.col(c) for c in PLACE], ("CNPJ_COMPLETO", *ESTABLISHMENT_COLUMNS))
+    return latest_by(whole, F.struct("CNPJ_COMPLETO", *by), [F.col(c) for c in PLACE], ("CNPJ_COMPLETO", *by, *ESTABLISHMENT_COLUMNS))
 
 
 class EstablishmentHistory:
@@ -66,6 +67,41 @@ class EstablishmentHistory:
         # Written beside the history first: the part it replaces may be one that it reads.
         return write_observed(changed.checkpoint(), f"{self.root}/delivery={name}").rows
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """``df`` written once and read back; planning a checkpoint of so many derived columns takes minutes."""
+        path = scratch_path(self.spark, "versions")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def add_all(self, deliveries: DataFrame) -> int:
+        """Adds any number of deliveries in one pass: one record per establishment and ``landed_at``.
+
+        Each record is compared with the one before it, in these deliveries or in the history.
+        The result is that of adding them one by one. Returns how many records are new or changed.
+        """
+        micros = F.date_format("landed_at", ".SSSSSS")
+        name = F.concat(F.date_format("landed_at", "yyyy-MM-dd'T'HHmmss"), F.when(micros == ".000000", "").otherwise(micros))
+        new = deliveries.withColumns({"valid_from": F.col("landed_at").cast("timestamp_ntz"), "digest": _digest(), "delivery": name})
+        new = self._stored(new.select(*_COLUMNS, "delivery"))
+        times = self._stored(new.select("delivery", "valid_from").distinct())
+        parts = self._parts()
+        held = parts.where("valid_from is not null").select("delivery", "valid_from").distinct()
+        first = times.join(held, "delivery", "left_anti").agg(F.min("valid_from")).first()[0]
+        last = held.join(times, "delivery", "left_anti").agg(F.max("valid_from")).first()[0]
+        if first and last and first < last:
+            raise ValueError(f"deliveries after {first} are in the history already")
+        earlier = parts.join(times, "delivery", "left_anti").select("CNPJ_COMPLETO", "valid_from", "digest")
+        order = Window.partitionBy("CNPJ_COMPLETO").orderBy(F.col("valid_from").asc_nulls_first())
+        changed = (
+            new.unionByName(earlier, allowMissingColumns=True)
+            .withColumn("known", F.lag("digest").over(order))
+            .where(F.col("delivery").isNotNull() & ~F.col("digest").eqNullSafe(F.col("known"))).select(*_COLUMNS, "delivery"))
+        # Written beside the history first: the parts it replaces may be among those that it reads.
+        changed = self._stored(changed)
+        (changed.hint("rebalance", F.col("delivery")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("delivery").parquet(self.root))
+        return changed.count()
+
     def read(self, as_of: _dt.datetime | None = None) -> DataFrame:
         """All versions with ``version``, ``valid_from`` and ``valid_to``; with ``as_of`` only those valid then."""
         order = Window.partitionBy("CNPJ_COMPLETO").orderBy(F.col("valid_from").asc_nulls_first())

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bizreg.layout import ESTABLISHMENT_COLUMNS
 from bizreg.operators.succession import successors
@@ -44,6 +47,25 @@ def test_versions_start_with_changes_only(spark, tmp_path):
         history.add(second, days[0])
 
 
+def test_deliveries_added_at_once_equal_those_added_one_by_one(spark, tmp_path):
+    days = [dt.datetime(2026, 1, 1, 5, 6, 7, 89 * d) for d in range(4)]
+    names = ["AAB", "ABB", "CBB", "CBA"]  # per delivery, the trade names of three establishments
+    single, whole = (EstablishmentHistory(spark, str(tmp_path / x)) for x in ("single", "whole"))
+    parts = [landed(spark, [(f"0000000{i}", n, "p", 1) for i, n in enumerate(row)]) for row in names]
+    for history in (single, whole):
+        history.start(landed(spark, [("00000000", "A", "p", 1)]))
+    added = [single.add(part, at) for part, at in zip(parts, days)]
+    every = reduce(DataFrame.unionByName, [p.withColumn("landed_at", F.lit(at).cast("timestamp_ntz")) for p, at in zip(parts, days)])
+    assert added == [2, 1, 1, 1] and whole.add_all(every) == sum(added)
+    expected = sorted(map(str, single.read().collect()))
+    assert sorted(map(str, whole.read().collect())) == expected
+    for again in (every, every.where(F.col("landed_at") == F.lit(days[1]).cast("timestamp_ntz"))):
+        whole.add_all(again)
+        assert sorted(map(str, whole.read().collect())) == expected
+    assert whole.add(parts[3], days[3]) == 1  # in the same folder as before
+    assert sorted(map(str, whole.read().collect())) == expected
+
+
 def test_successors_match_a_plain_search(spark):
     rng, day = random.Random(5), dt.date(2020, 1, 1)
     rows = []
