@@ -24,12 +24,20 @@ MAX_FILE_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing_stream(spark: SparkSession, folder_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed files under ``folder_glob`` (a path or glob), as a binary-file stream, oldest first."""
+def read_landing_stream(spark: SparkSession, folder_glob: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Landed files under ``folder_glob`` (a path or glob), as a binary-file stream, oldest first.
+
+    A micro-batch takes so many files, or files of so many bytes in all (at least one file), or
+    everything that has landed. Each batch has a fixed cost, so where many small files may land,
+    limit the bytes: then the number of batches follows the data, not the number of files.
+    """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("latestFirst", "false").option(
         "maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(folder_glob)
 
 

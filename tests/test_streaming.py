@@ -116,6 +116,20 @@ def test_refresh_stream_records_every_batch_once(spark, tmp_path):
     assert spark.read.parquet(f"{root}/unreadable_archives").count() == 1
 
 
+def test_batches_of_the_refresh_stream_follow_bytes_rather_than_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    row = ",".join(["1"] * 30) + "\n"
+    for i in range(12):
+        (inbox / f"{i}.csv").write_text(row)
+    for limit, batches in ((1 << 20, 1), (6 * len(row), 2)):
+        root = str(tmp_path / f"layers_{limit}")
+        files = landing_stream.read_landing_stream(spark, str(inbox), max_bytes_per_trigger=limit)
+        refresh_stream.start_refresh_stream(files, root, f"{root}_ckpt", "2025-11-28").awaitTermination()
+        summary = refresh_stream.refresh_summary(refresh_stream.batch_metrics(spark, root)).collect()
+        assert {(r["registros_processados"], r["batches"]) for r in summary} == {(12, batches)}
+
+
 def test_overdue_stages_do_not_depend_on_the_order_of_pushes(spark, tmp_path):
     """Made-up pushes in seconds after midnight, in several orders and splits."""
     start, pushes = dt.datetime(2026, 1, 1), []
