@@ -267,13 +267,15 @@ def summary_report(df: DataFrame, as_of: _dt.date | str | None = DEFAULT_AS_OF,
 
 
 def branches_per_company(df: DataFrame) -> DataFrame:
-    """Per company base: distinct establishment numbers, distinct branch numbers and distinct states."""
+    """Per company base: distinct establishment numbers, distinct branch numbers and distinct states.
+
+    Several distinct counts in one aggregate would triple the rows and keep them all in hash maps. A
+    company has at most 10,000 four-digit numbers, so they are gathered in a set instead.
+    """
     order = F.col("CNPJ_ORDEM")
-    return df.groupBy("CNPJ_BASICO").agg(
-        F.count_distinct(order).alias("establishments"),
-        F.count_distinct(F.when(F.col("IDENTIFICADOR_MATRIZ_FILIAL") == F.lit("2"), order)).alias("branches"),
-        F.count_distinct("UF").alias("states"),
-    )
+    branch = F.when(F.col("IDENTIFICADOR_MATRIZ_FILIAL") == F.lit("2"), order)
+    sets = {"establishments": order, "branches": branch, "states": F.col("UF")}
+    return df.groupBy("CNPJ_BASICO").agg(*[F.size(F.collect_set(c)).cast("long").alias(n) for n, c in sets.items()])
 
 
 def cohort_time_to_closure(df: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -80,3 +80,15 @@ def test_repeated_pushes_of_one_run_collapse(spark):
     df = spark.createDataFrame(rows, "run_id bigint, task string, key string, value string, pushed_at timestamp_ntz")
     got = {(r["run_id"], r["task"]): r["registros_processados"] for r in runlog.run_log(df).collect()}
     assert got[(1, "limpar_dados")] == 6 and got[(2, "limpar_dados")] == 5 and len(got) == 12
+
+
+def test_branches_per_company_reads_each_row_once(spark):
+    """Distinct counts of several columns don't multiply the rows."""
+    from bizreg.operators.reports import branches_per_company
+
+    rows = [("1", "0001", "1", "SP"), ("1", "0002", "2", "SP"), ("1", "0002", "2", "RJ"), ("1", "0003", None, "SP"), ("1", None, "2", "SP"),
+            ("2", None, "2", "EX")]
+    found = branches_per_company(spark.createDataFrame(
+        rows, "CNPJ_BASICO string, CNPJ_ORDEM string, IDENTIFICADOR_MATRIZ_FILIAL string, UF string"))
+    assert sorted(map(tuple, found.collect())) == [("1", 3, 1, 2), ("2", 0, 0, 1)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
