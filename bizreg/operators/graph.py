@@ -43,9 +43,9 @@ def _links_of_keys(p: DataFrame, hot_share: float, hot_min: int) -> DataFrame:
     Keys with more than ``hot_share`` of all pairs (and over ``hot_min`` of them) are
     at most ``1 / hot_share``, which bounds the table that is broadcast for them.
     """
-    heads = _stored(p.groupBy("k").agg(F.min("m").alias("up"), F.max("m").alias("last"), F.count(F.lit(1)).alias("n")))
-    limit = max(int((heads.agg(F.sum("n")).first()[0] or 0) * hot_share), hot_min)
-    shared = heads.where("up < last")
+    heads = p.groupBy("k").agg(F.min("m").alias("up"), F.max("m").alias("last"), F.count(F.lit(1)).alias("n"))
+    shared = _stored(heads.where("up < last").select("k", "up", "n"))
+    limit = max(int(p.count() * hot_share), hot_min)
     hot, cold = shared.where(F.col("n") > limit).select("k", "up"), shared.where(F.col("n") <= limit).select("k", "up")
     links = p.join(cold, "k")
     if hot.limit(1).count():
@@ -53,16 +53,12 @@ def _links_of_keys(p: DataFrame, hot_share: float, hot_min: int) -> DataFrame:
     return links.where("m > up").select(F.col("m").alias("node"), "up")
 
 
-def connected_components(pairs: DataFrame, member: str = "member", key: str = "key",
-                         max_rounds: int | None = None, hot_share: float = 1e-4,
-                         hot_min: int = 10_000) -> DataFrame:
-    """(member, component) for every member of ``pairs``; component is the smallest member.
+def _member_keys(pairs: DataFrame, member: str, key: str) -> DataFrame:
+    return _stored(pairs.select(F.col(member).alias("m"), F.col(key).alias("k")).where("m is not null and k is not null"))
 
-    Keys shared by more than ``hot_share`` of all pairs (and more than ``hot_min``)
-    are joined by broadcast. ``max_rounds`` only guards against runaway jobs:
-    reaching it raises rather than returning labels that have not converged.
-    """
-    p = _stored(pairs.select(F.col(member).alias("m"), F.col(key).alias("k")).where("m is not null and k is not null"))
+
+def _roots(p: DataFrame, max_rounds: int | None, hot_share: float, hot_min: int) -> DataFrame:
+    """(node, root): every member that isn't the smallest of its component, with the smallest."""
     links, rounds = _links_of_keys(p, hot_share, hot_min), 0
     while True:
         rounds += 1
@@ -71,16 +67,42 @@ def connected_components(pairs: DataFrame, member: str = "member", key: str = "k
         above = lowest.select(F.col("node").alias("root"), F.col("root").alias("next"))
         jumped = _stored(lowest.join(above, "root", "left"))
         if not jumped.where("ups > 1 or next is not null").limit(1).count():
-            break
+            return jumped.select("node", "root")
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         others = edges.join(jumped.where("ups > 1").select("node", "root"), "node").where("up != root")
         links = jumped.select("node", F.coalesce("next", "root").alias("up")).unionByName(
             others.select(F.col("up").alias("node"), F.col("root").alias("up")))
-    labels = p.select("m").distinct().join(jumped.select(F.col("node").alias("m"), "root"), "m", "left")
+
+
+def connected_components(pairs: DataFrame, member: str = "member", key: str = "key",
+                         max_rounds: int | None = None, hot_share: float = 1e-4,
+                         hot_min: int = 10_000) -> DataFrame:
+    """(member, component) for every member of ``pairs``; component is the smallest member.
+
+    Keys shared by more than ``hot_share`` of all pairs (and more than ``hot_min``)
+    are joined by broadcast. ``max_rounds`` only guards against runaway jobs:
+    reaching it raises rather than returning labels that have not converged.
+    """
+    p = _member_keys(pairs, member, key)
+    roots = _roots(p, max_rounds, hot_share, hot_min)
+    labels = p.select("m").distinct().join(roots.withColumnRenamed("node", "m"), "m", "left")
     return labels.select(F.col("m").alias(member), F.coalesce("root", "m").alias("component"))
 
 
+def linked_components(pairs: DataFrame, member: str = "member", key: str = "key",
+                      max_rounds: int | None = None, hot_share: float = 1e-4,
+                      hot_min: int = 10_000) -> DataFrame:
+    """``connected_components`` without members that share no key with another.
+
+    These are most members where few keys are shared, and they are never shuffled again
+    once the links are found.
+    """
+    roots = _roots(_member_keys(pairs, member, key), max_rounds, hot_share, hot_min)
+    labels = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    return labels.select(F.col("node").alias(member), F.col("root").alias("component"))
+
+
 def component_sizes(labels: DataFrame, member: str = "member", component: str = "component") -> DataFrame:
     """Adds the size of each member's component (one aggregate and a join, no window)."""
     sizes = labels.groupBy(component).agg(F.count(F.lit(1)).alias("component_size"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizreg.functions.registry import full_identifier, normalized_email, phone_number
-from bizreg.operators.graph import component_sizes, connected_components
+from bizreg.operators.graph import component_sizes, linked_components
 
 
 def contact_pairs(df: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def contact_pairs(df: DataFrame) -> DataFrame:
 
 def contact_clusters(df: DataFrame) -> DataFrame:
     """Identities in clusters of two or more linked by shared emails or phones, however long the chain."""
-    labels = connected_components(contact_pairs(df), member="CNPJ_COMPLETO", key="contact")
+    labels = linked_components(contact_pairs(df), member="CNPJ_COMPLETO", key="contact")
     sized = component_sizes(labels, member="CNPJ_COMPLETO", component="component")
-    return sized.where(F.col("component_size") >= 2).select(
+    return sized.select(
         "CNPJ_COMPLETO", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size")
     )

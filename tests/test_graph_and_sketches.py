@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from bizreg.operators.graph import _links_of_keys, component_sizes, connected_components
+from bizreg.operators.graph import _links_of_keys, component_sizes, connected_components, linked_components
 from bizreg.operators.similarity import near_duplicate_names
 from bizreg.operators.sketches import approx_distinct, heavy_hitters
 
@@ -65,6 +65,12 @@ def test_keys_of_one_member_give_no_links(spark):
     assert sorted(map(tuple, links.collect())) == [(f"m{i}", "m0") for i in range(1, 5)]
 
 
+def test_linked_components_leave_out_members_that_share_nothing(spark):
+    pairs = [(f"m{i}", f"own{i}") for i in range(9)] + [("m1", "a"), ("m2", "a"), ("m2", "b"), ("m5", "b"), ("m7", "c"), ("m8", "c")]
+    labels = linked_components(spark.createDataFrame(pairs, "member string, key string"))
+    assert sorted(map(tuple, labels.collect())) == [("m1", "m1"), ("m2", "m1"), ("m5", "m1"), ("m7", "m7"), ("m8", "m7")]
+
+
 def test_contact_clusters_on_odd_tables_match_union_find(spark, odd):
     import re
 
